@@ -65,6 +65,7 @@ def decode_log(envelope: DataFrame, schema: T.StructType) -> DataFrame:
         "key",
         *[F.when(F.col("is_object"), F.col(f"_rec.{name}")).alias(name) for name in schema.names],
         "is_object",
+        F.col("_text").alias("value_text"),
     )
 
 
