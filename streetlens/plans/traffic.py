@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streetlens.functions.cells import cell_coordinate
 from streetlens.functions.periods import is_rush_hour
-from streetlens.operators import anomalies, windows
+from streetlens.operators import anomalies, forecast, windows
 from streetlens.plans.inputs import traffic_positions
 
 
@@ -132,3 +132,9 @@ def speed_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000
     return agg.select(
         "sensor_id", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def congestion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted high-congestion share, level and mean speed for the hour after
+    each sensor's latest reading, from its recent hours and daily profile."""
+    return forecast.forecast_next_hour(forecast.hourly_congestion(traffic_positions(spark, tables_dir)))
