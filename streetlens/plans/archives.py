@@ -28,7 +28,7 @@ from streetlens.operators.summaries import sensor_summary
 from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, mixed_positions, table, traffic_positions
 from streetlens.plans.lookups import lineage_positions
 from streetlens.session import new_work_path, table_path, use_utc
-from streetlens.sources import snapshots, tables
+from streetlens.sources import fs, snapshots, tables
 
 
 @dataclass
@@ -172,20 +172,25 @@ def daily_load(spark: SparkSession, tables_dir: str, table_root: str | None = No
     """Load decoded traffic into the date-partitioned archive, replacing only
     the dates loaded, then reconcile stored counts per date.
 
-    Without ``table_root`` the archive is first materialized, partitioned by
-    date, from the stored lineage archive. Raises ``ValueError`` when a
-    stored count differs from the expected one.
+    When ``table_root`` holds no archive yet it is first materialized,
+    partitioned by date, from the stored lineage archive. Per-date counts
+    before the load are checkpointed first, so they describe the archive
+    as it was. Raises ``ValueError`` when a stored count differs from the
+    expected one.
     """
     use_utc(spark)
     root = table_root or new_work_path(spark, "traffic-daily")
-    existing = _with_event_date(table(spark, tables_dir, "traffic_archive"))
-    if table_root is None:
-        snapshots.write_partitioned(existing, root, ["event_date"], replace_touched_only=False)
-    else:
-        existing = spark.read.parquet(root)
+    if not fs.exists(spark, root):
+        initial = _with_event_date(table(spark, tables_dir, "traffic_archive"))
+        snapshots.write_partitioned(initial, root, ["event_date"], replace_touched_only=False)
+    before = (
+        spark.read.parquet(root)
+        .groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("archive_rows"))
+        .checkpoint(eager=True)
+    )
     loaded = _with_event_date(lineage_positions(spark, tables_dir))
-    before = existing.groupBy("event_date").agg(F.count(F.lit(1)).alias("archive_rows"))
-    new = loaded.groupBy("event_date").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    new = loaded.groupBy("event_date").agg(F.count(F.lit(1)).alias("loaded_rows")).checkpoint(eager=True)
     snapshots.write_partitioned(loaded, root, ["event_date"], replace_touched_only=True)
     stored = spark.read.parquet(root).groupBy("event_date").agg(F.count(F.lit(1)).alias("stored_rows"))
     report = _null_safe_full_join(before, new, "event_date").select(
@@ -202,7 +207,7 @@ def daily_load(spark: SparkSession, tables_dir: str, table_root: str | None = No
     bad = check.where(differs).select("event_date").limit(5).collect()
     if bad:
         raise ValueError(f"daily load mismatch on dates {[r['event_date'] for r in bad]}")
-    return report
+    return report.checkpoint(eager=True)
 
 
 def _null_safe_full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
