@@ -15,9 +15,20 @@ from streetlens.session import table_path
 from streetlens.sources import fs
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Bounded read of an envelope table stored as Parquet."""
-    return spark.read.parquet(path).select(*schemas.ENVELOPE.names)
+def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Bounded read of an envelope table stored as Parquet.
+
+    JSON decoding is the most expensive step of every job and runs in the
+    scan's tasks. A log stored in few large row groups gives few scan
+    tasks, so when the scan has fewer partitions than ``min_partitions``
+    (default: the cluster's default parallelism) the envelopes are spread
+    round-robin first. A log of many files is read as it is.
+    """
+    df = spark.read.parquet(path).select(*schemas.ENVELOPE.names)
+    floor = spark.sparkContext.defaultParallelism if min_partitions is None else min_partitions
+    if floor and df.rdd.getNumPartitions() < floor:
+        df = df.repartition(floor)
+    return df
 
 
 def read_log_table(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
