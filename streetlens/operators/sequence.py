@@ -36,7 +36,9 @@ def with_arrival_seq(df: DataFrame, order: list[str] | None = None, base: int |
     """Add ``seq``: 1-based, gap-free rank by ``order``, plus ``base``.
 
     Independent of how the input is split. The input must not contain two
-    rows with the same ``order`` key (de-duplicate positions first).
+    rows with the same ``order`` key (de-duplicate positions first), and
+    should hold only the columns needed afterwards: the sorted rows are
+    checkpointed as they are.
     """
     order = order or ARRIVAL_ORDER
     ordered = df.orderBy(*order).checkpoint(eager=True)

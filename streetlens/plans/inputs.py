@@ -39,7 +39,9 @@ def topic_positions(spark: SparkSession, tables_dir: str, topic: str) -> DataFra
     """Decoded readings of one topic log, one row per position, with event_time."""
     use_utc(spark)
     decoded = decode_log(read_log_table(spark, tables_dir, topic), schemas.SCHEMA_OF_TOPIC[topic])
-    return with_event_time(distinct_positions(decoded))
+    fields = schemas.SCHEMA_OF_TOPIC[topic].names
+    kept = decoded.select("topic", "partition", "offset", "log_time", *fields, "is_object")
+    return with_event_time(distinct_positions(kept))
 
 
 def traffic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

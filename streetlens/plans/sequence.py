@@ -19,10 +19,15 @@ WATERMARK_DELAY_SECONDS = 5
 WINDOW_SECONDS = 60
 
 
+# Columns count windows, rules and rankings use; sequencing checkpoints its
+# input, so it is given only these.
+MESSAGE_COLUMNS = ["log_time", "partition", "offset", "sensor_id", "vehicle_count", "average_speed", "congestion_level"]
+
+
 def sequenced_messages(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
-    """Traffic positions with ``seq``, ``window_id`` and ``total`` (all messages)."""
-    numbered = sequence.with_arrival_seq(traffic_positions(spark, tables_dir))
-    return sequence.with_window_id(numbered, size)
+    """Traffic positions with ``seq`` and ``window_id``."""
+    messages = traffic_positions(spark, tables_dir).select(*MESSAGE_COLUMNS)
+    return sequence.with_window_id(sequence.with_arrival_seq(messages), size)
 
 
 def _full(messages: DataFrame, size: int) -> DataFrame:
@@ -34,7 +39,8 @@ def _full(messages: DataFrame, size: int) -> DataFrame:
 
 def message_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every traffic message numbered by arrival, gap-free from 1."""
-    return sequence.with_arrival_seq(traffic_positions(spark, tables_dir)).select("partition", "offset", "seq")
+    positions = traffic_positions(spark, tables_dir).select("log_time", "partition", "offset")
+    return sequence.with_arrival_seq(positions).select("partition", "offset", "seq")
 
 
 def count_windows(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
@@ -107,6 +113,6 @@ def late_rows(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
 
 def late_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic readings the streaming 1-minute window job drops as late."""
-    messages = sequence.with_arrival_seq(traffic_positions(spark, tables_dir))
-    late = late_rows(messages)
+    positions = traffic_positions(spark, tables_dir).select("log_time", "partition", "offset", "sensor_id", "event_time")
+    late = late_rows(sequence.with_arrival_seq(positions))
     return late.select("partition", "offset", "sensor_id", "event_time", "window_end", "watermark")

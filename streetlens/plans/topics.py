@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens import schemas
-from streetlens.operators import quality, summaries
+from streetlens.operators import quality, sensors, summaries
 from streetlens.operators.decode import decode_log, with_event_time
 from streetlens.functions.periods import is_daytime, is_rush_hour
 from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, log_envelopes, mixed_positions
@@ -124,3 +124,18 @@ def quality_report(spark: SparkSession, tables_dir: str, quarantine_path: str |
         .parquet(quarantine_path)
     )
     return quality.quality_report(per_position)
+
+
+def sensor_moves(spark: SparkSession, tables_dir: str, decimals: int = 4, min_readings: int = 3) -> DataFrame:
+    """Sensors that started reporting from another place, with when and how far."""
+    return sensors.location_changes(mixed_positions(spark, tables_dir), decimals, min_readings)
+
+
+def sensor_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor ids that differ only by case, spaces or full-width characters."""
+    return sensors.id_variants(mixed_positions(spark, tables_dir))
+
+
+def swapped_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose coordinates fall in the city box only when swapped."""
+    return sensors.swapped_coordinates(mixed_positions(spark, tables_dir))
