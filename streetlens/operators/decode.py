@@ -34,14 +34,27 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, _parse_schema(schema), _JSON_OPTIONS)
 
 
-def decode_log(envelope: DataFrame, schema: T.StructType) -> DataFrame:
+def select_fields(schema: T.StructType, fields: list[str] | None) -> T.StructType:
+    """The part of ``schema`` holding ``fields`` (all when None), in schema order."""
+    if fields is None:
+        return schema
+    unknown = set(fields) - set(schema.names)
+    if unknown:
+        raise ValueError(f"fields not in the schema: {sorted(unknown)}")
+    return T.StructType([f for f in schema.fields if f.name in fields])
+
+
+def decode_log(envelope: DataFrame, schema: T.StructType, fields: list[str] | None = None) -> DataFrame:
     """Decode every envelope row of a topic log.
 
     Output: ``topic, partition, offset, log_time, key``, the schema's fields
-    in order, and ``is_object`` (the value was a JSON object). Columns a
-    caller does not use are pruned by the optimizer, including unused JSON
-    fields.
+    in order (only ``fields`` when given), ``is_object`` (the value was a
+    JSON object) and ``value_text`` (the value as text). Asking for fewer
+    fields makes the JSON parser build fewer values; whether a value is a
+    JSON object does not depend on which fields are asked for. Columns a
+    caller does not use are pruned by the optimizer.
     """
+    schema = select_fields(schema, fields)
     staged = envelope.select(
         "topic",
         "partition",

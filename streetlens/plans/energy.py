@@ -16,7 +16,8 @@ CURRENT_TOLERANCE = 0.005
 
 def energy_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean and peak power per sensor, split into daytime (6-22) and night."""
-    readings = energy_positions(spark, tables_dir).where(F.col("event_time").isNotNull())
+    fields = ["sensor_id", "power_consumption", "timestamp"]
+    readings = energy_positions(spark, tables_dir, fields).where(F.col("event_time").isNotNull())
     return readings.groupBy(
         "sensor_id", F.to_date("event_time").alias("event_date"), is_daytime("event_time").alias("daytime")
     ).agg(
@@ -29,7 +30,8 @@ def energy_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def energy_current(spark: SparkSession, tables_dir: str, nominal_voltage: float = NOMINAL_VOLTAGE) -> DataFrame:
     """Current derived as power over the nominal voltage, compared with the
     reported one. Rounded to 2 decimals, halves to even; voltage is unused."""
-    readings = energy_positions(spark, tables_dir).where(F.col("power_consumption").isNotNull())
+    fields = ["sensor_id", "power_consumption", "current"]
+    readings = energy_positions(spark, tables_dir, fields).where(F.col("power_consumption").isNotNull())
     derived = F.bround(F.col("power_consumption") / F.lit(nominal_voltage), 2)
     return readings.select(
         "partition",

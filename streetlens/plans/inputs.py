@@ -10,6 +10,9 @@ from streetlens.operators.decode import decode_log, distinct_positions, with_eve
 from streetlens.session import table_path, use_utc
 from streetlens.sources.logs import read_log, read_log_table
 
+# Record fields by use, for asking the decoder only for what a job needs.
+TRAFFIC_METRICS = ["vehicle_count", "average_speed", "congestion_level"]
+
 ALL_TOPICS = [schemas.TRAFFIC_TOPIC, schemas.WEATHER_TOPIC, schemas.ENERGY_TOPIC]
 
 # Columns of the mixed feed of all sensor types, in output order.
@@ -35,43 +38,57 @@ UNION_COLUMNS = [
 ]
 
 
-def topic_positions(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """Decoded readings of one topic log, one row per position, with event_time."""
+def topic_positions(spark: SparkSession, tables_dir: str, topic: str, fields: list[str] | None = None) -> DataFrame:
+    """Decoded readings of one topic log, one row per position.
+
+    Output: ``topic, partition, offset, log_time``, the record ``fields``
+    (all when None), ``is_object``, and ``event_time`` when ``timestamp`` is
+    among the fields. An empty ``fields`` skips decoding: positions only.
+    """
     use_utc(spark)
-    decoded = decode_log(read_log_table(spark, tables_dir, topic), schemas.SCHEMA_OF_TOPIC[topic])
-    fields = schemas.SCHEMA_OF_TOPIC[topic].names
-    kept = decoded.select("topic", "partition", "offset", "log_time", *fields, "is_object")
-    return with_event_time(distinct_positions(kept))
+    envelope = read_log_table(spark, tables_dir, topic)
+    if fields is not None and not fields:
+        positions = envelope.select("topic", "partition", "offset", F.col("timestamp").alias("log_time"))
+        return distinct_positions(positions)
+    decoded = decode_log(envelope, schemas.SCHEMA_OF_TOPIC[topic], fields)
+    names = [f for f in schemas.SCHEMA_OF_TOPIC[topic].names if fields is None or f in fields]
+    kept = distinct_positions(decoded.select("topic", "partition", "offset", "log_time", *names, "is_object"))
+    return with_event_time(kept) if "timestamp" in names else kept
 
 
-def traffic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_positions(spark, tables_dir, schemas.TRAFFIC_TOPIC)
+def traffic_positions(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> DataFrame:
+    return topic_positions(spark, tables_dir, schemas.TRAFFIC_TOPIC, fields)
 
 
-def weather_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_positions(spark, tables_dir, schemas.WEATHER_TOPIC)
+def weather_positions(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> DataFrame:
+    return topic_positions(spark, tables_dir, schemas.WEATHER_TOPIC, fields)
 
 
-def energy_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_positions(spark, tables_dir, schemas.ENERGY_TOPIC)
+def energy_positions(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> DataFrame:
+    return topic_positions(spark, tables_dir, schemas.ENERGY_TOPIC, fields)
 
 
-def mixed_positions(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
+def mixed_positions(
+    spark: SparkSession, tables_dir: str, topics: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
     """Readings of several topics as one feed with the union of their columns.
 
     Each position of each topic appears once; a column a topic lacks is null.
-    Nothing is de-duplicated across topics.
+    ``fields`` limits decoding to those record fields a topic has (all when
+    None); ``location`` becomes ``latitude`` and ``longitude``. Nothing is
+    de-duplicated across topics.
     """
     frames = []
     for topic in topics or ALL_TOPICS:
-        df = topic_positions(spark, tables_dir, topic)
-        frames.append(
-            df.select(
-                *[c for c in df.columns if c != "location"],
-                F.col("location.latitude").alias("latitude"),
-                F.col("location.longitude").alias("longitude"),
-            )
+        names = schemas.SCHEMA_OF_TOPIC[topic].names
+        wanted = None if fields is None else [f for f in fields if f in names]
+        df = topic_positions(spark, tables_dir, topic, wanted)
+        location = (
+            [F.col("location.latitude").alias("latitude"), F.col("location.longitude").alias("longitude")]
+            if "location" in df.columns
+            else []
         )
+        frames.append(df.select(*[c for c in df.columns if c != "location"], *location))
     mixed = frames[0]
     for other in frames[1:]:
         mixed = mixed.unionByName(other, allowMissingColumns=True)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from streetlens import schemas
 from streetlens.operators import lookups
 from streetlens.operators.decode import decode_log, distinct_positions
-from streetlens.plans.inputs import traffic_positions
+from streetlens.plans.inputs import TRAFFIC_METRICS, traffic_positions
 from streetlens.session import use_utc
 from streetlens.sources.logs import read_log_table
 
 
 def latest_readings(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` traffic readings with the newest event times."""
-    latest = lookups.latest_readings(traffic_positions(spark, tables_dir), n)
+    latest = lookups.latest_readings(traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS, "timestamp"]), n)
     return latest.select(
         "partition", "offset", "event_time", "sensor_id", "vehicle_count", "average_speed", "congestion_level"
     )
@@ -29,7 +29,7 @@ def next_readings(
     ``starts`` maps partition to start offset; by default every partition
     starts 4 below its largest offset (its last five positions).
     """
-    readings = traffic_positions(spark, tables_dir)
+    readings = traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS, "timestamp"])
     if starts is None:
         start_df = lookups.tail_starts(readings)
     else:

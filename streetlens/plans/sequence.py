@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens.operators import anomalies, sequence
-from streetlens.plans.inputs import traffic_positions
+from streetlens.plans.inputs import TRAFFIC_METRICS, traffic_positions
 
 WINDOW_SIZE = 100
 # Event-time disorder the streaming window job allows, and its window size.
@@ -26,7 +26,7 @@ MESSAGE_COLUMNS = ["log_time", "partition", "offset", "sensor_id", "vehicle_coun
 
 def sequenced_messages(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
     """Traffic positions with ``seq`` and ``window_id``."""
-    messages = traffic_positions(spark, tables_dir).select(*MESSAGE_COLUMNS)
+    messages = traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS]).select(*MESSAGE_COLUMNS)
     return sequence.with_window_id(sequence.with_arrival_seq(messages), size)
 
 
@@ -39,7 +39,7 @@ def _full(messages: DataFrame, size: int) -> DataFrame:
 
 def message_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every traffic message numbered by arrival, gap-free from 1."""
-    positions = traffic_positions(spark, tables_dir).select("log_time", "partition", "offset")
+    positions = traffic_positions(spark, tables_dir, []).select("log_time", "partition", "offset")
     return sequence.with_arrival_seq(positions).select("partition", "offset", "seq")
 
 
@@ -113,6 +113,8 @@ def late_rows(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
 
 def late_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic readings the streaming 1-minute window job drops as late."""
-    positions = traffic_positions(spark, tables_dir).select("log_time", "partition", "offset", "sensor_id", "event_time")
+    positions = traffic_positions(spark, tables_dir, ["sensor_id", "timestamp"]).select(
+        "log_time", "partition", "offset", "sensor_id", "event_time"
+    )
     late = late_rows(sequence.with_arrival_seq(positions))
     return late.select("partition", "offset", "sensor_id", "event_time", "window_end", "watermark")

@@ -28,23 +28,23 @@ def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: distinct sensors, records, event-time span, records per second."""
-    return summaries.ingest_rate(mixed_positions(spark, tables_dir))
+    return summaries.ingest_rate(mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp"]))
 
 
 def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: late and ahead counts, mean and maximum log-minus-event lag."""
-    return summaries.delivery_lag(mixed_positions(spark, tables_dir))
+    return summaries.delivery_lag(mixed_positions(spark, tables_dir, fields=["timestamp"]))
 
 
 def delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate lag median, p90 and p99 per topic and event date."""
-    lagged = summaries.with_lag(mixed_positions(spark, tables_dir)).withColumn("event_date", F.to_date("event_time"))
+    lagged = summaries.with_lag(mixed_positions(spark, tables_dir, fields=["timestamp"])).withColumn("event_date", F.to_date("event_time"))
     return summaries.quantiles(lagged, ["topic", "event_date"], "lag")
 
 
 def approx_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct reporting sensors per topic and event date."""
-    readings = mixed_positions(spark, tables_dir).where(
+    readings = mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp"]).where(
         F.col("event_time").isNotNull() & F.col("sensor_id").isNotNull()
     )
     dated = readings.withColumn("event_date", F.to_date("event_time"))
@@ -53,7 +53,7 @@ def approx_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sensor with its type, last known location, first/last seen, readings."""
-    return summaries.sensor_directory(mixed_positions(spark, tables_dir))
+    return summaries.sensor_directory(mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp", "location"]))
 
 
 def union_readings(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def union_readings(spark: SparkSession, tables_dir: str, topics: list[str] | Non
 
 def tag_periods(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Every reading tagged rush hour (7-9, 17-19) and daytime (6-22) in ``tz``."""
-    readings = mixed_positions(spark, tables_dir)
+    readings = mixed_positions(spark, tables_dir, fields=["timestamp"])
     return readings.select(
         "topic",
         "partition",
@@ -81,7 +81,7 @@ def within_bounds(
     longitude: tuple[float, float] = (28.0, 29.0),
 ) -> DataFrame:
     """Readings located inside the city bounding box (inclusive)."""
-    readings = mixed_positions(spark, tables_dir)
+    readings = mixed_positions(spark, tables_dir, fields=["sensor_id", "location"])
     inside = F.col("latitude").between(*latitude) & F.col("longitude").between(*longitude)
     return readings.where(inside).select("topic", "partition", "offset", "sensor_id", "latitude", "longitude")
 
@@ -91,7 +91,8 @@ def range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     frames = []
     for topic in ALL_TOPICS:
-        readings = mixed_positions(spark, tables_dir, [topic])
+        fields = ["sensor_id", "timestamp", *schemas.METRICS_OF_TOPIC[topic]]
+        readings = mixed_positions(spark, tables_dir, [topic], fields)
         frames.append(quality.range_audit(readings, topic))
     out = frames[0]
     for other in frames[1:]:
@@ -128,14 +129,16 @@ def quality_report(spark: SparkSession, tables_dir: str, quarantine_path: str |
 
 def sensor_moves(spark: SparkSession, tables_dir: str, decimals: int = 4, min_readings: int = 3) -> DataFrame:
     """Sensors that started reporting from another place, with when and how far."""
-    return sensors.location_changes(mixed_positions(spark, tables_dir), decimals, min_readings)
+    readings = mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp", "location"])
+    return sensors.location_changes(readings, decimals, min_readings)
 
 
 def sensor_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor ids that differ only by case, spaces or full-width characters."""
-    return sensors.id_variants(mixed_positions(spark, tables_dir))
+    return sensors.id_variants(mixed_positions(spark, tables_dir, fields=["sensor_id"]))
 
 
 def swapped_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose coordinates fall in the city box only when swapped."""
-    return sensors.swapped_coordinates(mixed_positions(spark, tables_dir))
+    readings = mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp", "location"])
+    return sensors.swapped_coordinates(readings)

@@ -12,30 +12,35 @@ from pyspark.sql import functions as F
 from streetlens.functions.cells import cell_coordinate
 from streetlens.functions.periods import is_rush_hour
 from streetlens.operators import anomalies, forecast, windows
-from streetlens.plans.inputs import traffic_positions
+from streetlens.plans.inputs import TRAFFIC_METRICS, traffic_positions
+
+# Fields of the window, analytics and forecast jobs.
+WINDOW_FIELDS = ["sensor_id", *TRAFFIC_METRICS, "timestamp"]
+# Fields of an alert: everything but the sensor type.
+ALERT_FIELDS = ["sensor_id", *TRAFFIC_METRICS, "timestamp", "location"]
 
 
 def congestion_windows(spark: SparkSession, tables_dir: str, size: str = "1 minute") -> DataFrame:
     """Per sensor and tumbling event-time window (1 minute): mean count, mean
     speed and high-congestion count, for windows with a ``high`` reading."""
-    return windows.congestion_windows(traffic_positions(spark, tables_dir), size=size)
+    return windows.congestion_windows(traffic_positions(spark, tables_dir, WINDOW_FIELDS), size=size)
 
 
 def sliding_windows(
     spark: SparkSession, tables_dir: str, size: str = "5 minutes", slide: str = "1 minute"
 ) -> DataFrame:
     """As ``congestion_windows`` over sliding windows (5 minutes every minute)."""
-    return windows.congestion_windows(traffic_positions(spark, tables_dir), size=size, slide=slide)
+    return windows.congestion_windows(traffic_positions(spark, tables_dir, WINDOW_FIELDS), size=size, slide=slide)
 
 
 def congestion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and event date: readings and ``high`` readings, where any."""
-    return windows.congestion_counts(traffic_positions(spark, tables_dir))
+    return windows.congestion_counts(traffic_positions(spark, tables_dir, ["sensor_id", "congestion_level", "timestamp"]))
 
 
 def traffic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested alert per reading that breaks a rule (batch form of the alert stream)."""
-    return anomalies.alerts(traffic_positions(spark, tables_dir))
+    return anomalies.alerts(traffic_positions(spark, tables_dir, ALERT_FIELDS))
 
 
 def alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,13 +50,13 @@ def alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_hits_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and rule with hits: hits, the sensor's readings and the rate."""
-    hits = anomalies.rule_hits_by_group(traffic_positions(spark, tables_dir), ["sensor_id"])
+    hits = anomalies.rule_hits_by_group(traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS]), ["sensor_id"])
     return hits.where(F.col("hits") > 0).select("sensor_id", "rule", "hits", "readings", "hit_rate")
 
 
 def alerts_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule hits in rush hours versus other hours, with the rate per reading."""
-    readings = traffic_positions(spark, tables_dir).where(F.col("event_time").isNotNull())
+    readings = traffic_positions(spark, tables_dir, [*TRAFFIC_METRICS, "timestamp"]).where(F.col("event_time").isNotNull())
     tagged = readings.withColumn("rush_hour", is_rush_hour("event_time"))
     hits = anomalies.rule_hits_by_group(tagged, ["rush_hour"])
     return hits.select("rule", "rush_hour", "readings", "hits", "hit_rate")
@@ -65,7 +70,7 @@ def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     one candidate per sensor in each task before the shuffle, so a busy
     sensor costs no more than a quiet one.
     """
-    readings = traffic_positions(spark, tables_dir).where(
+    readings = traffic_positions(spark, tables_dir, ALERT_FIELDS).where(
         F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
     )
     order = F.struct("event_time", "log_time", "partition", "offset")
@@ -83,7 +88,7 @@ def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def congestion_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 0.01-degree location cell: readings, sensors, ``high`` readings, mean speed."""
-    readings = traffic_positions(spark, tables_dir).where(
+    readings = traffic_positions(spark, tables_dir, ["sensor_id", "average_speed", "congestion_level", "location"]).where(
         F.col("location.latitude").isNotNull() & F.col("location.longitude").isNotNull()
     )
     return readings.groupBy(
@@ -99,7 +104,7 @@ def congestion_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly volume, speed and share of ``high`` congestion, tagged rush hour."""
-    readings = traffic_positions(spark, tables_dir).where(F.col("event_time").isNotNull())
+    readings = traffic_positions(spark, tables_dir, [*TRAFFIC_METRICS, "timestamp"]).where(F.col("event_time").isNotNull())
     hourly = readings.groupBy(F.date_trunc("hour", "event_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("vehicle_count").cast("bigint").alias("total_vehicles"),
@@ -126,7 +131,7 @@ def speed_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000
     at most 0.01% of the sensor's readings, and every value returned is an
     observed speed.
     """
-    readings = traffic_positions(spark, tables_dir).where(F.col("average_speed").isNotNull())
+    readings = traffic_positions(spark, tables_dir, ["sensor_id", "average_speed"]).where(F.col("average_speed").isNotNull())
     q = F.percentile_approx("average_speed", [0.5, 0.9, 0.99], accuracy)
     agg = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
     return agg.select(
@@ -137,4 +142,4 @@ def speed_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000
 def congestion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted high-congestion share, level and mean speed for the hour after
     each sensor's latest reading, from its recent hours and daily profile."""
-    return forecast.forecast_next_hour(forecast.hourly_congestion(traffic_positions(spark, tables_dir)))
+    return forecast.forecast_next_hour(forecast.hourly_congestion(traffic_positions(spark, tables_dir, WINDOW_FIELDS)))

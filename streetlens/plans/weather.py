@@ -32,7 +32,8 @@ def weather_hybrid_enrich(
 ) -> DataFrame:
     """Weather readings with the newest same-cell observation under 10 minutes old
     replacing their own metrics; ``enabled=False`` leaves every row simulated."""
-    readings = enrichment_readings(weather_positions(spark, tables_dir))
+    fields = ["sensor_id", *weather.WEATHER_METRICS, "timestamp", "location"]
+    readings = enrichment_readings(weather_positions(spark, tables_dir, fields))
     observations = normalize_weather(spark, tables_dir)
     return weather.weather_overlay(readings, observations, max_age_seconds, enabled)
 
@@ -44,7 +45,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily minimum, mean and maximum of each weather metric per sensor."""
-    readings = weather_positions(spark, tables_dir).where(F.col("event_time").isNotNull())
+    fields = ["sensor_id", *weather.WEATHER_METRICS, "timestamp"]
+    readings = weather_positions(spark, tables_dir, fields).where(F.col("event_time").isNotNull())
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in weather.WEATHER_METRICS:
         aggs += [F.min(m).alias(f"min_{m}"), F.avg(m).alias(f"avg_{m}"), F.max(m).alias(f"max_{m}")]
