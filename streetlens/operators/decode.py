@@ -106,3 +106,21 @@ def flatten_location(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name))
     return df.select(*cols)
+
+
+def has_columns(df: DataFrame, columns: list[str]) -> bool:
+    """True when every name in ``columns`` is a top-level column of ``df``."""
+    return set(columns) <= set(df.columns)
+
+
+def when_columns(df: DataFrame, columns: list[str], step, otherwise=None) -> DataFrame:
+    """Apply ``step`` only when ``df`` has ``columns``.
+
+    Snapshots of different ages carry different columns; a step that needs
+    a column the input lacks is skipped (``otherwise(df)`` when given,
+    else ``df`` unchanged) instead of failing the job. The check reads the
+    schema only; no data is touched.
+    """
+    if has_columns(df, columns):
+        return step(df)
+    return otherwise(df) if otherwise is not None else df

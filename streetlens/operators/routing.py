@@ -83,3 +83,15 @@ def publish_stats(routed: DataFrame, failed: int = 0) -> DataFrame:
         F.lit(None).cast("string").alias("topic"), "sent", "rejected", F.lit(failed).cast("bigint").alias("failed")
     )
     return per_topic.unionByName(total)
+
+
+def encode_envelope(readings: DataFrame, topic: str, fields: list[str]) -> DataFrame:
+    """Readings back to log records: ``topic``, ``key`` (UTF-8 sensor id,
+    null when missing or empty) and ``value`` (the record's ``fields`` as
+    UTF-8 JSON; null fields are left out). Decoding the value under the
+    same schema gives the fields back."""
+    return readings.select(
+        F.lit(topic).alias("topic"),
+        F.encode(F.nullif(F.col("sensor_id"), F.lit("")), "UTF-8").alias("key"),
+        F.encode(F.to_json(F.struct(*fields)), "UTF-8").alias("value"),
+    )

@@ -16,6 +16,8 @@ arrives later than that is dropped as late, never counted twice.
 * ``start_congestion_window_stream``: 1-minute congestion windows with a
   watermark that advances with every message (largest event time seen so
   far minus 5 s), appending each window once it closes.
+* ``start_congestion_windows_watermarked``: the same windows with Spark's
+  built-in event-time watermark, which advances between micro-batches.
 * ``start_stream_monitor``: 100-message count windows across micro-batches:
   the five busiest sensors of each full window with running rule totals,
   plus an alert per offending message.
@@ -35,7 +37,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streetlens import schemas
-from streetlens.operators import anomalies, sequence, weather
+from streetlens.operators import anomalies, sequence, weather, windows
 from streetlens.operators.decode import decode_log, with_event_time
 from streetlens.operators.summaries import sensor_summary
 from streetlens.sources import fs
@@ -112,10 +114,65 @@ def start_replay_safe_ingest(
     return _writer(rows, checkpoint, trigger).format("parquet").option("path", sink).outputMode("append").start()
 
 
-def start_alert_stream(envelopes: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Nested alerts of offending traffic readings to a Parquet file sink."""
+def start_alert_stream(
+    envelopes: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, sink_format: str = "parquet"
+) -> StreamingQuery:
+    """Nested alerts of offending traffic readings, appended to a sink.
+
+    ``sink_format`` is ``parquet`` (a durable, exactly-once file sink at
+    ``sink``) or ``console`` (prints each micro-batch's alerts; for
+    watching a stream, not for keeping it).
+    """
     alerts = anomalies.alerts(decoded_stream(envelopes, schemas.TRAFFIC))
-    return _writer(alerts, checkpoint, trigger).format("parquet").option("path", sink).outputMode("append").start()
+    writer = _writer(alerts, checkpoint, trigger).outputMode("append")
+    if sink_format == "console":
+        return writer.format("console").option("truncate", "false").start()
+    return writer.format("parquet").option("path", sink).start()
+
+
+def start_congestion_windows_watermarked(
+    envelopes: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    size: str = "1 minute",
+    delay: str = "5 seconds",
+    drop_replays: bool = True,
+) -> StreamingQuery:
+    """Congestion windows with Spark's built-in event-time watermark.
+
+    ``withWatermark(event_time, delay)`` plus a windowed aggregate in append
+    mode: each window is written once the watermark passes its end, and rows
+    for windows already closed are dropped (the query's progress reports
+    them as ``numRowsDroppedByWatermark``). Spark moves the watermark
+    between micro-batches, not per message, so a late row can still count
+    if it arrives in the batch that closes its window; use
+    ``start_congestion_window_stream`` for a per-message watermark.
+
+    With ``drop_replays`` replayed positions are dropped within the same
+    watermark; that de-duplication also drops any row older than the
+    watermark, even when its window is still open. Without it every stored
+    copy is counted and only closed windows reject rows.
+    """
+    fields = ["sensor_id", "vehicle_count", "average_speed", "congestion_level", "timestamp"]
+    readings = with_event_time(decode_log(envelopes, schemas.TRAFFIC, fields)).where(F.col("event_time").isNotNull())
+    readings = readings.withWatermark("event_time", delay)
+    if drop_replays:
+        readings = readings.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    result = (
+        readings.groupBy("sensor_id", F.window("event_time", size).alias("w"))
+        .agg(*windows.congestion_aggregates())
+        .where(F.col("high_congestion_count") > 0)
+        .select(
+            "sensor_id",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "avg_vehicle_count",
+            "avg_speed",
+            "high_congestion_count",
+        )
+    )
+    return _writer(result, checkpoint, trigger).format("parquet").option("path", sink).outputMode("append").start()
 
 
 def start_live_summary(envelopes: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

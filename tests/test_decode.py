@@ -78,3 +78,16 @@ def test_replayed_copies_count_once(spark):
     t = dt.datetime(2026, 3, 4, 7)
     df = envelopes(spark, [(0, 5, t, value), (0, 5, t, value), (0, 5, t, value), (1, 5, t, value)])
     assert distinct_positions(decode_log(df, schemas.TRAFFIC)).count() == 2
+
+
+def test_steps_run_only_when_columns_exist(spark):
+    from streetlens.operators.decode import has_columns, when_columns
+
+    df = spark.createDataFrame([(1, 2.0)], "vehicle_count int, average_speed double")
+    assert has_columns(df, ["vehicle_count"]) and not has_columns(df, ["location"])
+    kept = when_columns(df, ["location"], lambda d: d.limit(0))
+    assert kept.count() == 1
+    applied = when_columns(df, ["vehicle_count"], lambda d: d.limit(0))
+    assert applied.count() == 0
+    fallback = when_columns(df, ["location"], lambda d: d, otherwise=lambda d: d.select("vehicle_count"))
+    assert fallback.columns == ["vehicle_count"]

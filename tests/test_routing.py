@@ -59,3 +59,20 @@ def test_publish_stats(spark):
         "energy-sensors": (2, None, None),
         None: (5, 6, 0),
     }
+
+
+def test_decode_undoes_encode(spark, tiny_tables):
+    import os
+
+    from streetlens import schemas
+    from streetlens.operators.decode import decode_log
+    from streetlens.sources.logs import read_log
+
+    log = read_log(spark, os.path.join(tiny_tables, "traffic_log.parquet"))
+    readings = decode_log(log, schemas.TRAFFIC).where("is_object").select(*schemas.TRAFFIC.names)
+    encoded = routing.encode_envelope(readings, "traffic-sensors", schemas.TRAFFIC.names)
+    envelopes = encoded.selectExpr("key", "value", "topic", "0 AS partition", "0L AS offset", "current_timestamp() AS timestamp")
+    back = decode_log(envelopes, schemas.TRAFFIC).select(*schemas.TRAFFIC.names)
+    assert back.exceptAll(readings).count() == 0 and readings.exceptAll(back).count() == 0
+    keys = encoded.where("key IS NULL").count()
+    assert keys == readings.where("sensor_id IS NULL OR sensor_id = ''").count()

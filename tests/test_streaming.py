@@ -96,3 +96,37 @@ def test_jobs_resume_and_match_the_batch_result(spark, landing, tiny_tables):
     _expect(spark, "congestion_window_stream", steps["windows"].final_windows(spark), tiny_tables)
     alerts = read_sink(spark, f"{monitor_root}/alerts", jobs.ALERT_SCHEMA)
     _expect(spark, "traffic_alert_stream", alerts, tiny_tables)
+
+
+def test_builtin_watermark_closes_windows_between_batches(spark):
+    """Spark's own watermark: one file per micro-batch, 5 s delay."""
+    import datetime as dt
+
+    from tests.builders import envelopes, traffic_record
+
+    folder = tempfile.mkdtemp(prefix="streetlens-watermark-")
+    base = dt.datetime(2026, 3, 4, 10, 0, 0)
+    batches = [["10:00:10", "10:00:50"], ["10:01:04"], ["10:00:20"], ["10:01:05"], ["10:00:30"], ["10:00:40"], ["10:01:30"]]
+    offset = 0
+    for i, times in enumerate(batches):
+        values = []
+        for t in times:
+            values.append((0, offset, base + dt.timedelta(seconds=offset), traffic_record(level="high", ts=f"2026-03-04T{t}")))
+            offset += 1
+        envelopes(spark, values).coalesce(1).write.parquet(os.path.join(folder, f"batch={i}"))
+        time.sleep(1.1)
+    # Without replay de-duplication only closed windows reject rows: 10:00:20
+    # and 10:00:30 still count, 10:00:40 is dropped, and the 10:01 window is
+    # never closed. De-duplicating within the watermark also drops rows that
+    # are behind the watermark while their window is open.
+    for drop_replays, expected in [(False, [(0, 4)]), (True, [(0, 2)])]:
+        root = tempfile.mkdtemp(prefix="streetlens-watermark-out-")
+        query = jobs.start_congestion_windows_watermarked(
+            stream_log(spark, folder, max_files_per_trigger=1),
+            f"{root}/windows",
+            f"{root}/checkpoint",
+            drop_replays=drop_replays,
+        )
+        query.awaitTermination()
+        rows = spark.read.parquet(f"{root}/windows").collect()
+        assert [(r["window_start"].minute, r["high_congestion_count"]) for r in rows] == expected
