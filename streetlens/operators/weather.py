@@ -25,6 +25,8 @@ from streetlens.operators.decode import parse_record
 
 WEATHER_METRICS = ["temperature", "humidity", "pressure", "wind_speed"]
 MAX_AGE_SECONDS = 600
+# Number of groups that readings without a location or time are spread over.
+_SPREAD = 4096
 
 
 def normalize_fetches(fetches: DataFrame) -> DataFrame:
@@ -80,17 +82,19 @@ def weather_overlay(
     if not enabled:
         return readings.select(*out_cols, F.lit("simulated").alias("source"), F.lit(None).cast("bigint").alias("fetch_id"))
 
-    locatable = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("event_time").isNotNull()
-    unmatched = readings.where(~locatable | locatable.isNull()).select(
-        *out_cols, F.lit("simulated").alias("source"), F.lit(None).cast("bigint").alias("fetch_id")
+    locatable = F.coalesce(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("event_time").isNotNull(),
+        F.lit(False),
     )
-    located = readings.where(locatable)
-
     obs_struct = F.struct("fetch_id", "fetched_at", *WEATHER_METRICS)
-    reading_side = located.select(
-        cell_coordinate("latitude").alias("cell_latitude"),
-        cell_coordinate("longitude").alias("cell_longitude"),
-        _bucket("event_time", max_age_seconds).alias("bucket"),
+    # Readings without a cell or time can match nothing. They stay in the
+    # same pass (no second read of the readings) under negative buckets that
+    # no observation uses, spread by position so they never share one task.
+    no_cell_bucket = -1 - F.pmod(F.xxhash64("partition", "offset"), F.lit(_SPREAD))
+    reading_side = readings.select(
+        F.when(locatable, cell_coordinate("latitude")).alias("cell_latitude"),
+        F.when(locatable, cell_coordinate("longitude")).alias("cell_longitude"),
+        F.when(locatable, _bucket("event_time", max_age_seconds)).otherwise(no_cell_bucket).alias("bucket"),
         F.col("event_time").alias("t"),
         F.lit(1).alias("kind"),
         F.lit(None).cast("bigint").alias("tie"),
@@ -124,7 +128,7 @@ def weather_overlay(
         F.when(age_ok, F.lit("observed")).otherwise(F.lit("simulated")).alias("source"),
         F.when(age_ok, F.col("latest.fetch_id")).alias("fetch_id"),
     )
-    return enriched.unionByName(unmatched)
+    return enriched
 
 
 def obs_struct_type(observations: DataFrame):
