@@ -80,13 +80,27 @@ ENRICH_COLUMNS = [
 ]
 
 
-def decoded_stream(envelopes: DataFrame, schema: T.StructType, dedupe_horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Decode a log stream and keep each position once."""
-    decoded = decode_log(envelopes, schema)
+def decoded_stream(
+    envelopes: DataFrame,
+    schema: T.StructType,
+    dedupe_horizon: str = DEDUPE_HORIZON,
+    fields: list[str] | None = None,
+) -> DataFrame:
+    """Decode a log stream (only ``fields`` when given) and keep each
+    position once."""
+    decoded = decode_log(envelopes, schema, fields)
+    names = [n for n in schema.names if fields is None or n in fields]
+    decoded = decoded.select("topic", "partition", "offset", "log_time", *names)
     once = decoded.withWatermark("log_time", dedupe_horizon).dropDuplicates(
         ["topic", "partition", "offset", "log_time"]
     )
-    return with_event_time(once)
+    return with_event_time(once) if "timestamp" in names else once
+
+
+# Record fields of an alert, and of the count-window and summary jobs.
+ALERT_FIELDS = ["sensor_id", "vehicle_count", "average_speed", "congestion_level", "timestamp", "location"]
+WINDOW_FIELDS = ["sensor_id", "vehicle_count", "average_speed", "congestion_level", "timestamp"]
+SUMMARY_FIELDS = ["sensor_id", "vehicle_count", "average_speed"]
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
@@ -123,7 +137,7 @@ def start_alert_stream(
     ``sink``) or ``console`` (prints each micro-batch's alerts; for
     watching a stream, not for keeping it).
     """
-    alerts = anomalies.alerts(decoded_stream(envelopes, schemas.TRAFFIC))
+    alerts = anomalies.alerts(decoded_stream(envelopes, schemas.TRAFFIC, fields=ALERT_FIELDS))
     writer = _writer(alerts, checkpoint, trigger).outputMode("append")
     if sink_format == "console":
         return writer.format("console").option("truncate", "false").start()
@@ -182,7 +196,7 @@ def start_live_summary(envelopes: DataFrame, table_root: str, checkpoint: str, t
     Each batch writes the complete summary as version ``batch-<id>`` of the
     table at ``table_root`` and then switches the table's pointer to it.
     """
-    summary = sensor_summary(decoded_stream(envelopes, schemas.TRAFFIC))
+    summary = sensor_summary(decoded_stream(envelopes, schemas.TRAFFIC, fields=SUMMARY_FIELDS))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
@@ -302,7 +316,7 @@ def start_congestion_window_stream(
 ) -> tuple[StreamingQuery, CongestionWindowStep]:
     """Start the window stream; windows land in ``<root>/windows``."""
     step = CongestionWindowStep(envelopes.sparkSession, root)
-    readings = decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon)
+    readings = decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon, WINDOW_FIELDS)
     query = _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
     return query, step
 
@@ -415,7 +429,7 @@ def start_stream_monitor(
     envelopes: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, size: int = 100
 ) -> tuple[StreamingQuery, StreamMonitorStep]:
     step = StreamMonitorStep(envelopes.sparkSession, root, size)
-    readings = decoded_stream(envelopes, schemas.TRAFFIC)
+    readings = decoded_stream(envelopes, schemas.TRAFFIC, fields=ALERT_FIELDS)
     query = _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
     return query, step
 
@@ -457,5 +471,6 @@ def start_weather_enrich_stream(
     envelopes: DataFrame, fetches_path: str, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     step = WeatherEnrichStep(fetches_path, sink)
-    readings = decoded_stream(envelopes, schemas.WEATHER)
+    fields = ["sensor_id", *weather.WEATHER_METRICS, "timestamp", "location"]
+    readings = decoded_stream(envelopes, schemas.WEATHER, fields=fields)
     return _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
