@@ -47,12 +47,12 @@ def sensor_history(readings: DataFrame, sensor_id: str, limit: int = 100) -> Dat
     ``record_count``: the number of all its rows. Exact id match; no rows
     for an unknown sensor.
 
-    The sensor's rows are checkpointed once, then both the first rows (an
-    ordered limit: a per-task top-k) and the count (a one-row aggregate) are
-    read from them, so the log is decoded once and the sensor's rows are
-    never gathered in one task.
+    The sensor's rows are checkpointed once, then the count (one number) and
+    the first rows (an ordered limit: a per-task top-k) are read from them,
+    so the log is decoded once and the sensor's rows are never gathered in
+    one task.
     """
     matches = readings.where(F.col("sensor_id") == F.lit(sensor_id)).checkpoint(eager=True)
+    count = matches.count()
     first = matches.orderBy("partition", "offset").limit(limit)
-    count = matches.agg(F.count(F.lit(1)).alias("record_count"))
-    return first.crossJoin(F.broadcast(count))
+    return first.withColumn("record_count", F.lit(count).cast("bigint"))

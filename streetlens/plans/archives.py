@@ -110,10 +110,7 @@ def snapshot_profile(spark: SparkSession, tables_dir: str, snapshot_path: str |
     if snapshot_path is None:
         snapshot_path = traffic_batch_archive_job(spark, tables_dir).path
     snap = spark.read.parquet(snapshot_path)
-    totals = snap.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct("sensor_id").alias("unique_sensors"),
-    )
+    totals = snap.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("sensor_id").alias("d")).first()
     counts = snap.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("records"))
     top5 = counts.orderBy(F.desc("records"), F.asc("sensor_id")).limit(5)
     ranked = top5.agg(F.sort_array(F.collect_list(F.struct((-F.col("records")).alias("k"), "sensor_id", "records"))).alias("t"))
@@ -123,7 +120,12 @@ def snapshot_profile(spark: SparkSession, tables_dir: str, snapshot_path: str |
         )
     )
     columns = F.array(*[F.lit(c) for c in snap.columns]).alias("columns")
-    return totals.crossJoin(top_sensors).select("total_records", columns, "unique_sensors", "top_sensors")
+    return top_sensors.select(
+        F.lit(totals["n"]).cast("bigint").alias("total_records"),
+        columns,
+        F.lit(totals["d"]).cast("bigint").alias("unique_sensors"),
+        "top_sensors",
+    )
 
 
 def merge_snapshots(spark: SparkSession, tables_dir: str, snapshot_path: str | None = None) -> DataFrame:

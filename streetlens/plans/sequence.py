@@ -31,10 +31,10 @@ def sequenced_messages(spark: SparkSession, tables_dir: str, size: int = WINDOW_
 
 
 def _full(messages: DataFrame, size: int) -> DataFrame:
-    total = messages.agg(F.count(F.lit(1)).alias("_total"))
-    # A one-row aggregate: broadcasting it costs nothing.
-    joined = messages.crossJoin(F.broadcast(total))
-    return sequence.full_windows_only(joined, F.col("_total"), size).drop("_total")
+    """Messages of full windows only. The message count is one number, read
+    from the checkpointed sequence (the largest ``seq``)."""
+    total = messages.agg(F.max("seq")).first()[0] or 0
+    return sequence.full_windows_only(messages, F.lit(total), size)
 
 
 def message_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
