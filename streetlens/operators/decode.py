@@ -97,17 +97,6 @@ def with_event_time(df: DataFrame, text_column: str = "timestamp") -> DataFrame:
     return df.withColumn("event_time", event_time(F.col(text_column)))
 
 
-def flatten_location(df: DataFrame) -> DataFrame:
-    """Replace the ``location`` struct with ``latitude`` and ``longitude``."""
-    cols = []
-    for name in df.columns:
-        if name == "location":
-            cols += [F.col("location.latitude").alias("latitude"), F.col("location.longitude").alias("longitude")]
-        else:
-            cols.append(F.col(name))
-    return df.select(*cols)
-
-
 def has_columns(df: DataFrame, columns: list[str]) -> bool:
     """True when every name in ``columns`` is a top-level column of ``df``."""
     return set(columns) <= set(df.columns)

@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetlens.operators.anomalies import Rule, traffic_rules
+
 ARRIVAL_ORDER = ["log_time", "partition", "offset"]
 _ROW_BITS = 33
 
@@ -113,3 +115,40 @@ def busiest_per_window(stats: DataFrame, top: int = 5) -> DataFrame:
     w = Window.partitionBy("window_id").orderBy(F.desc("total_vehicles"), F.asc("first_seq"))
     ranked = stats.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= top)
+
+
+def window_rule_totals(
+    messages: DataFrame, size: int = 100, rules: list[Rule] | None = None, base: tuple[int, ...] | None = None
+) -> DataFrame:
+    """Per count window: cumulative hits of each rule up to the window's last
+    message (``<rule>_total``, starting from ``base``) and ``total_processed``."""
+    rules = rules or traffic_rules()
+    base = base or tuple(0 for _ in rules)
+    per_window = messages.groupBy("window_id").agg(*[F.count_if(r.fired()).alias(r.type) for r in rules])
+    totals = running_sums(per_window, "window_id", [r.type for r in rules])
+    return totals.select(
+        "window_id",
+        *[(F.col(r.type + "_total") + F.lit(b)).cast("bigint").alias(r.type + "_total") for r, b in zip(rules, base)],
+        ((F.col("window_id") + 1) * F.lit(size)).cast("bigint").alias("total_processed"),
+    )
+
+
+def count_window_report(
+    messages: DataFrame, size: int = 100, top: int = 5, base: tuple[int, ...] | None = None
+) -> DataFrame:
+    """Each count window's busiest sensors with the running rule totals at
+    the window's end. Averages count missing metrics as 0."""
+    rules = traffic_rules()
+    busiest = busiest_per_window(window_sensor_stats(messages), top)
+    joined = busiest.join(window_rule_totals(messages, size, rules, base), "window_id")
+    return joined.select(
+        "window_id",
+        F.col("rank").cast("int").alias("rank"),
+        "sensor_id",
+        "total_vehicles",
+        (F.col("total_vehicles") / F.col("messages")).alias("avg_vehicles"),
+        (F.col("total_speed") / F.col("messages")).alias("avg_speed"),
+        "high_congestion_count",
+        *[r.type + "_total" for r in rules],
+        "total_processed",
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.operators import anomalies, sequence
+from streetlens.operators import sequence
 from streetlens.plans.inputs import TRAFFIC_METRICS, traffic_positions
 
 WINDOW_SIZE = 100
@@ -50,49 +50,18 @@ def count_windows(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE)
     return stats.select("window_id", "sensor_id", "messages", "total_speed", "total_vehicles", "high_congestion_count")
 
 
-def _window_rule_totals(messages: DataFrame, size: int) -> DataFrame:
-    rules = anomalies.traffic_rules()
-    per_window = messages.groupBy("window_id").agg(*[F.count_if(r.fired()).alias(r.type) for r in rules])
-    totals = sequence.running_sums(per_window, "window_id", [r.type for r in rules])
-    return totals.select(
-        "window_id",
-        *[F.col(r.type + "_total") for r in rules],
-        ((F.col("window_id") + 1) * F.lit(size)).cast("bigint").alias("total_processed"),
-    )
-
-
 def running_anomaly_totals(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
     """At the end of each full count window: cumulative hits per rule and
     messages processed, never reset."""
     messages = _full(sequenced_messages(spark, tables_dir, size), size)
-    return _window_rule_totals(messages, size)
+    return sequence.window_rule_totals(messages, size)
 
 
 def stream_monitor_report(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE, top: int = 5) -> DataFrame:
     """Batch form of the stream monitor: each full window's five busiest
     sensors with the running rule totals at the window's end."""
     messages = _full(sequenced_messages(spark, tables_dir, size), size)
-    return monitor_report(messages, size, top)
-
-
-def monitor_report(messages: DataFrame, size: int = WINDOW_SIZE, top: int = 5) -> DataFrame:
-    """Busiest sensors per window joined with the running rule totals."""
-    busiest = sequence.busiest_per_window(sequence.window_sensor_stats(messages), top)
-    totals = _window_rule_totals(messages, size)
-    joined = busiest.join(totals, "window_id")
-    return joined.select(
-        "window_id",
-        F.col("rank").cast("int").alias("rank"),
-        "sensor_id",
-        "total_vehicles",
-        (F.col("total_vehicles") / F.col("messages")).alias("avg_vehicles"),
-        (F.col("total_speed") / F.col("messages")).alias("avg_speed"),
-        "high_congestion_count",
-        "severe_congestion_total",
-        "high_volume_total",
-        "speed_anomaly_total",
-        "total_processed",
-    )
+    return sequence.count_window_report(messages, size, top)
 
 
 def late_rows(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, window_seconds: int = WINDOW_SECONDS) -> DataFrame:

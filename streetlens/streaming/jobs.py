@@ -340,26 +340,6 @@ _MONITOR_PARTIAL = T.StructType(
 )
 
 
-def window_report(messages: DataFrame, size: int, top: int, base: tuple[int, int, int] = (0, 0, 0)) -> DataFrame:
-    """Busiest sensors per count window with running rule totals from ``base``."""
-    rules = anomalies.traffic_rules()
-    busiest = sequence.busiest_per_window(sequence.window_sensor_stats(messages), top)
-    per_window = messages.groupBy("window_id").agg(*[F.count_if(r.fired()).alias(r.type) for r in rules])
-    totals = sequence.running_sums(per_window, "window_id", [r.type for r in rules])
-    joined = busiest.join(totals, "window_id")
-    return joined.select(
-        "window_id",
-        F.col("rank").cast("int").alias("rank"),
-        "sensor_id",
-        "total_vehicles",
-        (F.col("total_vehicles") / F.col("messages")).alias("avg_vehicles"),
-        (F.col("total_speed") / F.col("messages")).alias("avg_speed"),
-        "high_congestion_count",
-        *[(F.col(r.type + "_total") + F.lit(b)).cast("bigint").alias(r.type + "_total") for r, b in zip(rules, base)],
-        ((F.col("window_id") + 1) * F.lit(size)).cast("bigint").alias("total_processed"),
-    )
-
-
 class StreamMonitorStep:
     """``foreachBatch`` step of the count-window monitor.
 
@@ -409,7 +389,7 @@ class StreamMonitorStep:
         full = total // self.size
         windowed = sequence.with_window_id(messages, self.size)
         done = windowed.where(F.col("window_id") < F.lit(full))
-        append_batch(window_report(done, self.size, self.top, base), self.sink, batch_id)
+        append_batch(sequence.count_window_report(done, self.size, self.top, base), self.sink, batch_id)
         rules = anomalies.traffic_rules()
         hits = done.agg(*[F.count_if(r.fired()).alias(r.type) for r in rules]).first()
         new_base = tuple(b + int(hits[r.type] or 0) for r, b in zip(rules, base))
