@@ -23,7 +23,7 @@ never a larger single group than one hour of its readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HIGH_SHARE_FOR_HIGH = 0.5
@@ -45,9 +45,15 @@ def hourly_congestion(readings: DataFrame) -> DataFrame:
 def forecast_next_hour(
     hourly: DataFrame, recent_hours: int = 6, decay: float = 0.5, recent_weight: float = 0.5
 ) -> DataFrame:
-    """Forecast the hour after each sensor's latest hour from ``hourly``."""
-    latest = hourly.groupBy("sensor_id").agg(F.max("hour_start").alias("last_hour"))
-    with_age = hourly.join(latest, "sensor_id").withColumn(
+    """Forecast the hour after each sensor's latest hour from ``hourly``.
+
+    ``hourly`` is read twice (recent level and daily profile); pass a
+    materialized table (the plan checkpoints it) so the readings are not
+    decoded twice."""
+    # One row per sensor and hour: a sensor's window holds at most the hours
+    # of the period, however many readings it sent.
+    with_last = hourly.withColumn("last_hour", F.max("hour_start").over(Window.partitionBy("sensor_id")))
+    with_age = with_last.withColumn(
         "age", ((F.unix_seconds("last_hour") - F.unix_seconds("hour_start")) / 3600).cast("int")
     )
     recent = (

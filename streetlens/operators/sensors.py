@@ -96,10 +96,9 @@ def id_variants(readings: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("readings"))
         .withColumn("canonical_id", canonical_id(F.col("sensor_id")))
     )
-    groups = per_id.groupBy("topic", "canonical_id").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") > 1)
-    return per_id.join(groups, ["topic", "canonical_id"]).select(
-        "topic", "canonical_id", "sensor_id", "readings", "variants"
-    )
+    # Windows over distinct ids: a canonical group holds only its variants.
+    counted = per_id.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("topic", "canonical_id")))
+    return counted.where(F.col("variants") > 1).select("topic", "canonical_id", "sensor_id", "readings", "variants")
 
 
 def swapped_coordinates(

@@ -142,4 +142,6 @@ def speed_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000
 def congestion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted high-congestion share, level and mean speed for the hour after
     each sensor's latest reading, from its recent hours and daily profile."""
-    return forecast.forecast_next_hour(forecast.hourly_congestion(traffic_positions(spark, tables_dir, WINDOW_FIELDS)))
+    hourly = forecast.hourly_congestion(traffic_positions(spark, tables_dir, WINDOW_FIELDS))
+    # One row per sensor and hour, read by two branches: materialize it once.
+    return forecast.forecast_next_hour(hourly.checkpoint(eager=True))

@@ -63,3 +63,51 @@ def test_skewed_log_matches_reference(spark, skewed_tables, name):
     assert cols == dcols
     problem = mismatch(rows, drows)
     assert problem is None, f"{name}: {problem}"
+
+
+@pytest.fixture(scope="module")
+def crowded_weather(spark):
+    """One cell holds most weather readings and observations; many
+    observations share a fetch time. Made-up values."""
+    import json
+
+    rng = random.Random(11)
+    start = dt.datetime(2026, 3, 4, 0, 0, 0)
+    rows, fetches = [], []
+    for i in range(2500):
+        crowded = i % 4 != 0
+        lat = 40.501 if crowded else round(rng.uniform(40, 41), 6)
+        lon = 28.502 if crowded else round(rng.uniform(28, 29), 6)
+        t = start + dt.timedelta(seconds=rng.randrange(0, 6 * 3600))
+        rec = {
+            "sensor_id": f"W{i % 7}",
+            "sensor_type": "weather",
+            "location": {"latitude": lat, "longitude": lon},
+            "timestamp": t.strftime("%Y-%m-%dT%H:%M:%S"),
+            "temperature": 20.0,
+            "humidity": 50.0,
+            "pressure": 1010.0,
+            "wind_speed": 5.0,
+        }
+        rows.append((i % 2, i, t, json.dumps(rec)))
+    payload = '{"main": {"temp": %s, "humidity": 55, "pressure": 1012}, "wind": {"speed": 3.5}}'
+    for j in range(600):
+        t = start + dt.timedelta(seconds=rng.randrange(0, 6 * 3600) // 60 * 60)
+        fetches.append((j, t, 40.5012, 28.5018, payload % (10 + j % 17)))
+    folder = tempfile.mkdtemp(prefix="streetlens-crowded-")
+    from streetlens import schemas
+
+    envelopes(spark, rows, topic=schemas.WEATHER_TOPIC).write.parquet(os.path.join(folder, "weather_log.parquet"))
+    spark.createDataFrame(
+        fetches, "fetch_id bigint, fetched_at timestamp, latitude double, longitude double, payload string"
+    ).write.parquet(os.path.join(folder, "weather_fetches.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["weather_hybrid_enrich", "source_mix"])
+def test_crowded_cell_matches_reference(spark, crowded_weather, name):
+    cols, rows = spark_rows(plan_function(name)(spark, crowded_weather))
+    dcols, drows = duckdb_rows(reference_sql(name), crowded_weather)
+    assert cols == dcols
+    problem = mismatch(rows, drows)
+    assert problem is None, f"{name}: {problem}"
