@@ -45,7 +45,7 @@ PERIOD_RANGES = {
 _PERIODS = {"rush_hour": is_rush_hour, "daytime": is_daytime}
 
 
-def _checks(topic: str) -> list[Column]:
+def _range_checks(topic: str) -> list[Column]:
     checks = []
     for metric, period, inside, outside in PERIOD_RANGES.get(topic, []):
         flag = _PERIODS[period]("event_time")
@@ -70,7 +70,7 @@ def _checks(topic: str) -> list[Column]:
 def range_violations(topic: str) -> Column:
     """Array of ``{metric, value, low, high}`` for out-of-range metrics of a row."""
     return F.filter(
-        F.array(*_checks(topic)),
+        F.array(*_range_checks(topic)),
         lambda c: c["value"].isNotNull()
         & c["low"].isNotNull()
         & ((c["value"] < c["low"]) | (c["value"] > c["high"])),

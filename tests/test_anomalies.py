@@ -1,4 +1,4 @@
-"""Anomaly rules at their thresholds, alerts and alert lines."""
+"""Anomaly rules at their thresholds, alerts and alert lines. Readings are made up."""
 
 from pyspark.sql import functions as F
 

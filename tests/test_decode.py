@@ -1,4 +1,7 @@
-"""Decoding: typed fields, malformed values and event time."""
+"""Decoding: typed fields, malformed values and event time.
+
+The records and the cut-short or malformed values are made up for these tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,5 @@
-"""Jobs that write: snapshots, exports, loads, upserts and quarantine."""
+"""Jobs that write: snapshots, exports, loads, upserts and quarantine.
+Hand-built readings are made up."""
 
 import datetime as dt
 import json

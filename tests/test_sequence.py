@@ -1,4 +1,5 @@
-"""Arrival order, count windows, running totals and late rows."""
+"""Arrival order, count windows, running totals and late rows. Hand-built
+readings are made up."""
 
 import datetime as dt
 import os

@@ -1,4 +1,5 @@
-"""The three null policies of the traffic summaries and count windows."""
+"""The three null policies of the traffic summaries and count windows.
+Readings are made up."""
 
 from streetlens import schemas
 from streetlens.operators import sequence
