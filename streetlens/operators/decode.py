@@ -62,7 +62,11 @@ def decode_log(envelope: DataFrame, schema: T.StructType, fields: list[str] | No
         F.col("timestamp").alias("log_time"),
         "key",
         F.col("value").cast("string").alias("_text"),
-    ).withColumn("_rec", parse_record(F.col("_text"), schema))
+    )
+    # The parse sits in a one-row explode: filters written on decoded fields
+    # stop there instead of being copied below it with the parse inlined,
+    # which would parse every value twice.
+    staged = staged.select("*", F.explode(F.array(parse_record(F.col("_text"), schema))).alias("_rec"))
     # Spark keeps the fields it read before a cut-short nested object, so
     # fields are masked unless the whole value parses as an object. The
     # second parse runs only for values the first one flagged as unparsed.
@@ -82,13 +86,19 @@ def decode_log(envelope: DataFrame, schema: T.StructType, fields: list[str] | No
     )
 
 
-def distinct_positions(df: DataFrame, position: list[str] | None = None) -> DataFrame:
+def distinct_positions(df: DataFrame, position: list[str] | None = None, exact_copies: bool = True) -> DataFrame:
     """Keep one row per log position.
 
-    Replayed copies of a position are exact copies, so any one of them will
-    do. The de-duplication aggregates on the map side first, so a position
-    copied many times costs one row per task before the shuffle.
+    Replayed copies of a position are exact copies, so every column of a
+    copy is equal and a plain ``distinct`` over the columns already chosen
+    keeps one row per position. It runs as a hash aggregate with a map-side
+    partial step, so a position copied many times costs one row per task
+    before the shuffle. Select the needed columns first: nothing is pruned
+    through a ``distinct``. With ``exact_copies=False`` rows of a position
+    may differ and one of them is kept (a sort-based aggregate).
     """
+    if exact_copies:
+        return df.distinct()
     return df.dropDuplicates(position or POSITION)
 
 
