@@ -117,15 +117,11 @@ def position_quality(decoded: DataFrame, topic: str) -> DataFrame:
         (F.col("is_object") & (F.col("sensor_id").isNull() | (F.col("sensor_id") == F.lit("")))).alias("missing_id"),
         (F.size(range_violations(topic)) > 0).alias("out_of_range"),
     )
-    return flags.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("undecodable").alias("undecodable"),
-        F.first("reason").alias("reason"),
-        F.first("header_only").alias("header_only"),
-        F.first("missing_time").alias("missing_time"),
-        F.first("missing_id").alias("missing_id"),
-        F.first("out_of_range").alias("out_of_range"),
-    )
+    # Copies of a position are exact copies, so their flags agree: grouping
+    # by position and flags counts the copies in one hash aggregate.
+    return flags.groupBy(
+        "topic", "partition", "offset", "undecodable", "reason", "header_only", "missing_time", "missing_id", "out_of_range"
+    ).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def quality_report(per_position: DataFrame) -> DataFrame:

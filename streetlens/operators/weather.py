@@ -36,8 +36,14 @@ def normalize_fetches(fetches: DataFrame) -> DataFrame:
     when it is a JSON object with numbers (not quoted) at ``main.temp``,
     ``main.humidity``, ``main.pressure`` and ``wind.speed``.
     """
-    once = fetches.dropDuplicates(["fetch_id"])
-    parsed = once.withColumn("_rec", parse_record(F.col("payload"), schemas.PROVIDER_PAYLOAD))
+    parsed = fetches.select(
+        "fetch_id",
+        "fetched_at",
+        "latitude",
+        "longitude",
+        "payload",
+        F.explode(F.array(parse_record(F.col("payload"), schemas.PROVIDER_PAYLOAD))).alias("_rec"),
+    )
     whole = F.col("_rec").isNotNull() & (
         F.col("_rec._unparsed").isNull() | F.json_object_keys("payload").isNotNull()
     )
@@ -56,7 +62,9 @@ def normalize_fetches(fetches: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for m in WEATHER_METRICS:
         complete = complete & F.col(m).isNotNull()
-    return flat.where(complete)
+    # Copies of a fetch are exact copies: a distinct over the parsed, narrow
+    # columns keeps one (a hash aggregate; the payload text is not shuffled).
+    return flat.where(complete).distinct()
 
 
 def _bucket(ts_col: str, width: int):
