@@ -68,21 +68,22 @@ def rejected_lines(routed: DataFrame) -> DataFrame:
 def publish_stats(routed: DataFrame, failed: int = 0) -> DataFrame:
     """Sent per topic, plus a total row (null topic) with sent, rejected, failed.
 
-    One pass: a rollup over the topic gives the per-topic rows and the
-    grand total together.
+    One pass over the lines: counts per topic (rejected lines form the
+    null-topic group), then the total from that table of a few rows with a
+    global aggregate, which yields its row even when there are no lines.
     """
-    rolled = routed.rollup("topic").agg(
-        F.count_if(F.col("topic").isNotNull()).alias("sent"),
-        F.count_if(F.col("topic").isNull()).alias("rejected"),
-        F.grouping_id().alias("_g"),
+    per_topic = routed.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
+    sent_rows = per_topic.where(F.col("topic").isNotNull()).select(
+        "topic",
+        F.col("n").alias("sent"),
+        F.lit(None).cast("bigint").alias("rejected"),
+        F.lit(None).cast("bigint").alias("failed"),
     )
-    per_topic = rolled.where((F.col("_g") == 0) & F.col("topic").isNotNull()).select(
-        "topic", "sent", F.lit(None).cast("bigint").alias("rejected"), F.lit(None).cast("bigint").alias("failed")
-    )
-    total = rolled.where(F.col("_g") == 1).select(
-        F.lit(None).cast("string").alias("topic"), "sent", "rejected", F.lit(failed).cast("bigint").alias("failed")
-    )
-    return per_topic.unionByName(total)
+    total = per_topic.agg(
+        F.coalesce(F.sum(F.when(F.col("topic").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("sent"),
+        F.coalesce(F.sum(F.when(F.col("topic").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("rejected"),
+    ).select(F.lit(None).cast("string").alias("topic"), "sent", "rejected", F.lit(failed).cast("bigint").alias("failed"))
+    return sent_rows.unionByName(total)
 
 
 def encode_envelope(readings: DataFrame, topic: str, fields: list[str]) -> DataFrame:

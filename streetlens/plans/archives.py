@@ -53,8 +53,9 @@ def traffic_batch_archive_job(spark: SparkSession, tables_dir: str, snapshot_pat
     written, so the log is decoded once.
     """
     path = snapshot_path or new_work_path(spark, "traffic-snapshot")
-    snapshots.write_snapshot(snapshot_rows(spark, tables_dir), path, sort_within=["sensor_id"])
-    written = spark.read.parquet(path)
+    rows = snapshot_rows(spark, tables_dir)
+    snapshots.write_snapshot(rows, path, sort_within=["sensor_id"])
+    written = snapshots.read_written(spark, path, rows.schema)
     return ArchiveReport(path, written.count(), None, sensor_summary(written))
 
 
@@ -84,7 +85,7 @@ def traffic_local_archive_job(
     kept = rows.where(is_valid) if valid > 0 else rows
     path = snapshot_path or new_work_path(spark, "traffic-local-snapshot")
     snapshots.write_files(kept, path, files)
-    return ArchiveReport(path, total, valid, local_summary(spark.read.parquet(path)))
+    return ArchiveReport(path, total, valid, local_summary(snapshots.read_written(spark, path, kept.schema)))
 
 
 def traffic_local_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def snapshot_profile(spark: SparkSession, tables_dir: str, snapshot_path: str |
     column names, distinct sensors and the five most frequent ids."""
     if snapshot_path is None:
         snapshot_path = traffic_batch_archive_job(spark, tables_dir).path
-    snap = spark.read.parquet(snapshot_path)
+    snap = snapshots.read_written(spark, snapshot_path, snapshot_schema(spark, tables_dir))
     totals = snap.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("sensor_id").alias("d")).first()
     counts = snap.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("records"))
     top5 = counts.orderBy(F.desc("records"), F.asc("sensor_id")).limit(5)
@@ -138,6 +139,8 @@ def merge_snapshots(spark: SparkSession, tables_dir: str, snapshot_path: str | N
         snapshot_path = traffic_batch_archive_job(spark, tables_dir).path
     archive_path = table_path(tables_dir, "traffic_archive")
     merged = snapshots.read_snapshot(spark, archive_path, snapshot_path, merge_schema=True)
+    if "location" not in merged.columns:
+        merged = merged.withColumn("location", F.lit(None).cast(schemas.LOCATION))
     return merged.select(*schemas.LINEAGE_COLUMNS, "location")
 
 
@@ -163,7 +166,7 @@ def archive_upsert_job(spark: SparkSession, tables_dir: str, table_root: str | N
 def archive_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive after upserting the traffic log by log position."""
     root = archive_upsert_job(spark, tables_dir)
-    return tables.read_current(spark, root)
+    return tables.read_current(spark, root, table(spark, tables_dir, "traffic_archive").select(*schemas.LINEAGE_COLUMNS).schema)
 
 
 def _with_event_date(df: DataFrame) -> DataFrame:
@@ -186,7 +189,7 @@ def daily_load(spark: SparkSession, tables_dir: str, table_root: str | None = No
         initial = _with_event_date(table(spark, tables_dir, "traffic_archive"))
         snapshots.write_partitioned(initial, root, ["event_date"], replace_touched_only=False)
     before = (
-        spark.read.parquet(root)
+        snapshots.read_written(spark, root, _daily_schema(spark, tables_dir))
         .groupBy("event_date")
         .agg(F.count(F.lit(1)).alias("archive_rows"))
         .checkpoint(eager=True)
@@ -194,7 +197,11 @@ def daily_load(spark: SparkSession, tables_dir: str, table_root: str | None = No
     loaded = _with_event_date(lineage_positions(spark, tables_dir))
     new = loaded.groupBy("event_date").agg(F.count(F.lit(1)).alias("loaded_rows")).checkpoint(eager=True)
     snapshots.write_partitioned(loaded, root, ["event_date"], replace_touched_only=True)
-    stored = spark.read.parquet(root).groupBy("event_date").agg(F.count(F.lit(1)).alias("stored_rows"))
+    stored = (
+        snapshots.read_written(spark, root, _daily_schema(spark, tables_dir))
+        .groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("stored_rows"))
+    )
     report = _null_safe_full_join(before, new, "event_date").select(
         "event_date",
         F.coalesce("archive_rows", F.lit(0)).alias("archive_rows"),
@@ -219,12 +226,24 @@ def _null_safe_full_join(left: DataFrame, right: DataFrame, key: str) -> DataFra
     return joined.withColumn(key, F.coalesce(left[key], F.col("_rk"))).drop("_rk")
 
 
+def _all_topics_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = mixed_positions(spark, tables_dir, ALL_TOPICS).select(*UNION_COLUMNS)
+    return rows.withColumn("event_date", F.to_date("event_time"))
+
+
+def _daily_schema(spark: SparkSession, tables_dir: str):
+    return _with_event_date(table(spark, tables_dir, "traffic_archive")).schema
+
+
+def snapshot_schema(spark: SparkSession, tables_dir: str):
+    return snapshot_rows(spark, tables_dir).schema
+
+
 def all_topics_archive_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> str:
     """Write every topic's decoded positions partitioned by topic and UTC
     event date (null date for unreadable times), with lineage columns,
     replacing only the partitions written."""
-    rows = mixed_positions(spark, tables_dir, ALL_TOPICS).select(*UNION_COLUMNS)
-    rows = rows.withColumn("event_date", F.to_date("event_time"))
+    rows = _all_topics_rows(spark, tables_dir)
     root = root or new_work_path(spark, "all-topics")
     snapshots.write_partitioned(rows, root, ["topic", "event_date"], replace_touched_only=True)
     return root
@@ -233,7 +252,7 @@ def all_topics_archive_job(spark: SparkSession, tables_dir: str, root: str | Non
 def all_topics_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct sensors of every written (topic, event_date) partition."""
     root = all_topics_archive_job(spark, tables_dir)
-    stored = spark.read.parquet(root)
+    stored = snapshots.read_written(spark, root, _all_topics_rows(spark, tables_dir).schema)
     return stored.groupBy("topic", "event_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("sensor_id").alias("sensors")
     )

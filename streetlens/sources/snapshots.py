@@ -17,6 +17,19 @@ def read_snapshot(spark: SparkSession, *paths: str, merge_schema: bool = False)
     return reader.parquet(*paths)
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a table a job wrote, with the schema it wrote.
+
+    A write of no rows (partitioned, or with no output files) leaves nothing
+    to infer a schema from; the known schema makes it read as empty.
+    """
+    from streetlens.sources import fs
+
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
     """Replace the snapshot at ``path`` with ``df``.
 

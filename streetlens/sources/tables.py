@@ -24,11 +24,13 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{name.strip()}" if name else None
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """The live version; ``schema`` reads a version of no rows as empty."""
     path = current_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def write_version(df: DataFrame, root: str) -> str:

@@ -53,6 +53,11 @@ ALERT_SCHEMA = (
     "metrics STRUCT<vehicle_count: INT, average_speed: DOUBLE, congestion_level: STRING>, "
     "anomalies ARRAY<STRUCT<type: STRING, severity: STRING, reason: STRING>>"
 )
+INGEST_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, sensor_id STRING, sensor_type STRING, vehicle_count INT, "
+    "average_speed DOUBLE, congestion_level STRING, timestamp STRING, latitude DOUBLE, longitude DOUBLE"
+)
+SUMMARY_SCHEMA = "sensor_id STRING, total_records BIGINT, avg_vehicles DOUBLE, avg_speed DOUBLE, max_vehicles INT"
 WINDOW_SCHEMA = (
     "sensor_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, avg_vehicle_count DOUBLE, "
     "avg_speed DOUBLE, high_congestion_count BIGINT"
