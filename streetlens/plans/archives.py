@@ -33,7 +33,8 @@ from streetlens.sources import fs, snapshots, tables
 
 @dataclass
 class ArchiveReport:
-    """What an archive job wrote and what it found."""
+    """What an archive job wrote and what it found. ``path`` is the
+    published snapshot version."""
 
     path: str
     total_records: int
@@ -52,9 +53,9 @@ def traffic_batch_archive_job(spark: SparkSession, tables_dir: str, snapshot_pat
     The summary and the record count are read back from the snapshot just
     written, so the log is decoded once.
     """
-    path = snapshot_path or new_work_path(spark, "traffic-snapshot")
+    root = snapshot_path or new_work_path(spark, "traffic-snapshot")
     rows = snapshot_rows(spark, tables_dir)
-    snapshots.write_snapshot(rows, path, sort_within=["sensor_id"])
+    path = snapshots.write_snapshot(rows, root, sort_within=["sensor_id"])
     written = snapshots.read_written(spark, path, rows.schema)
     return ArchiveReport(path, written.count(), None, sensor_summary(written))
 
@@ -83,8 +84,8 @@ def traffic_local_archive_job(
     counts = rows.agg(F.count(F.lit(1)).alias("total"), F.count_if(is_valid).alias("valid")).first()
     total, valid = int(counts["total"]), int(counts["valid"])
     kept = rows.where(is_valid) if valid > 0 else rows
-    path = snapshot_path or new_work_path(spark, "traffic-local-snapshot")
-    snapshots.write_files(kept, path, files)
+    root = snapshot_path or new_work_path(spark, "traffic-local-snapshot")
+    path = snapshots.write_files(kept, root, files)
     return ArchiveReport(path, total, valid, local_summary(snapshots.read_written(spark, path, kept.schema)))
 
 

@@ -39,18 +39,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a hidden temporary, then rename."""
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file atomically: a hidden temporary, then a rename
+    to ``path``, which must not exist yet. Nothing is overwritten or deleted."""
     fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     if not fs.rename(tmp, p):
         raise OSError(f"could not publish {path}")
 

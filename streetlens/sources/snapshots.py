@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetlens.sources import fs, tables
+
 
 def read_snapshot(spark: SparkSession, *paths: str, merge_schema: bool = False) -> DataFrame:
     """Read one or more Parquet snapshots as one table.
@@ -23,33 +25,34 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     A write of no rows (partitioned, or with no output files) leaves nothing
     to infer a schema from; the known schema makes it read as empty.
     """
-    from streetlens.sources import fs
-
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
-    """Replace the snapshot at ``path`` with ``df``.
+def write_snapshot(df: DataFrame, root: str, sort_within: list[str] | None = None) -> str:
+    """Replace the snapshot at ``root`` with ``df``; returns the new version's path.
 
-    Sorting each file by ``sort_within`` keeps Parquet min/max statistics
-    tight, so later equality lookups (one sensor) skip most row groups.
+    The rows go to a new version folder that is then published (see
+    ``sources.tables``): readers switch atomically, and the previous
+    snapshot is left in place, never deleted. Sorting each file by
+    ``sort_within`` keeps Parquet min/max statistics tight, so later
+    equality lookups (one sensor) skip most row groups.
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    df.write.mode("overwrite").parquet(path)
+    return tables.write_version(df, root)
 
 
-def write_files(df: DataFrame, path: str, files: int = 1) -> None:
-    """Replace ``path`` with exactly ``files`` Parquet files.
+def write_files(df: DataFrame, root: str, files: int = 1) -> str:
+    """Replace the snapshot at ``root`` with exactly ``files`` Parquet files.
 
     The rows are shuffled into ``files`` partitions only at the end, so the
     scan and the work before it stay parallel; only the write itself is
     narrowed. One file is a convenience for small snapshots, not for
-    large ones.
+    large ones. Versioned like ``write_snapshot``; returns the version path.
     """
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    return tables.write_version(df.repartition(files), root)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace_touched_only: bool = True) -> None:

@@ -1,26 +1,38 @@
 """Versioned Parquet tables with an atomic switch between versions.
 
 A plain Parquet folder cannot be replaced atomically: readers may see a
-half-written folder. A versioned table keeps each version in its own
-folder under the table root and a small ``_current`` file naming the live
-one. Writing a new version never touches the live one; publishing it is a
-single rename of the pointer file.
+half-written folder. A versioned table keeps each version in its own folder
+under the table root. Publishing a version adds a small pointer file under
+``_published/`` (created by an atomic rename, named so that later ones sort
+later); the live version is the one the newest pointer names. Writing and
+publishing never overwrite or delete anything, so earlier versions stay
+readable until their owner removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streetlens.sources import fs
 
-_POINTER = "_current"
+_PUBLISHED = "_published"
+
+
+def publish(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` (a folder name under ``root``) the live one."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    fs.write_new_text(spark, f"{root.rstrip('/')}/{_PUBLISHED}/{name}", version)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the live version of the table at ``root`` (None if empty)."""
-    name = fs.read_text(spark, f"{root.rstrip('/')}/{_POINTER}")
+    """Path of the live version of the table at ``root`` (None if none)."""
+    pointers = sorted(n for n in fs.list_names(spark, f"{root.rstrip('/')}/{_PUBLISHED}") if not n.startswith("."))
+    if not pointers:
+        return None
+    name = fs.read_text(spark, f"{root.rstrip('/')}/{_PUBLISHED}/{pointers[-1]}")
     return f"{root.rstrip('/')}/{name.strip()}" if name else None
 
 
@@ -35,9 +47,8 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
 
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version, then publish it; returns its path."""
-    spark = df.sparkSession
     name = f"version-{uuid.uuid4().hex[:16]}"
     path = f"{root.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
-    fs.write_text(spark, f"{root.rstrip('/')}/{_POINTER}", name)
+    publish(df.sparkSession, root, name)
     return path

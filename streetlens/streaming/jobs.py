@@ -40,7 +40,7 @@ from streetlens import schemas
 from streetlens.operators import anomalies, sequence, weather, windows
 from streetlens.operators.decode import decode_log, with_event_time
 from streetlens.operators.summaries import sensor_summary
-from streetlens.sources import fs
+from streetlens.sources import tables
 from streetlens.streaming.state import BatchStore, append_batch, read_sink
 
 DEDUPE_HORIZON = "1 hour"
@@ -206,7 +206,7 @@ def start_live_summary(envelopes: DataFrame, table_root: str, checkpoint: str, t
     def publish(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
         batch.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/{name}")
-        fs.write_text(batch.sparkSession, f"{table_root.rstrip('/')}/_current", name)
+        tables.publish(batch.sparkSession, table_root, name)
 
     return _writer(summary, checkpoint, trigger).outputMode("complete").foreachBatch(publish).start()
 

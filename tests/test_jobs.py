@@ -68,10 +68,11 @@ def test_upsert_publishes_versions(spark, tiny_tables):
 def test_local_archive_keeps_all_rows_when_none_is_valid(spark):
     df = decode_log(envelopes(spark, [traffic_record(count=..., speed=...)] * 3), schemas.TRAFFIC)
     rows = distinct_positions(df).select(*schemas.LINEAGE_COLUMNS)
-    path = os.path.join(_new_dir("local"), "snap")
+    root = os.path.join(_new_dir("local"), "snap")
     kept = rows.where(F.col("vehicle_count").isNotNull() & F.col("average_speed").isNotNull())
     assert kept.count() == 0
-    snapshots.write_files(rows, path, files=1)
+    path = snapshots.write_files(rows, root, files=1)
+    assert tables.current_version(spark, root) == path
     assert spark.read.parquet(path).count() == 3
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
     assert archives.local_summary(spark.read.parquet(path)).count() == 0
