@@ -114,10 +114,14 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
 
 
 def start_replay_safe_ingest(
-    envelopes: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+    envelopes: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> StreamingQuery:
     """Decoded traffic positions, location flattened, to a Parquet file sink."""
-    rows = decoded_stream(envelopes, schemas.TRAFFIC).select(
+    rows = decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon).select(
         "topic",
         "partition",
         "offset",
@@ -134,7 +138,12 @@ def start_replay_safe_ingest(
 
 
 def start_alert_stream(
-    envelopes: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, sink_format: str = "parquet"
+    envelopes: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    sink_format: str = "parquet",
+    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> StreamingQuery:
     """Nested alerts of offending traffic readings, appended to a sink.
 
@@ -142,7 +151,7 @@ def start_alert_stream(
     ``sink``) or ``console`` (prints each micro-batch's alerts; for
     watching a stream, not for keeping it).
     """
-    alerts = anomalies.alerts(decoded_stream(envelopes, schemas.TRAFFIC, fields=ALERT_FIELDS))
+    alerts = anomalies.alerts(decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon, ALERT_FIELDS))
     writer = _writer(alerts, checkpoint, trigger).outputMode("append")
     if sink_format == "console":
         return writer.format("console").option("truncate", "false").start()
@@ -194,14 +203,20 @@ def start_congestion_windows_watermarked(
     return _writer(result, checkpoint, trigger).format("parquet").option("path", sink).outputMode("append").start()
 
 
-def start_live_summary(envelopes: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_live_summary(
+    envelopes: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    dedupe_horizon: str = DEDUPE_HORIZON,
+) -> StreamingQuery:
     """Per-sensor traffic summary, republished after every micro-batch.
 
     The aggregate's state lives in the checkpoint (one entry per sensor).
     Each batch writes the complete summary as version ``batch-<id>`` of the
     table at ``table_root`` and then switches the table's pointer to it.
     """
-    summary = sensor_summary(decoded_stream(envelopes, schemas.TRAFFIC, fields=SUMMARY_FIELDS))
+    summary = sensor_summary(decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon, SUMMARY_FIELDS))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
@@ -411,10 +426,17 @@ class StreamMonitorStep:
 
 
 def start_stream_monitor(
-    envelopes: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, size: int = 100
+    envelopes: DataFrame,
+    root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    size: int = 100,
+    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> tuple[StreamingQuery, StreamMonitorStep]:
+    """Start the count-window monitor; reports land in ``<root>/windows`` and
+    alerts in ``<root>/alerts``."""
     step = StreamMonitorStep(envelopes.sparkSession, root, size)
-    readings = decoded_stream(envelopes, schemas.TRAFFIC, fields=ALERT_FIELDS)
+    readings = decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon, ALERT_FIELDS)
     query = _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
     return query, step
 
@@ -453,9 +475,16 @@ class WeatherEnrichStep:
 
 
 def start_weather_enrich_stream(
-    envelopes: DataFrame, fetches_path: str, sink: str, checkpoint: str, trigger: dict | None = None
+    envelopes: DataFrame,
+    fetches_path: str,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> StreamingQuery:
+    """Start the weather enrichment stream; enriched rows land in ``sink``,
+    partitioned by batch id."""
     step = WeatherEnrichStep(fetches_path, sink)
     fields = ["sensor_id", *weather.WEATHER_METRICS, "timestamp", "location"]
-    readings = decoded_stream(envelopes, schemas.WEATHER, fields=fields)
+    readings = decoded_stream(envelopes, schemas.WEATHER, dedupe_horizon, fields)
     return _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
