@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from streetlens import schemas
 from streetlens.functions.timeparse import event_time
+from streetlens.operators.decode import when_columns
 from streetlens.operators.summaries import sensor_summary
 from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, mixed_positions, table, traffic_positions
 from streetlens.plans.lookups import lineage_positions
@@ -140,8 +141,10 @@ def merge_snapshots(spark: SparkSession, tables_dir: str, snapshot_path: str | N
         snapshot_path = traffic_batch_archive_job(spark, tables_dir).path
     archive_path = table_path(tables_dir, "traffic_archive")
     merged = snapshots.read_snapshot(spark, archive_path, snapshot_path, merge_schema=True)
-    if "location" not in merged.columns:
-        merged = merged.withColumn("location", F.lit(None).cast(schemas.LOCATION))
+    # A snapshot of no rows adds no location column; the layout stays fixed.
+    merged = when_columns(
+        merged, ["location"], lambda df: df, lambda df: df.withColumn("location", F.lit(None).cast(schemas.LOCATION))
+    )
     return merged.select(*schemas.LINEAGE_COLUMNS, "location")
 
 
