@@ -6,7 +6,7 @@ top-k followed by a final merge of those few rows, so no full sort happens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,19 @@ def next_readings(readings: DataFrame, starts: DataFrame, n: int = 10) -> DataFr
     )
 
 
+def at_or_after(starts: dict[int, int]) -> Column:
+    """Filter for rows at or after a start offset of their partition.
+
+    Built from literals on the raw ``partition`` and ``offset`` columns, so
+    Parquet min/max statistics skip every row group below the starts.
+    Partitions without a start match nothing.
+    """
+    cond = F.lit(False)
+    for partition, offset in sorted(starts.items()):
+        cond = cond | ((F.col("partition") == F.lit(int(partition))) & (F.col("offset") >= F.lit(int(offset))))
+    return cond
+
+
 def tail_starts(readings: DataFrame, tail: int = 5) -> DataFrame:
     """Per partition, the offset ``tail - 1`` below the largest one."""
     return readings.groupBy("partition").agg((F.max("offset") - F.lit(tail - 1)).alias("start_offset"))

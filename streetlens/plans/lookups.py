@@ -4,6 +4,7 @@ sensor's history, and a preview."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetlens import schemas
 from streetlens.operators import lookups
@@ -27,16 +28,17 @@ def next_readings(
     """The first ``n`` traffic messages at or after per-partition offsets.
 
     ``starts`` maps partition to start offset; by default every partition
-    starts 4 below its largest offset (its last five positions).
+    starts 4 below its largest offset (its last five positions). The starts
+    become a filter on the stored position columns, so only the log's tail
+    is read and decoded.
     """
-    readings = traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS, "timestamp"])
     if starts is None:
-        start_df = lookups.tail_starts(readings)
-    else:
-        start_df = spark.createDataFrame(
-            [(int(p), int(o)) for p, o in starts.items()], "partition int, start_offset bigint"
-        )
-    out = lookups.next_readings(readings, start_df, n)
+        # One number per log partition, from the position columns only.
+        envelope = read_log_table(spark, tables_dir, schemas.TRAFFIC_TOPIC)
+        tails = envelope.groupBy("partition").agg(F.max("offset").alias("last")).collect()
+        starts = {r["partition"]: r["last"] - 4 for r in tails}
+    readings = traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS, "timestamp"])
+    out = readings.where(lookups.at_or_after(starts)).orderBy("log_time", "partition", "offset").limit(n)
     return out.select(
         "partition",
         "offset",
