@@ -46,7 +46,6 @@ from streetlens.streaming.state import BatchStore, append_batch, read_sink
 DEDUPE_HORIZON = "1 hour"
 AVAILABLE_NOW = {"availableNow": True}
 
-ALERT_COLUMNS = ["partition", "offset", "sensor_id", "timestamp", "location", "metrics", "anomalies"]
 ALERT_SCHEMA = (
     "partition INT, offset BIGINT, sensor_id STRING, timestamp STRING, "
     "location STRUCT<latitude: DOUBLE, longitude: DOUBLE>, "
@@ -71,6 +70,8 @@ ENRICH_SCHEMA = (
     "partition INT, offset BIGINT, sensor_id STRING, event_time TIMESTAMP, temperature DOUBLE, humidity DOUBLE, "
     "pressure DOUBLE, wind_speed DOUBLE, source STRING, fetch_id BIGINT"
 )
+# Column names of the alert and enrichment sinks, in schema order.
+ALERT_COLUMNS = ["partition", "offset", "sensor_id", "timestamp", "location", "metrics", "anomalies"]
 ENRICH_COLUMNS = [
     "partition",
     "offset",
@@ -84,6 +85,11 @@ ENRICH_COLUMNS = [
     "fetch_id",
 ]
 
+# Record fields of an alert, and of the count-window and summary jobs.
+ALERT_FIELDS = ["sensor_id", "vehicle_count", "average_speed", "congestion_level", "timestamp", "location"]
+WINDOW_FIELDS = ["sensor_id", "vehicle_count", "average_speed", "congestion_level", "timestamp"]
+SUMMARY_FIELDS = ["sensor_id", "vehicle_count", "average_speed"]
+
 
 def decoded_stream(
     envelopes: DataFrame,
@@ -102,12 +108,6 @@ def decoded_stream(
     return with_event_time(once) if "timestamp" in names else once
 
 
-# Record fields of an alert, and of the count-window and summary jobs.
-ALERT_FIELDS = ["sensor_id", "vehicle_count", "average_speed", "congestion_level", "timestamp", "location"]
-WINDOW_FIELDS = ["sensor_id", "vehicle_count", "average_speed", "congestion_level", "timestamp"]
-SUMMARY_FIELDS = ["sensor_id", "vehicle_count", "average_speed"]
-
-
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
     w = df.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or AVAILABLE_NOW))
