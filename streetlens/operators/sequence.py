@@ -34,8 +34,9 @@ ARRIVAL_ORDER = ["log_time", "partition", "offset"]
 _ROW_BITS = 33
 
 
-def with_arrival_seq(df: DataFrame, order: list[str] | None = None, base: int | Column = 0) -> DataFrame:
-    """Add ``seq``: 1-based, gap-free rank by ``order``, plus ``base``.
+def arrival_sequence(df: DataFrame, order: list[str] | None = None, base: int = 0) -> tuple[DataFrame, int]:
+    """Add ``seq``: 1-based, gap-free rank by ``order``, plus ``base``; also
+    return the number of rows.
 
     Independent of how the input is split. The input must not contain two
     rows with the same ``order`` key (de-duplicate positions first), and
@@ -48,15 +49,24 @@ def with_arrival_seq(df: DataFrame, order: list[str] | None = None, base: int |
     ids = ids.withColumn("_part", F.shiftrightunsigned("_mid", _ROW_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
-    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the sorted data: small by construction.
-    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    base_col = base if isinstance(base, Column) else F.lit(base)
-    numbered = ids.join(F.broadcast(starts), "_part").withColumn(
-        "seq", (base_col + F.col("_start") + F.col("_local") + 1).cast("bigint")
+    # One row per partition of the sorted data (hundreds to thousands of
+    # numbers, whatever the row count): each partition's first number is
+    # the sum of the sizes before it.
+    sizes = sorted((r["_part"], r["_n"]) for r in ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    starts, total = [], 0
+    for part, n in sizes:
+        starts.append((int(part), total))
+        total += int(n)
+    start_df = df.sparkSession.createDataFrame(starts, "_part bigint, _start bigint")
+    numbered = ids.join(F.broadcast(start_df), "_part").withColumn(
+        "seq", (F.lit(base) + F.col("_start") + F.col("_local") + 1).cast("bigint")
     )
-    return numbered.drop("_mid", "_part", "_local", "_start")
+    return numbered.drop("_mid", "_part", "_local", "_start"), total
+
+
+def with_arrival_seq(df: DataFrame, order: list[str] | None = None, base: int = 0) -> DataFrame:
+    """``arrival_sequence`` without the row count."""
+    return arrival_sequence(df, order, base)[0]
 
 
 def with_window_id(df: DataFrame, size: int = 100, seq: str = "seq") -> DataFrame:

@@ -24,17 +24,12 @@ WINDOW_SECONDS = 60
 MESSAGE_COLUMNS = ["log_time", "partition", "offset", "sensor_id", "vehicle_count", "average_speed", "congestion_level"]
 
 
-def sequenced_messages(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
-    """Traffic positions with ``seq`` and ``window_id``."""
+def full_window_messages(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
+    """Traffic positions with ``seq`` and ``window_id``, in full windows only
+    (the trailing window that has not reached ``size`` messages is left out)."""
     messages = traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS]).select(*MESSAGE_COLUMNS)
-    return sequence.with_window_id(sequence.with_arrival_seq(messages), size)
-
-
-def _full(messages: DataFrame, size: int) -> DataFrame:
-    """Messages of full windows only. The message count is one number, read
-    from the checkpointed sequence (the largest ``seq``)."""
-    total = messages.agg(F.max("seq")).first()[0] or 0
-    return sequence.full_windows_only(messages, F.lit(total), size)
+    numbered, total = sequence.arrival_sequence(messages)
+    return sequence.full_windows_only(sequence.with_window_id(numbered, size), F.lit(total), size)
 
 
 def message_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,23 +40,20 @@ def message_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_windows(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
     """Per full count window and sensor: messages, speed and vehicle sums, ``high`` count."""
-    messages = _full(sequenced_messages(spark, tables_dir, size), size)
-    stats = sequence.window_sensor_stats(messages)
+    stats = sequence.window_sensor_stats(full_window_messages(spark, tables_dir, size))
     return stats.select("window_id", "sensor_id", "messages", "total_speed", "total_vehicles", "high_congestion_count")
 
 
 def running_anomaly_totals(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
     """At the end of each full count window: cumulative hits per rule and
     messages processed, never reset."""
-    messages = _full(sequenced_messages(spark, tables_dir, size), size)
-    return sequence.window_rule_totals(messages, size)
+    return sequence.window_rule_totals(full_window_messages(spark, tables_dir, size), size)
 
 
 def stream_monitor_report(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE, top: int = 5) -> DataFrame:
     """Batch form of the stream monitor: each full window's five busiest
     sensors with the running rule totals at the window's end."""
-    messages = _full(sequenced_messages(spark, tables_dir, size), size)
-    return sequence.count_window_report(messages, size, top)
+    return sequence.count_window_report(full_window_messages(spark, tables_dir, size), size, top)
 
 
 def late_rows(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, window_seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -400,12 +400,12 @@ class StreamMonitorStep:
             "congestion_level",
         ).persist()
         append_batch(anomalies.alerts(rows).select(*ALERT_COLUMNS), self.alerts_sink, batch_id)
-        numbered = sequence.with_arrival_seq(
+        numbered, arrived = sequence.arrival_sequence(
             rows.select("log_time", "partition", "offset", *[f.name for f in _MONITOR_PARTIAL.fields if f.name != "seq"]),
             base=processed,
         )
         messages = carried.unionByName(numbered.select(*_MONITOR_PARTIAL.names)).persist()
-        total = processed + rows.count()
+        total = processed + arrived
         full = total // self.size
         windowed = sequence.with_window_id(messages, self.size)
         done = windowed.where(F.col("window_id") < F.lit(full))
