@@ -15,19 +15,26 @@ from streetlens.session import table_path
 from streetlens.sources import fs
 
 
+# Stored log bytes per decoding task when a log's scan splits too coarsely.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
+
 def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Bounded read of an envelope table stored as Parquet.
 
     JSON decoding is the most expensive step of every job and runs in the
     scan's tasks. A log stored in few large row groups gives few scan
     tasks, so when the scan has fewer partitions than ``min_partitions``
-    (default: the cluster's default parallelism) the envelopes are spread
-    round-robin first. A log of many files is read as it is.
+    the envelopes are spread round-robin first. By default the floor is one
+    task per MB of stored log, capped at the cluster's default parallelism:
+    a small log stays in few tasks, a log of many files is read as it is.
     """
     df = spark.read.parquet(path).select(*schemas.ENVELOPE.names)
-    floor = spark.sparkContext.defaultParallelism if min_partitions is None else min_partitions
-    if floor and df.rdd.getNumPartitions() < floor:
-        df = df.repartition(floor)
+    if min_partitions is None:
+        by_size = -(-fs.total_bytes(spark, path) // SPREAD_BYTES_PER_TASK)
+        min_partitions = min(spark.sparkContext.defaultParallelism, by_size)
+    if min_partitions > 1 and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
     return df
 
 
