@@ -275,8 +275,8 @@ class CongestionWindowStep:
         prev_max = None
         open_prev = spark.createDataFrame([], _OPEN_WINDOWS)
         if prev is not None:
-            prev_max = spark.read.schema(_WINDOW_META).parquet(self.store._path("meta", prev)).first()[0]
-            open_prev = spark.read.schema(_OPEN_WINDOWS).parquet(self.store._path("open", prev))
+            prev_max = self.store.read("meta", prev, _WINDOW_META).first()[0]
+            open_prev = self.store.read("open", prev, _OPEN_WINDOWS)
 
         rows = batch.select(
             "log_time", "partition", "offset", "sensor_id", "vehicle_count", "average_speed", "congestion_level", "event_time"
@@ -327,7 +327,7 @@ class CongestionWindowStep:
         last = self.store.latest("open")
         if last is None:
             return emitted
-        still_open = spark.read.schema(_OPEN_WINDOWS).parquet(self.store._path("open", last))
+        still_open = self.store.read("open", last, _OPEN_WINDOWS)
         return emitted.unionByName(_window_output(still_open, self.size))
 
 
@@ -383,10 +383,10 @@ class StreamMonitorStep:
         processed, base = 0, (0, 0, 0)
         carried = spark.createDataFrame([], _MONITOR_PARTIAL)
         if prev is not None:
-            meta = spark.read.schema(_MONITOR_META).parquet(self.store._path("meta", prev)).first()
+            meta = self.store.read("meta", prev, _MONITOR_META).first()
             processed = int(meta["processed"])
             base = (int(meta["severe_congestion"]), int(meta["high_volume"]), int(meta["speed_anomaly"]))
-            carried = spark.read.schema(_MONITOR_PARTIAL).parquet(self.store._path("partial", prev))
+            carried = self.store.read("partial", prev, _MONITOR_PARTIAL)
 
         rows = batch.select(
             "log_time",

@@ -32,14 +32,15 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, name: str, batch_id: int) -> str:
+    def path(self, name: str, batch_id: int) -> str:
+        """Folder of table ``name`` as written by batch ``batch_id``."""
         return f"{self.root}/{name}/batch_id={batch_id}"
 
     def committed(self, name: str) -> list[int]:
         ids = []
         for entry in fs.list_names(self.spark, f"{self.root}/{name}"):
             m = _BATCH_DIR.match(entry)
-            if m and fs.exists(self.spark, f"{self._path(name, int(m.group(1)))}/_SUCCESS"):
+            if m and fs.exists(self.spark, f"{self.path(name, int(m.group(1)))}/_SUCCESS"):
                 ids.append(int(m.group(1)))
         return sorted(ids)
 
@@ -47,11 +48,13 @@ class BatchStore:
         earlier = [i for i in self.committed(name) if i < batch_id]
         return earlier[-1] if earlier else None
 
-    def read(self, name: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(name, batch_id))
+    def read(self, name: str, batch_id: int, schema=None) -> DataFrame:
+        """Table ``name`` of batch ``batch_id``; ``schema`` reads one of no rows."""
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(name, batch_id))
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(name, batch_id))
+        df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def latest(self, name: str) -> int | None:
         ids = self.committed(name)
