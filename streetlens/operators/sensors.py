@@ -114,3 +114,35 @@ def swapped_coordinates(
         .groupBy("topic", "sensor_id", F.to_date("event_time").alias("event_date"))
         .agg(F.count(F.lit(1)).alias("readings"))
     )
+
+
+def silent_periods(readings: DataFrame, min_gap_seconds: int = 1800) -> DataFrame:
+    """Gaps longer than ``min_gap_seconds`` between a sensor's consecutive
+    readings, by event time.
+
+    Gaps inside an hour come from a window over (sensor, hour) groups; gaps
+    across hours from a window over the sensor's hourly first and last
+    readings (one row per sensor and hour with readings). No group holds
+    more than one hour of one sensor's readings, however busy the sensor.
+    ``readings`` needs ``topic, sensor_id, event_time``; rows without an id
+    (null or empty) or without an event time are left out.
+    """
+    timed = readings.where(
+        F.col("sensor_id").isNotNull() & (F.col("sensor_id") != F.lit("")) & F.col("event_time").isNotNull()
+    ).select("topic", "sensor_id", "event_time", F.date_trunc("hour", "event_time").alias("hour"))
+    inside = Window.partitionBy("topic", "sensor_id", "hour").orderBy("event_time")
+    within = timed.select(
+        "topic", "sensor_id", F.lag("event_time").over(inside).alias("gap_start"), F.col("event_time").alias("gap_end")
+    )
+    hours = timed.groupBy("topic", "sensor_id", "hour").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    across_w = Window.partitionBy("topic", "sensor_id").orderBy("hour")
+    across = hours.select(
+        "topic", "sensor_id", F.lag("last").over(across_w).alias("gap_start"), F.col("first").alias("gap_end")
+    )
+    gaps = within.unionByName(across).where(F.col("gap_start").isNotNull())
+    seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1_000_000.0)
+    return gaps.select("topic", "sensor_id", "gap_start", "gap_end", seconds.alias("gap_seconds")).where(
+        F.col("gap_seconds") > F.lit(float(min_gap_seconds))
+    )

@@ -142,3 +142,10 @@ def swapped_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose coordinates fall in the city box only when swapped."""
     readings = mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp", "location"])
     return sensors.swapped_coordinates(readings)
+
+
+def sensor_downtime(spark: SparkSession, tables_dir: str, min_gap_seconds: int = 1800) -> DataFrame:
+    """Silent periods: gaps of more than 30 minutes between a sensor's
+    consecutive readings, by event time, for every topic."""
+    readings = mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp"])
+    return sensors.silent_periods(readings, min_gap_seconds)
