@@ -28,6 +28,10 @@ QUERIES = [
     "late_dropped_rows",
     "traffic_stream_monitor",
     "congestion_window_stream",
+    "sensor_directory",
+    "sensor_downtime",
+    "partition_offsets",
+    "topic_inventory",
 ]
 
 
@@ -53,6 +57,10 @@ def skewed_tables(spark):
     rows += [hot_copy] * 800
     folder = tempfile.mkdtemp(prefix="streetlens-skew-")
     envelopes(spark, rows).repartition(6).write.parquet(os.path.join(folder, "traffic_log.parquet"))
+    from streetlens import schemas
+
+    for other in ["weather_log", "energy_log"]:
+        spark.createDataFrame([], schemas.ENVELOPE).write.parquet(os.path.join(folder, f"{other}.parquet"))
     return folder
 
 
