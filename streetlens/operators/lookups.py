@@ -1,4 +1,5 @@
-"""Point lookups over stored readings: newest, next, one sensor's history.
+"""Point lookups over stored readings: newest, after a log position, one
+sensor's history.
 
 Each is a top-k or a filter; Spark plans an ordered limit as a per-task
 top-k followed by a final merge of those few rows, so no full sort happens.
@@ -20,23 +21,6 @@ def latest_readings(readings: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def next_readings(readings: DataFrame, starts: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` messages at or after per-partition start offsets.
-
-    ``starts`` has ``partition, start_offset``, one row per log partition
-    (so it is as small as the topic's partition count and is broadcast).
-    Partitions without a start contribute nothing. Arrival order is log
-    time, then partition, then offset.
-    """
-    joined = readings.join(F.broadcast(starts), "partition")
-    return (
-        joined.where(F.col("offset") >= F.col("start_offset"))
-        .drop("start_offset")
-        .orderBy("log_time", "partition", "offset")
-        .limit(n)
-    )
-
-
 def at_or_after(starts: dict[int, int]) -> Column:
     """Filter for rows at or after a start offset of their partition.
 
@@ -50,11 +34,6 @@ def at_or_after(starts: dict[int, int]) -> Column:
     return cond
 
 
-def tail_starts(readings: DataFrame, tail: int = 5) -> DataFrame:
-    """Per partition, the offset ``tail - 1`` below the largest one."""
-    return readings.groupBy("partition").agg((F.max("offset") - F.lit(tail - 1)).alias("start_offset"))
-
-
 def sensor_history(readings: DataFrame, sensor_id: str, limit: int = 100) -> DataFrame:
     """One sensor's first ``limit`` rows by partition and offset, each with
     ``record_count``: the number of all its rows. Exact id match; no rows
