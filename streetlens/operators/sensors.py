@@ -10,9 +10,9 @@
 * ``swapped_coordinates``: readings whose latitude and longitude fall in the
   city box only after swapping them.
 
-All three aggregate before any window, so a busy sensor adds rows to its
-groups, not to a single task; the only window runs over one sensor's
-distinct places.
+All of them aggregate before any window, so a busy sensor adds rows to its
+groups, not to a single task; windows run over one sensor's places of one
+day, or its days, or its hours.
 """
 
 from __future__ import annotations
@@ -59,14 +59,32 @@ def location_changes(readings: DataFrame, decimals: int = 4, min_readings: int =
         .agg(F.count(F.lit(1)).alias("readings"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
         .where(F.col("readings") >= min_readings)
     )
-    w = Window.partitionBy("topic", "sensor_id").orderBy("first_seen", "latitude", "longitude")
-    ordered = places.select(
+    # Places are ordered by first sighting. The order is taken per day (a
+    # window over one sensor's places first seen that day) and stitched
+    # across days with a table of each day's last place (one row per sensor
+    # and day), so no window holds a sensor's whole history.
+    places = places.withColumn("day", F.to_date("first_seen"))
+    in_day = Window.partitionBy("topic", "sensor_id", "day").orderBy("first_seen", "latitude", "longitude")
+    within = places.select(
         "*",
-        F.lag("latitude").over(w).alias("from_latitude"),
-        F.lag("longitude").over(w).alias("from_longitude"),
-        F.lag("last_seen").over(w).alias("from_last_seen"),
+        F.lag("latitude").over(in_day).alias("_lat"),
+        F.lag("longitude").over(in_day).alias("_lon"),
+        F.lag("last_seen").over(in_day).alias("_last"),
     )
-    moves = ordered.where(F.col("from_latitude").isNotNull())
+    days = places.groupBy("topic", "sensor_id", "day").agg(
+        F.max_by(F.struct("latitude", "longitude", "last_seen"), F.struct("first_seen", "latitude", "longitude")).alias(
+            "_day_last"
+        )
+    )
+    by_day = Window.partitionBy("topic", "sensor_id").orderBy("day")
+    prior_day = days.select("topic", "sensor_id", "day", F.lag("_day_last").over(by_day).alias("_prev"))
+    ordered = within.join(prior_day, ["topic", "sensor_id", "day"], "left").select(
+        *places.columns,
+        F.when(F.col("_last").isNotNull(), F.col("_lat")).otherwise(F.col("_prev.latitude")).alias("from_latitude"),
+        F.when(F.col("_last").isNotNull(), F.col("_lon")).otherwise(F.col("_prev.longitude")).alias("from_longitude"),
+        F.coalesce(F.col("_last"), F.col("_prev.last_seen")).alias("from_last_seen"),
+    )
+    moves = ordered.where(F.col("from_last_seen").isNotNull())
     return moves.select(
         "topic",
         "sensor_id",
