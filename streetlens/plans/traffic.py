@@ -144,4 +144,4 @@ def congestion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     each sensor's latest reading, from its recent hours and daily profile."""
     hourly = forecast.hourly_congestion(traffic_positions(spark, tables_dir, WINDOW_FIELDS))
     # One row per sensor and hour, read by two branches: materialize it once.
-    return forecast.forecast_next_hour(hourly.checkpoint(eager=True))
+    return forecast.forecast_next_hour(checkpointed(hourly))

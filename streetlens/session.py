@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -83,3 +83,13 @@ def table_path(tables_dir: str, name: str) -> str:
     if os.path.exists(plain_local):
         return plain
     return candidate
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder.
+
+    Cuts the lineage: later reads use the stored rows, also after an
+    executor is lost.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
