@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetlens.operators.anomalies import Rule, traffic_rules
+from streetlens.session import checkpointed
 
 ARRIVAL_ORDER = ["log_time", "partition", "offset"]
 _ROW_BITS = 33
@@ -44,7 +45,7 @@ def arrival_sequence(df: DataFrame, order: list[str] | None = None, base: int =
     checkpointed as they are.
     """
     order = order or ARRIVAL_ORDER
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order))
     ids = ordered.withColumn("_mid", F.monotonically_increasing_id())
     ids = ids.withColumn("_part", F.shiftrightunsigned("_mid", _ROW_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))

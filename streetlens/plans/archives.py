@@ -28,7 +28,7 @@ from streetlens.operators.decode import when_columns
 from streetlens.operators.summaries import sensor_summary
 from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, mixed_positions, table, traffic_positions
 from streetlens.plans.lookups import lineage_positions
-from streetlens.session import new_work_path, table_path, use_utc
+from streetlens.session import checkpointed, new_work_path, table_path, use_utc
 from streetlens.sources import fs, snapshots, tables
 
 
@@ -192,14 +192,10 @@ def daily_load(spark: SparkSession, tables_dir: str, table_root: str | None = No
     if not fs.exists(spark, root):
         initial = _with_event_date(table(spark, tables_dir, "traffic_archive"))
         snapshots.write_partitioned(initial, root, ["event_date"], replace_touched_only=False)
-    before = (
-        snapshots.read_written(spark, root, _daily_schema(spark, tables_dir))
-        .groupBy("event_date")
-        .agg(F.count(F.lit(1)).alias("archive_rows"))
-        .checkpoint(eager=True)
-    )
+    stored = snapshots.read_written(spark, root, _daily_schema(spark, tables_dir))
+    before = checkpointed(stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("archive_rows")))
     loaded = _with_event_date(lineage_positions(spark, tables_dir))
-    new = loaded.groupBy("event_date").agg(F.count(F.lit(1)).alias("loaded_rows")).checkpoint(eager=True)
+    new = checkpointed(loaded.groupBy("event_date").agg(F.count(F.lit(1)).alias("loaded_rows")))
     snapshots.write_partitioned(loaded, root, ["event_date"], replace_touched_only=True)
     stored = (
         snapshots.read_written(spark, root, _daily_schema(spark, tables_dir))
@@ -220,7 +216,7 @@ def daily_load(spark: SparkSession, tables_dir: str, table_root: str | None = No
     bad = check.where(differs).select("event_date").limit(5).collect()
     if bad:
         raise ValueError(f"daily load mismatch on dates {[r['event_date'] for r in bad]}")
-    return report.checkpoint(eager=True)
+    return checkpointed(report)
 
 
 def _null_safe_full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from streetlens import schemas
 from streetlens.operators import lookups
 from streetlens.operators.decode import decode_log, distinct_positions
 from streetlens.plans.inputs import TRAFFIC_METRICS, traffic_positions
-from streetlens.session import use_utc
+from streetlens.session import checkpointed, use_utc
 from streetlens.sources.logs import read_log_table
 
 
@@ -75,7 +75,7 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     raw = read_log_table(spark, tables_dir, schemas.TRAFFIC_TOPIC)
     take = max(n, 1)
     while True:
-        prefix = raw.limit(take).checkpoint(eager=True)
+        prefix = checkpointed(raw.limit(take))
         kept = distinct_positions(decode_log(prefix, schemas.TRAFFIC)).select(
             "partition", "offset", *[c for c in schemas.LINEAGE_COLUMNS if c not in ("partition", "offset")]
         )

@@ -10,7 +10,7 @@ from streetlens.operators import quality, sensors, summaries
 from streetlens.operators.decode import decode_log, with_event_time
 from streetlens.functions.periods import is_daytime, is_rush_hour
 from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, log_envelopes, mixed_positions
-from streetlens.session import new_work_path, use_utc
+from streetlens.session import checkpointed, new_work_path, use_utc
 from streetlens.sources.logs import read_log_table
 
 
@@ -115,7 +115,7 @@ def quality_report(spark: SparkSession, tables_dir: str, quarantine_path: str |
     per_position = frames[0]
     for other in frames[1:]:
         per_position = per_position.unionByName(other)
-    per_position = per_position.checkpoint(eager=True)
+    per_position = checkpointed(per_position)
     quarantine_path = quarantine_path or new_work_path(spark, "quarantine")
     (
         per_position.where("undecodable")

@@ -13,6 +13,7 @@ from streetlens.functions.cells import cell_coordinate
 from streetlens.functions.periods import is_rush_hour
 from streetlens.operators import anomalies, forecast, windows
 from streetlens.plans.inputs import TRAFFIC_METRICS, traffic_positions
+from streetlens.session import checkpointed
 
 # Fields of the window, analytics and forecast jobs.
 WINDOW_FIELDS = ["sensor_id", *TRAFFIC_METRICS, "timestamp"]
