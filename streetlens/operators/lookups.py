@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetlens.session import checkpointed
+
 
 def latest_readings(readings: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` readings with the newest event times (ties: later log time,
@@ -44,7 +46,7 @@ def sensor_history(readings: DataFrame, sensor_id: str, limit: int = 100) -> Dat
     so the log is decoded once and the sensor's rows are never gathered in
     one task.
     """
-    matches = readings.where(F.col("sensor_id") == F.lit(sensor_id)).checkpoint(eager=True)
+    matches = checkpointed(readings.where(F.col("sensor_id") == F.lit(sensor_id)))
     count = matches.count()
     first = matches.orderBy("partition", "offset").limit(limit)
     return first.withColumn("record_count", F.lit(count).cast("bigint"))
