@@ -41,6 +41,29 @@ def meeting(rows: DataFrame, key: str, id_col: str, block_rows: int = BLOCK_ROWS
     return met.select(*rows.columns, F.xxhash64(key, F.least(own, other), F.greatest(own, other)).alias("task"), side.alias("side"))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``key`` so that no group is cut: each table holds one or more whole ones."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        if not len(keys):
+            continue
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or (held and held[-1].column(key)[0].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _apart(groups: pa.Table, key: str) -> Iterator[pa.Table]:
+    cuts = np.flatnonzero(np.diff(groups[key].to_numpy())) + 1
+    for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(groups)]):
+        if stop > start:
+            yield groups.slice(start, stop - start)
+
+
 def by_task(rows: DataFrame, compare: Callable[[pa.Table], dict[str, np.ndarray]], schema: str) -> DataFrame:
     """Run ``compare`` on the rows of each task, whole; it returns columns of ``schema``.
 
@@ -48,25 +71,6 @@ def by_task(rows: DataFrame, compare: Callable[[pa.Table], dict[str, np.ndarray]
     apart here, which costs less than a call from Spark for each.
     """
 
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            task = batch.column("task").to_numpy()
-            if not len(task):
-                continue
-            cuts = (np.flatnonzero(np.diff(task)) + 1).tolist()
-            if held and held[-1].column("task")[0].as_py() != task[0]:
-                cuts.insert(0, 0)
-            start = 0
-            for cut in cuts:
-                if cut > start:
-                    held.append(batch.slice(start, cut - start))
-                yield pa.Table.from_batches(held)
-                held, start = [], cut
-            held.append(batch.slice(start))
-        if held:
-            yield pa.Table.from_batches(held)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[dict[str, np.ndarray]] = []
         n = 0
@@ -74,7 +78,7 @@ def by_task(rows: DataFrame, compare: Callable[[pa.Table], dict[str, np.ndarray]
         def together() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({name: np.concatenate([part[name] for part in out]) for name in out[0]})
 
-        for task in tasks(batches):
+        for task in (t for groups in whole_groups(batches, "task") for t in _apart(groups, "task")):
             out.append(found := compare(task))
             n += len(next(iter(found.values())))
             if n >= _BATCH_ROWS:
