@@ -35,6 +35,7 @@ _SCRIPT_IDS = np.array([_SCRIPT_NAMES.index("other"), *(_SCRIPT_NAMES.index(name
 TRIGRAM_BITS = 16
 SAMPLE_PER_LANGUAGE = 2_000
 SWITCH_PENALTY = 12.0
+MIN_SCORE = 0.5
 _SCRIPT_SHARE = 0.01
 
 
@@ -197,6 +198,13 @@ def is_held_out(id_: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(id_.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text_col: str = "text") -> DataFrame:
+    """The input's rows whose text is, by at least ``min_score`` of its letters,
+    in one language of the model. Null texts and texts without a letter go."""
+    rows = docs.select(F.struct("*").alias("doc"), language_of(docs.sparkSession, model, F.col(text_col)).alias("l"))
+    return rows.where(F.col("l.score") >= min_score).select("doc.*")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled ones outside the held-out fold."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

@@ -156,6 +156,16 @@ def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.join(gone, "key", "left").select("doc", "removed", text.alias("text"))
 
 
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The input's rows and columns with repeated blocks gone from the text;
+    documents of which nothing is left are dropped. A column ``n_chars`` is kept true."""
+    cleaned = line_dedup(docs, id_col, text_col, **options).where(r"removed IS NULL OR text RLIKE '[^\\x20\\x09-\\x0D]'")
+    doc = F.col("doc").withField(f"`{text_col}`", F.col("text"))
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.when(F.col("removed").isNull(), F.col("doc.n_chars")).otherwise(F.char_length("text")))
+    return cleaned.select(doc.alias("doc")).select("doc.*")
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that earlier ones hold."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")

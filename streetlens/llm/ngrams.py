@@ -213,6 +213,16 @@ def link_documents(
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The input's rows and columns, one document of each group of near duplicates.
+
+    The one with the least id stays, in a single row. Rows with a null id all stay.
+    """
+    kept = link_documents(docs, id_col=id_col, text_col=text_col, **options).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"))
+    return rows.join(kept, "id").dropDuplicates(["id"]).select("doc.*").union(docs.where(F.col(id_col).isNull()))
+
+
 def _windows(text: Column) -> Column:
     """A text's distinct window hashes, as the bytes of 64-bit numbers."""
 

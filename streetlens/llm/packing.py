@@ -9,7 +9,9 @@ among those without a conflict.
 from __future__ import annotations
 
 from collections import defaultdict
+from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +21,6 @@ from streetlens.llm.mixing import word_count
 from streetlens.llm.texthash import text_blocks
 from streetlens.session import checkpointed, table_path
 
-import numpy as np
-
 SEQUENCE_WORDS = 2048
 PIECES_PER_SHARD = 5_000
 
@@ -105,8 +105,8 @@ def pack(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Where each document goes: ``row_id, doc_id, piece, first_word, n_words,
-    bin, bin_offset``, a row per piece.
+    """Where each document goes: ``row_id, doc_id, text_hash, piece,
+    first_word, n_words, bin, bin_offset``, a row per piece.
 
     A document longer than ``capacity`` is cut into pieces of that many words
     and a rest; a full piece is a sequence by itself. Documents without words
@@ -117,34 +117,65 @@ def pack(
     """
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
+        F.xxhash64(text_col).alias("text_hash"),
         F.col(source_col).cast("string").alias("source"),
         word_count(F.col(text_col)).alias("size"),
         (duplicate_group(F.col(text_col)) if group is None else group).alias("dup_group"),
     ).where("size > 0")
     rows = checkpointed(rows.withColumn("row_id", F.monotonically_increasing_id()))
     pieces = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), ((F.col("size") - 1) / capacity).cast("int")))).select(
-        "row_id", "doc_id", "source", "dup_group", "piece",
+        "row_id", "doc_id", "text_hash", "source", "dup_group", "piece",
         (F.col("piece").cast("long") * capacity).alias("first_word"),
         F.least(F.lit(capacity), F.col("size") - F.col("piece").cast("long") * capacity).alias("n_words"),
     )
     shards = rows.agg(F.sum(F.ceil(F.col("size") / capacity))).first()[0] or 0
     shard = F.pmod(F.xxhash64("row_id", "piece"), F.lit(max(1, -(-shards // pieces_per_shard))))
 
-    def fit(key, part: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple[Any, ...], part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["n_words", "row_id", "piece"], ascending=[False, True, True])
         bins = Bins(capacity)
         source = [None if pd.isna(s) else s for s in part["source"]]
         group = [None if pd.isna(g) else g for g in part["dup_group"]]
         placed = [bins.place(*x) for x in zip(part["n_words"].tolist(), source, group)]
-        out = part[["row_id", "doc_id", "piece", "first_word", "n_words"]].copy()
+        out = part[["row_id", "doc_id", "text_hash", "piece", "first_word", "n_words"]].copy()
         out["bin"] = [(int(key[0]) << 32) + at for at, _ in placed]
         out["bin_offset"] = [offset for _, offset in placed]
         return out
 
-    kind = f"row_id long, doc_id {docs.select(id_col).dtypes[0][1]}, piece int, first_word long, n_words long, bin long, bin_offset long"
+    kind = f"row_id long, doc_id {docs.select(id_col).dtypes[0][1]}, text_hash long, piece int, first_word long, n_words long, bin long, bin_offset long"
     return pieces.withColumn("shard", shard).groupBy("shard").applyInPandas(fit, kind)
 
 
+def sequences(docs: DataFrame, packed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The packed sequences with their texts: ``bin, n_words, documents``.
+
+    ``documents`` holds ``bin_offset, doc_id, piece, text`` in order. Pieces of
+    a long document follow each other without loss: each ends where the next
+    one's first word starts.
+    """
+
+    @F.arrow_udf("string")
+    def piece_of(texts: pa.Array, first: pa.Array, count: pa.Array) -> pa.Array:
+        out, row = [], 0
+        for block in text_blocks(texts):
+            bounds = np.searchsorted(block.word_text, np.arange(block.n_texts + 1))
+            for i in range(block.n_texts):
+                starts = block.words[0][bounds[i] : bounds[i + 1]]
+                a, b = first[row].as_py(), first[row].as_py() + count[row].as_py()
+                begin = starts[a] if a else block.offsets[i]
+                end = starts[b] if b < len(starts) else block.offsets[i + 1]
+                out.append(block.data[begin:end].tobytes().decode())
+                row += 1
+        return pa.array(out, pa.string())
+
+    key = ["doc_id", "text_hash"]
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")).dropDuplicates(key)
+    same = F.col("p.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("p.text_hash") == F.col("t.text_hash"))
+    placed = packed.alias("p").join(texts.alias("t"), same).select("p.*", piece_of("text", "first_word", "n_words").alias("text"))
+    inside = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "piece", "text")))
+    return placed.groupBy("bin").agg(F.sum("n_words").alias("n_words"), inside.alias("documents"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 words."""
     return pack(spark.read.parquet(table_path(tables_dir, "documents")))
