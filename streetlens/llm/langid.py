@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm.texthash import mix, text_blocks
+from streetlens.llm.texthash import bounded_batches, mix, text_blocks, text_udf
 from streetlens.session import table_path
 
 #: First code points of runs of letters of one script; 0 is any other script.
@@ -118,6 +118,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
             if len(lang):
                 yield pa.RecordBatch.from_pydict({"kind": pa.array([kind] * len(lang)), "lang": pa.array(lang, pa.int32()), "key": pa.array(key, pa.int32()), "n": pa.array(table[lang, key], pa.int64())})
 
+    bounded_batches()
     counted = rows.where(chosen).mapInArrow(count, "kind string, lang int, key int, n long")
     found = counted.groupBy("kind", "lang", "key").agg(F.sum("n").alias("n")).toArrow()
     grams = np.full((1 << TRIGRAM_BITS, len(languages)), 0.5, np.float64)
@@ -135,17 +136,17 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     low = np.minimum(np.minimum.accumulate(np.vstack([gain[:1] * 0, gain[:-1]]), axis=0), 0)
     if (gain - low).max() <= penalty:  # no run of words gains enough to pay for a switch
         return np.full(len(scores), best)
-    total, back = scores[0].astype(float), np.zeros(scores.shape, np.int16)
-    stay = np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        top = int(total.argmax())
-        switch = total < total[top] - penalty
-        back[i] = np.where(switch, top, stay)
-        total = np.where(switch, total[top] - penalty, total) + scores[i]
+    totals = [[0.0] * scores.shape[1]]
+    for word in scores.tolist():
+        least = max(totals[-1]) - penalty
+        totals.append([(t if t > least else least) + s for t, s in zip(totals[-1], word)])
     path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = back[i, path[i]]
+    at = totals[-1].index(max(totals[-1]))
+    for i in range(len(scores) - 1, -1, -1):
+        path[i] = at
+        top = max(totals[i])
+        if totals[i][at] <= top - penalty:
+            at = totals[i].index(top)
     return path
 
 
@@ -186,7 +187,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column, penalty
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))])
 
-    @F.arrow_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")
+    @text_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")
     def label(texts: pa.Array) -> pa.Array:
         return pa.array([row for block in _strings(texts) for row in _label(shared.value, block, penalty)], kind)
 

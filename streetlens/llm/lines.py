@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm.texthash import text_blocks
+from streetlens.llm.texthash import text_blocks, text_udf
 from streetlens.session import checkpointed, table_path
 
 MIN_BLOCK_WORDS = 20
@@ -25,7 +25,7 @@ RARE_DOCS = 50
 def _lines_of(text: Column) -> Column:
     """Hash and number of words of each line of a text; none for a null or empty one."""
 
-    @F.arrow_udf("hashes array<long>, words array<int>")
+    @text_udf("hashes array<long>, words array<int>")
     def lines(texts: pa.Array) -> pa.Array:
         hashes, words, sizes = [], [], []
         for block in text_blocks(texts):
@@ -130,7 +130,7 @@ def repeated_lines(
         .select("doc", F.explode(F.array_union("rare", F.array("rarest.earlier"))).alias("earlier"))
     )
 
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def align(later: pa.Array, words: pa.Array, earlier: pa.Array) -> pa.Array:
         each = zip(later.to_pylist(), words.to_pylist(), earlier.to_pylist())
         return pa.array([common_blocks(common_lines(a, b), w, min_words) for a, w, b in each], pa.list_(pa.int32()))

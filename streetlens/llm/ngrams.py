@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens.llm.links import by_task, least_ids, meeting, roots, to_compare
-from streetlens.llm.texthash import TextBlock, mix, text_blocks
+from streetlens.llm.texthash import TextBlock, mix, text_blocks, text_udf
 from streetlens.session import checkpointed, table_path
 
 MIN_SIMILARITY = 0.8
@@ -56,7 +56,7 @@ def window_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 def _profile(text: Column) -> Column:
     """Two hashes ``x, y`` of a text's set of windows, and its sketch; null without words."""
 
-    @F.arrow_udf("x long, y long, sketch binary")
+    @text_udf("x long, y long, sketch binary")
     def profile(texts: pa.Array) -> pa.Array:
         parts = []
         for block in text_blocks(texts):
@@ -85,7 +85,7 @@ def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _next_paths(sketch: Column, paths: Column, similarity: float) -> Column:
     """Extend each path by the sketch's tokens that the path samples, 1 / similarity of them on average."""
 
-    @F.arrow_udf("array<long>")
+    @text_udf("array<long>")
     def extend(sketches: pa.Array, at: pa.Array) -> pa.Array:
         if not len(sketches):
             return pa.array([], pa.list_(pa.int64()))
@@ -226,7 +226,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 def _windows(text: Column) -> Column:
     """A text's distinct window hashes, as the bytes of 64-bit numbers."""
 
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def windows(texts: pa.Array) -> pa.Array:
         out = []
         for block in text_blocks(texts):

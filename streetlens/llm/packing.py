@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens.llm.mixing import word_count
-from streetlens.llm.texthash import text_blocks
+from streetlens.llm.texthash import text_blocks, text_udf
 from streetlens.session import checkpointed, table_path
 
 SEQUENCE_WORDS = 2048
@@ -81,7 +81,7 @@ def duplicate_group(text: Column) -> Column:
     """A key that copies share, and near copies mostly: the least hash of the
     text's five-word windows (of its words if it has fewer). Null without words."""
 
-    @F.arrow_udf("long")
+    @text_udf("long")
     def least(texts: pa.Array) -> pa.Array:
         out = []
         for block in text_blocks(texts):
@@ -154,7 +154,7 @@ def sequences(docs: DataFrame, packed: DataFrame, id_col: str = "doc_id", text_c
     one's first word starts.
     """
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def piece_of(texts: pa.Array, first: pa.Array, count: pa.Array) -> pa.Array:
         out, row = [], 0
         for block in text_blocks(texts):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm.texthash import SHINGLE_WORDS, TextBlock, mix, text_blocks
+from streetlens.llm.texthash import SHINGLE_WORDS, TextBlock, mix, text_blocks, text_udf
 from streetlens.session import table_path
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -98,7 +98,7 @@ def measures(text: Column) -> Column:
     words inside a window of five words that the text holds twice or more.
     """
 
-    @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES))
+    @text_udf(", ".join(f"{m} long" for m in MEASURES))
     def measure(texts: pa.Array) -> pa.Array:
         parts = [_measure_block(b) for b in text_blocks(texts)] or [[np.zeros(0, np.int64)] * len(MEASURES)]
         return pa.StructArray.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)], MEASURES)

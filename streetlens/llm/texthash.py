@@ -1,20 +1,23 @@
 """Words, lines and their hashes, computed for many texts at a time.
 
-Texts arrive as Arrow string columns. They are taken in blocks of a few
-megabytes, so memory does not follow the number of rows in a batch, and every
+Texts arrive as Arrow string columns. They are taken in small
+blocks, so memory does not follow the number of rows in a batch, and every
 step is a numpy pass over the block's UTF-8 bytes. A word is a run of bytes
 other than space and the control characters tab to carriage return.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+BATCH_BYTES = 8 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -25,6 +28,18 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _powers: dict[int, np.ndarray] = {}
 
 
+def bounded_batches() -> None:
+    """Let Spark hand texts to Python in batches bounded by bytes. Texts range
+    from a line to a book, so a number of rows bounds nothing."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def text_udf(kind: str) -> Callable:
+    """``arrow_udf`` for functions of texts."""
+    bounded_batches()
+    return F.arrow_udf(kind)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
