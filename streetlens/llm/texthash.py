@@ -35,9 +35,9 @@ def bounded_batches() -> None:
 
 
 def text_udf(kind: str) -> Callable:
-    """``arrow_udf`` for functions of texts."""
+    """``arrow_udf`` for functions of texts, which a filter on the result does not run again."""
     bounded_batches()
-    return F.arrow_udf(kind)
+    return lambda function: F.arrow_udf(kind)(function).asNondeterministic()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
