@@ -23,7 +23,7 @@ MIN_COSINE = 0.93
 #: Tables, neighbouring cells probed in each, and cells per standard deviation
 #: of a projected coordinate. Two vectors of cosine 0.93 then share a cell with
 #: a probability over 0.99.
-TABLES, PROBES, SCALE = 6, 3, 1.5
+TABLES, PROBES, SCALE = 6, 3, 0.53
 
 
 @cache
@@ -117,7 +117,7 @@ def link_embeddings(
     compared once for all. Other columns are not carried.
     """
     vector = F.col(vector_col)
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"), vector.cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"), vector.alias("vector"))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _comparable(F.col("vector"))
     rows = rows.withColumn("content", F.when(usable, F.struct(F.xxhash64("label", "vector").alias("x"), F.xxhash64("vector", "label").alias("y"))))
     classes = checkpointed(
