@@ -4,7 +4,8 @@ Each value is UTF-8 JSON decoded under a declared schema (never inferred):
 
 * a field that is missing, null or of the wrong JSON type (a quoted number
   too) is null; the other fields of the record are kept;
-* a null, empty, cut-short or non-object value gives all-null fields and
+* a value that is null, empty, cut short, followed by other text or not a
+  JSON object gives all-null fields and
   ``is_object = false``.
 
 The envelope's own ``timestamp`` (the log append time) is renamed
@@ -19,19 +20,34 @@ from pyspark.sql import types as T
 
 from streetlens.functions.timeparse import event_time
 
-_UNPARSED = "_unparsed"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
+_STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+# Text that a JSON number, boolean, array or object would leave in a string field.
+_NOT_QUOTED = r"(?s)^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
 
 POSITION = ["topic", "partition", "offset"]
 
 
-def _parse_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_UNPARSED, T.StringType())])
+def parse_record(text: Column, schema: T.StructType) -> Column:
+    """One JSON object under ``schema``; null if the text is anything else.
 
+    The text is parsed as the only field of an outer object, so that it must
+    be complete and nothing may follow it.
+    """
+    outer = T.StructType([T.StructField("record", schema)])
+    return F.from_json(F.concat(F.lit('{"record":'), text, F.lit("}")), outer, _STRICT)["record"]
 
-def parse_record(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` under ``schema`` plus a hidden unparsed-text field."""
-    return F.from_json(text, _parse_schema(schema), _JSON_OPTIONS)
+
+def record_field(record: Column, text: Column, field: T.StructField) -> Column:
+    """A field of a parsed record, null if it has another JSON type than declared.
+
+    The parser turns numbers and the like into text for string fields. Values
+    that could have come about so are looked up again with their types.
+    """
+    value = record[field.name]
+    if not isinstance(field.dataType, T.StringType):
+        return value
+    typed = F.try_variant_get(F.try_parse_json(text), f"$.{field.name}", "variant")
+    return F.when(~value.rlike(_NOT_QUOTED) | (F.schema_of_variant(typed) == "STRING"), value)
 
 
 def select_fields(schema: T.StructType, fields: list[str] | None) -> T.StructType:
@@ -67,21 +83,15 @@ def decode_log(envelope: DataFrame, schema: T.StructType, fields: list[str] | No
     # stop there instead of being copied below it with the parse inlined,
     # which would parse every value twice.
     staged = staged.select("*", F.explode(F.array(parse_record(F.col("_text"), schema))).alias("_rec"))
-    # Spark keeps the fields it read before a cut-short nested object, so
-    # fields are masked unless the whole value parses as an object. The
-    # second parse runs only for values the first one flagged as unparsed.
-    is_object = F.col("_rec").isNotNull() & (
-        F.col(f"_rec.{_UNPARSED}").isNull() | F.json_object_keys("_text").isNotNull()
-    )
-    flagged = staged.withColumn("is_object", is_object)
-    return flagged.select(
+    is_object = F.col("_rec").isNotNull()
+    return staged.select(
         "topic",
         "partition",
         "offset",
         "log_time",
         "key",
-        *[F.when(F.col("is_object"), F.col(f"_rec.{name}")).alias(name) for name in schema.names],
-        "is_object",
+        *[record_field(F.col("_rec"), F.col("_text"), f).alias(f.name) for f in schema.fields],
+        is_object.alias("is_object"),
         F.col("_text").alias("value_text"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetlens import schemas
-from streetlens.operators.decode import parse_record
+from streetlens.operators.decode import parse_record, record_field
 
 
 def topic_of_type(sensor_type: Column) -> Column:
@@ -28,12 +28,10 @@ def route_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
     """Every line with ``topic`` (null when rejected), ``key``, ``value``,
     ``reason`` (null when routed) and the raw ``sensor_type``."""
     staged = lines.withColumn("_rec", parse_record(F.col(line_column), schemas.ROUTING_FIELDS))
-    is_object = F.col("_rec").isNotNull() & (
-        F.col("_rec._unparsed").isNull() | F.json_object_keys(line_column).isNotNull()
+    flagged = staged.withColumn("_ok", F.col("_rec").isNotNull())
+    sensor_type, sensor_id = (
+        record_field(F.col("_rec"), F.col(line_column), schemas.ROUTING_FIELDS[name]) for name in ("sensor_type", "sensor_id")
     )
-    flagged = staged.withColumn("_ok", is_object)
-    sensor_type = F.when(F.col("_ok"), F.col("_rec.sensor_type"))
-    sensor_id = F.when(F.col("_ok"), F.col("_rec.sensor_id"))
     topic = topic_of_type(sensor_type)
     reason = (
         F.when(~F.col("_ok"), F.lit("unparseable"))

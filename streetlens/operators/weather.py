@@ -44,10 +44,7 @@ def normalize_fetches(fetches: DataFrame) -> DataFrame:
         "payload",
         F.explode(F.array(parse_record(F.col("payload"), schemas.PROVIDER_PAYLOAD))).alias("_rec"),
     )
-    whole = F.col("_rec").isNotNull() & (
-        F.col("_rec._unparsed").isNull() | F.json_object_keys("payload").isNotNull()
-    )
-    flat = parsed.where(whole).select(
+    flat = parsed.where(F.col("_rec").isNotNull()).select(
         "fetch_id",
         "fetched_at",
         "latitude",

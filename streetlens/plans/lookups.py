@@ -54,8 +54,9 @@ def next_readings(
 def lineage_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic positions in the lineage layout: no location, with position."""
     use_utc(spark)
-    decoded = decode_log(read_log_table(spark, tables_dir, schemas.TRAFFIC_TOPIC), schemas.TRAFFIC)
-    return distinct_positions(decoded).select(*schemas.LINEAGE_COLUMNS)
+    fields = [c for c in schemas.LINEAGE_COLUMNS if c in schemas.TRAFFIC.names]
+    decoded = decode_log(read_log_table(spark, tables_dir, schemas.TRAFFIC_TOPIC), schemas.TRAFFIC, fields)
+    return distinct_positions(decoded.select("topic", *schemas.LINEAGE_COLUMNS)).select(*schemas.LINEAGE_COLUMNS)
 
 
 def sensor_history(spark: SparkSession, tables_dir: str, sensor_id: str = "TRAFFIC_0042", limit: int = 100) -> DataFrame:

@@ -56,11 +56,17 @@ def rule_hits_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alerts_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule hits in rush hours versus other hours, with the rate per reading."""
+    """Rule hits in rush hours versus other hours, with the rate per reading.
+
+    Every rule has a row for either period; one without readings has no rate.
+    """
     readings = traffic_positions(spark, tables_dir, [*TRAFFIC_METRICS, "timestamp"]).where(F.col("event_time").isNotNull())
     tagged = readings.withColumn("rush_hour", is_rush_hour("event_time"))
     hits = anomalies.rule_hits_by_group(tagged, ["rush_hour"])
-    return hits.select("rule", "rush_hour", "readings", "hits", "hit_rate")
+    rules = F.array(*[F.lit(rule.type) for rule in anomalies.traffic_rules()])
+    every = spark.range(1).select(F.explode(rules).alias("rule")).select("rule", F.explode(F.array(F.lit(True), F.lit(False))).alias("rush_hour"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("readings", "hits")]
+    return every.join(hits, ["rule", "rush_hour"], "left").select("rule", "rush_hour", *counts, "hit_rate")
 
 
 def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Streaming jobs over topic logs.
 
 All jobs read an envelope stream (``sources.logs.stream_log`` for Parquet
-files landing in a folder, ``stream_kafka`` for a broker), decode it and
-drop replayed copies of a log position. De-duplication keys on the position
-and its log time with a watermark on the log time, so its state is evicted
-once the log has moved ``dedupe_horizon`` past a position; a copy that
-arrives later than that is dropped as late, never counted twice.
+files landing in a folder, ``stream_kafka`` for a broker), drop replayed
+copies of a log position and decode the rest. Which positions have been seen
+is kept for good, one bit each, so a copy never counts twice and a message
+is never lost, however far its partition lags behind the others.
 
 * ``start_replay_safe_ingest``: decoded positions to a checkpointed Parquet
   file sink; each position lands exactly once across replays and restarts.
@@ -31,10 +30,15 @@ state, the state folders hold the ``foreachBatch`` state.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streetlens import schemas
 from streetlens.operators import anomalies, sequence, weather, windows
@@ -43,7 +47,7 @@ from streetlens.operators.summaries import sensor_summary
 from streetlens.sources import tables
 from streetlens.streaming.state import BatchStore, append_batch, read_sink
 
-DEDUPE_HORIZON = "1 hour"
+BLOCK_POSITIONS = 1 << 16
 AVAILABLE_NOW = {"availableNow": True}
 
 ALERT_SCHEMA = (
@@ -91,20 +95,36 @@ WINDOW_FIELDS = ["sensor_id", "vehicle_count", "average_speed", "congestion_leve
 SUMMARY_FIELDS = ["sensor_id", "vehicle_count", "average_speed"]
 
 
-def decoded_stream(
-    envelopes: DataFrame,
-    schema: T.StructType,
-    dedupe_horizon: str = DEDUPE_HORIZON,
-    fields: list[str] | None = None,
-) -> DataFrame:
-    """Decode a log stream (only ``fields`` when given) and keep each
-    position once."""
-    decoded = decode_log(envelopes, schema, fields)
-    names = [n for n in schema.names if fields is None or n in fields]
-    decoded = decoded.select("topic", "partition", "offset", "log_time", *names)
-    once = decoded.withWatermark("log_time", dedupe_horizon).dropDuplicates(
-        ["topic", "partition", "offset", "log_time"]
+def first_copies(envelopes: DataFrame) -> DataFrame:
+    """The stream with each log position once, over all micro-batches.
+
+    State is a bitmap for each block of ``BLOCK_POSITIONS`` offsets of a
+    partition; a micro-batch reads and writes only the blocks it touches.
+    """
+
+    columns = envelopes.columns
+
+    def unseen(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bits = np.frombuffer(state.get[0], np.uint8) if state.exists else np.zeros(BLOCK_POSITIONS // 8, np.uint8)
+        seen = np.unpackbits(bits).astype(bool)
+        for frame in frames:
+            at = frame["offset"].to_numpy() % BLOCK_POSITIONS
+            new = ~seen[at] & ~frame["offset"].duplicated().to_numpy()
+            seen[at] = True
+            yield frame.loc[new, columns]
+        state.update((np.packbits(seen).tobytes(),))
+
+    blocks = envelopes.withColumn("block", F.floor(F.col("offset") / BLOCK_POSITIONS))
+    return blocks.groupBy("topic", "partition", "block").applyInPandasWithState(
+        unseen, envelopes.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout
     )
+
+
+def decoded_stream(envelopes: DataFrame, schema: T.StructType, fields: list[str] | None = None) -> DataFrame:
+    """Decode a log stream (only ``fields`` when given), each position once."""
+    decoded = decode_log(first_copies(envelopes), schema, fields)
+    names = [n for n in schema.names if fields is None or n in fields]
+    once = decoded.select("topic", "partition", "offset", "log_time", *names)
     return with_event_time(once) if "timestamp" in names else once
 
 
@@ -118,10 +138,9 @@ def start_replay_safe_ingest(
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> StreamingQuery:
     """Decoded traffic positions, location flattened, to a Parquet file sink."""
-    rows = decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon).select(
+    rows = decoded_stream(envelopes, schemas.TRAFFIC).select(
         "topic",
         "partition",
         "offset",
@@ -143,7 +162,6 @@ def start_alert_stream(
     checkpoint: str,
     trigger: dict | None = None,
     sink_format: str = "parquet",
-    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> StreamingQuery:
     """Nested alerts of offending traffic readings, appended to a sink.
 
@@ -151,7 +169,7 @@ def start_alert_stream(
     ``sink``) or ``console`` (prints each micro-batch's alerts; for
     watching a stream, not for keeping it).
     """
-    alerts = anomalies.alerts(decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon, ALERT_FIELDS))
+    alerts = anomalies.alerts(decoded_stream(envelopes, schemas.TRAFFIC, ALERT_FIELDS))
     writer = _writer(alerts, checkpoint, trigger).outputMode("append")
     if sink_format == "console":
         return writer.format("console").option("truncate", "false").start()
@@ -208,7 +226,6 @@ def start_live_summary(
     table_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> StreamingQuery:
     """Per-sensor traffic summary, republished after every micro-batch.
 
@@ -216,7 +233,7 @@ def start_live_summary(
     Each batch writes the complete summary as version ``batch-<id>`` of the
     table at ``table_root`` and then switches the table's pointer to it.
     """
-    summary = sensor_summary(decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon, SUMMARY_FIELDS))
+    summary = sensor_summary(decoded_stream(envelopes, schemas.TRAFFIC, SUMMARY_FIELDS))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
@@ -332,11 +349,11 @@ class CongestionWindowStep:
 
 
 def start_congestion_window_stream(
-    envelopes: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, dedupe_horizon: str = DEDUPE_HORIZON
+    envelopes: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> tuple[StreamingQuery, CongestionWindowStep]:
     """Start the window stream; windows land in ``<root>/windows``."""
     step = CongestionWindowStep(envelopes.sparkSession, root)
-    readings = decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon, WINDOW_FIELDS)
+    readings = decoded_stream(envelopes, schemas.TRAFFIC, WINDOW_FIELDS)
     query = _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
     return query, step
 
@@ -431,12 +448,11 @@ def start_stream_monitor(
     checkpoint: str,
     trigger: dict | None = None,
     size: int = 100,
-    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> tuple[StreamingQuery, StreamMonitorStep]:
     """Start the count-window monitor; reports land in ``<root>/windows`` and
     alerts in ``<root>/alerts``."""
     step = StreamMonitorStep(envelopes.sparkSession, root, size)
-    readings = decoded_stream(envelopes, schemas.TRAFFIC, dedupe_horizon, ALERT_FIELDS)
+    readings = decoded_stream(envelopes, schemas.TRAFFIC, ALERT_FIELDS)
     query = _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
     return query, step
 
@@ -480,11 +496,10 @@ def start_weather_enrich_stream(
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_horizon: str = DEDUPE_HORIZON,
 ) -> StreamingQuery:
     """Start the weather enrichment stream; enriched rows land in ``sink``,
     partitioned by batch id."""
     step = WeatherEnrichStep(fetches_path, sink)
     fields = ["sensor_id", *weather.WEATHER_METRICS, "timestamp", "location"]
-    readings = decoded_stream(envelopes, schemas.WEATHER, dedupe_horizon, fields)
+    readings = decoded_stream(envelopes, schemas.WEATHER, fields)
     return _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()

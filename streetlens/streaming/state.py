@@ -36,17 +36,20 @@ class BatchStore:
         """Folder of table ``name`` as written by batch ``batch_id``."""
         return f"{self.root}/{name}/batch_id={batch_id}"
 
-    def committed(self, name: str) -> list[int]:
-        ids = []
-        for entry in fs.list_names(self.spark, f"{self.root}/{name}"):
-            m = _BATCH_DIR.match(entry)
-            if m and fs.exists(self.spark, f"{self.path(name, int(m.group(1)))}/_SUCCESS"):
-                ids.append(int(m.group(1)))
-        return sorted(ids)
-
-    def latest_before(self, name: str, batch_id: int) -> int | None:
-        earlier = [i for i in self.committed(name) if i < batch_id]
-        return earlier[-1] if earlier else None
+    def _is_written(self, name: str, batch_id: int) -> bool:
+        return fs.exists(self.spark, f"{self.path(name, batch_id)}/_SUCCESS")
+
+    def latest_before(self, name: str, batch_id: int | None) -> int | None:
+        """The newest complete batch, or the newest before ``batch_id``.
+
+        That is nearly always the batch right before, which is tried first, so
+        the work does not grow with the number of batches.
+        """
+        if batch_id and self._is_written(name, batch_id - 1):
+            return batch_id - 1
+        matches = (_BATCH_DIR.match(entry) for entry in fs.list_names(self.spark, f"{self.root}/{name}"))
+        ids = sorted((int(m.group(1)) for m in matches if m), reverse=True)
+        return next((i for i in ids if (batch_id is None or i < batch_id) and self._is_written(name, i)), None)
 
     def read(self, name: str, batch_id: int, schema=None) -> DataFrame:
         """Table ``name`` of batch ``batch_id``; ``schema`` reads one of no rows."""
@@ -57,8 +60,7 @@ class BatchStore:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def latest(self, name: str) -> int | None:
-        ids = self.committed(name)
-        return ids[-1] if ids else None
+        return self.latest_before(name, None)
 
 
 def append_batch(df: DataFrame, sink: str, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 The records and the cut-short or malformed values are made up for these tests.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from streetlens import schemas
@@ -94,3 +95,24 @@ def test_steps_run_only_when_columns_exist(spark):
     assert applied.count() == 0
     fallback = when_columns(df, ["location"], lambda d: d, otherwise=lambda d: d.select("vehicle_count"))
     assert fallback.columns == ["vehicle_count"]
+
+
+# Made-up values that are not the JSON a sensor would send.
+@pytest.mark.parametrize(
+    "value, whole, fields",
+    [
+        ('{"sensor_id": 42, "average_speed": 5.5}', True, (None, 5.5)),
+        ('{"sensor_id": true, "average_speed": 5}', True, (None, 5.0)),
+        ('{"sensor_id": {"a": 1}, "average_speed": 5}', True, (None, 5.0)),
+        ('{"sensor_id": "42", "average_speed": "NaN"}', True, ("42", None)),
+        ('{"sensor_id": "A", "average_speed": "Infinity"}', True, ("A", None)),
+        ('{"sensor_id": "A", "average_speed": NaN}', False, (None, None)),
+        ("{'sensor_id': 'A'}", False, (None, None)),
+        ('{"sensor_id": "A"} junk', False, (None, None)),
+        ('{"sensor_id": "A"}, {"sensor_id": "B"}', False, (None, None)),
+    ],
+)
+def test_only_whole_json_objects_and_declared_types_count(spark, value, whole, fields):
+    log = spark.createDataFrame([(None, value.encode(), "t", 0, 0, None)], schemas.ENVELOPE)
+    row = decode_log(log, schemas.TRAFFIC).first()
+    assert (row.is_object, (row.sensor_id, row.average_speed)) == (whole, fields)

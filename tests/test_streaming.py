@@ -9,11 +9,13 @@ checkpoint. The final output must equal the reference result over the log.
 import os
 import tempfile
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from streetlens import schemas
 from streetlens.plans.reference_sql import reference_sql
 from streetlens.sources.logs import read_log, stream_log
 from streetlens.sources import tables
@@ -130,3 +132,25 @@ def test_builtin_watermark_closes_windows_between_batches(spark):
         query.awaitTermination()
         rows = spark.read.parquet(f"{root}/windows").collect()
         assert [(r["window_start"].minute, r["high_congestion_count"]) for r in rows] == expected
+
+
+def test_lagging_partitions_land_in_full_and_replays_once(spark, tmp_path):
+    folder, value = str(tmp_path / "log"), b'{"sensor_id": "A", "vehicle_count": 1}'
+
+    def land(part, rows):
+        data = [(None, value, "traffic-sensors", p, o, datetime(2026, 3, 1, hour)) for p, o, hour in rows]
+        spark.createDataFrame(data, schemas.ENVELOPE).coalesce(1).write.parquet(f"{folder}/part={part}")
+        time.sleep(1.1)
+
+    def run():
+        stream = stream_log(spark, folder, max_files_per_trigger=1)
+        jobs.start_replay_safe_ingest(stream, str(tmp_path / "sink"), str(tmp_path / "checkpoint")).awaitTermination()
+
+    land(0, [(0, o, 12) for o in range(5)])
+    land(1, [(1, o, 10) for o in range(5)])
+    run()
+    land(2, [(0, o, 12) for o in range(3, 8)] + [(1, 70_000, 9), (1, 70_000, 9)])
+    land(3, [(1, o, 8) for o in range(5, 8)])
+    run()
+    found = sorted((r.partition, r.offset) for r in spark.read.parquet(str(tmp_path / "sink")).collect())
+    assert found == [(p, o) for p in (0, 1) for o in range(8)] + [(1, 70_000)]
