@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from streetlens.functions.timeparse import event_time
 
-_STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 # Text that a JSON number, boolean, array or object would leave in a string field.
 _NOT_QUOTED = r"(?s)^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
 
@@ -28,13 +28,25 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def parse_record(text: Column, schema: T.StructType) -> Column:
-    """One JSON object under ``schema``; null if the text is anything else.
+    """The text parsed under ``schema``, for ``whole_record`` to judge.
 
-    The text is parsed as the only field of an outer object, so that it must
-    be complete and nothing may follow it.
+    It is parsed as the only field of an outer object, so nothing may follow it.
     """
-    outer = T.StructType([T.StructField("record", schema)])
-    return F.from_json(F.concat(F.lit('{"record":'), text, F.lit("}")), outer, _STRICT)["record"]
+    outer = T.StructType([T.StructField("record", schema), T.StructField("unparsed", T.StringType())])
+    return F.from_json(_as_field(text), outer, _STRICT)
+
+
+def _as_field(text: Column) -> Column:
+    return F.concat(F.lit('{"record":'), text, F.lit("}"))
+
+
+def whole_record(parsed: Column, text: Column) -> Column:
+    """The record that ``parse_record`` found; null unless the text is one JSON object.
+
+    The parser also flags objects with a field of another type, and keeps what
+    it read of some that are cut short. Only flagged texts are parsed again.
+    """
+    return F.when(parsed["unparsed"].isNull() | F.try_parse_json(_as_field(text)).isNotNull(), parsed["record"])
 
 
 def record_field(record: Column, text: Column, field: T.StructField) -> Column:
@@ -82,7 +94,8 @@ def decode_log(envelope: DataFrame, schema: T.StructType, fields: list[str] | No
     # The parse sits in a one-row explode: filters written on decoded fields
     # stop there instead of being copied below it with the parse inlined,
     # which would parse every value twice.
-    staged = staged.select("*", F.explode(F.array(parse_record(F.col("_text"), schema))).alias("_rec"))
+    staged = staged.select("*", F.explode(F.array(parse_record(F.col("_text"), schema))).alias("_parsed"))
+    staged = staged.withColumn("_rec", whole_record(F.col("_parsed"), F.col("_text")))
     is_object = F.col("_rec").isNotNull()
     return staged.select(
         "topic",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetlens import schemas
-from streetlens.operators.decode import parse_record, record_field
+from streetlens.operators.decode import parse_record, record_field, whole_record
 
 
 def topic_of_type(sensor_type: Column) -> Column:
@@ -27,7 +27,8 @@ def topic_of_type(sensor_type: Column) -> Column:
 def route_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
     """Every line with ``topic`` (null when rejected), ``key``, ``value``,
     ``reason`` (null when routed) and the raw ``sensor_type``."""
-    staged = lines.withColumn("_rec", parse_record(F.col(line_column), schemas.ROUTING_FIELDS))
+    staged = lines.withColumn("_parsed", parse_record(F.col(line_column), schemas.ROUTING_FIELDS))
+    staged = staged.withColumn("_rec", whole_record(F.col("_parsed"), F.col(line_column)))
     flagged = staged.withColumn("_ok", F.col("_rec").isNotNull())
     sensor_type, sensor_id = (
         record_field(F.col("_rec"), F.col(line_column), schemas.ROUTING_FIELDS[name]) for name in ("sensor_type", "sensor_id")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from streetlens import schemas
 from streetlens.functions.cells import cell_coordinate
-from streetlens.operators.decode import parse_record
+from streetlens.operators.decode import parse_record, whole_record
 
 WEATHER_METRICS = ["temperature", "humidity", "pressure", "wind_speed"]
 MAX_AGE_SECONDS = 600
@@ -42,8 +42,8 @@ def normalize_fetches(fetches: DataFrame) -> DataFrame:
         "latitude",
         "longitude",
         "payload",
-        F.explode(F.array(parse_record(F.col("payload"), schemas.PROVIDER_PAYLOAD))).alias("_rec"),
-    )
+        F.explode(F.array(parse_record(F.col("payload"), schemas.PROVIDER_PAYLOAD))).alias("_parsed"),
+    ).withColumn("_rec", whole_record(F.col("_parsed"), F.col("payload")))
     flat = parsed.where(F.col("_rec").isNotNull()).select(
         "fetch_id",
         "fetched_at",
