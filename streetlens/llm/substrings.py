@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens.llm.links import whole_groups
-from streetlens.llm.texthash import TextBlock, bounded_batches, mix, text_blocks, text_udf
+from streetlens.llm.texthash import TextBlock, mix, text_blocks
 from streetlens.session import checkpointed, table_path
 
 MIN_BYTES = 100
@@ -96,7 +96,7 @@ def _spans_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     documents does not meet in one task."""
     for batch in batches:
         start = 0
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), 1 << 20):
             rows = anchored_spans(block, length)
             text = rows.pop("text")
             for name in ("start", "stop"):
@@ -209,10 +209,9 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, id_col: str = "doc_
     and text are one document. Other columns are not carried.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.pmod(F.xxhash64(text_col), F.lit(1 << 15)).cast("int").alias("version"), F.col(text_col).alias("text"))
-    bounded_batches()
     spans = rows.where("doc_id IS NOT NULL").mapInArrow(partial(_spans_of, length=length), _SPANS)
     found = checkpointed(spans.repartition("key").sortWithinPartitions("key").mapInArrow(_settle, _SPANS))
-    pack = text_udf("binary")(_packed)
+    pack = F.arrow_udf(_packed, "binary")
     packed = rows.select("doc_id", "version", pack("text").alias("packed"))
     unclear = found.where("NOT settled").groupBy("doc_id", "version").agg(F.collect_list(F.struct("key", "start", "stop")).alias("spans"))
     texts = packed.join(unclear, ["doc_id", "version"]).mapInArrow(_cut_out, "key long, doc_id long, version int, start int, bytes binary")
@@ -220,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, id_col: str = "doc_
     every = found.where("settled").select("doc_id", "version", "start", "stop").union(sorted_out)
     removed = every.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
-    @text_udf("n_bytes long, removed array<struct<start:int,stop:int>>, kept binary")
+    @F.arrow_udf("n_bytes long, removed array<struct<start:int,stop:int>>, kept binary")
     def cut(packs: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for packed_text, found_spans in zip(packs.to_pylist(), spans):
