@@ -1,18 +1,17 @@
 """Sensor identity and placement checks.
 
-* ``location_changes``: when a sensor starts reporting from another place.
-  Each sensor's readings are grouped by location (coordinates rounded to
-  ``decimals`` places, about 11 m at 4), places seen fewer than
-  ``min_readings`` times are ignored as glitches, and consecutive places by
-  first sighting form a move, with the great-circle distance between them.
+* ``location_changes``: each time a sensor starts reporting from another
+  place (coordinates rounded to ``decimals`` places, about 11 m at 4), returns
+  to an earlier one included. Places seen fewer than ``min_readings`` times
+  are ignored as glitches.
 * ``id_variants``: ids that differ only by letter case, surrounding spaces or
   full-width characters, which a sensor fleet treats as distinct ids.
 * ``swapped_coordinates``: readings whose latitude and longitude fall in the
   city box only after swapping them.
 
 All of them aggregate before any window, so a busy sensor adds rows to its
-groups, not to a single task; windows run over one sensor's places of one
-day, or its days, or its hours.
+groups, not to a single task; windows run over one sensor's distinct times of
+one day, or its days, or its time slots.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetlens.session import checkpointed
+
 EARTH_RADIUS_KM = 6371.0088
 
 # Full-width forms of ASCII digits, letters and the underscore, and their
@@ -49,52 +50,43 @@ def location_changes(readings: DataFrame, decimals: int = 4, min_readings: int =
         & F.col("longitude").isNotNull()
         & F.col("event_time").isNotNull()
     )
-    places = (
+    place = ["topic", "sensor_id", "latitude", "longitude"]
+    moments = checkpointed(
         located.groupBy(
             "topic",
             "sensor_id",
             F.round("latitude", decimals).alias("latitude"),
             F.round("longitude", decimals).alias("longitude"),
-        )
-        .agg(F.count(F.lit(1)).alias("readings"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
-        .where(F.col("readings") >= min_readings)
-    )
-    # Places are ordered by first sighting. The order is taken per day (a
-    # window over one sensor's places first seen that day) and stitched
-    # across days with a table of each day's last place (one row per sensor
-    # and day), so no window holds a sensor's whole history.
-    places = places.withColumn("day", F.to_date("first_seen"))
-    in_day = Window.partitionBy("topic", "sensor_id", "day").orderBy("first_seen", "latitude", "longitude")
-    within = places.select(
-        "*",
-        F.lag("latitude").over(in_day).alias("_lat"),
-        F.lag("longitude").over(in_day).alias("_lon"),
-        F.lag("last_seen").over(in_day).alias("_last"),
-    )
-    days = places.groupBy("topic", "sensor_id", "day").agg(
-        F.max_by(F.struct("latitude", "longitude", "last_seen"), F.struct("first_seen", "latitude", "longitude")).alias(
-            "_day_last"
-        )
+            "event_time",
+        ).agg(F.count(F.lit(1)).alias("n"))
     )
+    steady = moments.groupBy(*place).agg(F.sum("n").alias("readings")).where(F.col("readings") >= min_readings)
+    sightings = moments.join(steady, place).withColumn("day", F.to_date("event_time"))
+    # The reading before is looked up within the day, and for a day's first
+    # one in a table of each day's last, so no window holds a whole history.
+    sighting = F.struct("event_time", "latitude", "longitude")
+    in_day = Window.partitionBy("topic", "sensor_id", "day").orderBy("event_time", "latitude", "longitude")
     by_day = Window.partitionBy("topic", "sensor_id").orderBy("day")
-    prior_day = days.select("topic", "sensor_id", "day", F.lag("_day_last").over(by_day).alias("_prev"))
-    ordered = within.join(prior_day, ["topic", "sensor_id", "day"], "left").select(
-        *places.columns,
-        F.when(F.col("_last").isNotNull(), F.col("_lat")).otherwise(F.col("_prev.latitude")).alias("from_latitude"),
-        F.when(F.col("_last").isNotNull(), F.col("_lon")).otherwise(F.col("_prev.longitude")).alias("from_longitude"),
-        F.coalesce(F.col("_last"), F.col("_prev.last_seen")).alias("from_last_seen"),
+    days = sightings.groupBy("topic", "sensor_id", "day").agg(F.max(sighting).alias("_last"))
+    day_before = days.select("topic", "sensor_id", "day", F.lag("_last").over(by_day).alias("_day_before"))
+    elsewhere = (F.col("latitude") != F.col("_from.latitude")) | (F.col("longitude") != F.col("_from.longitude"))
+    moves = (
+        sightings.withColumn("_from", F.lag(sighting).over(in_day))
+        .where(F.col("_from").isNull() | elsewhere)
+        .join(day_before, ["topic", "sensor_id", "day"])
+        .withColumn("_from", F.coalesce("_from", "_day_before"))
+        .where(elsewhere)
     )
-    moves = ordered.where(F.col("from_last_seen").isNotNull())
     return moves.select(
         "topic",
         "sensor_id",
-        F.col("first_seen").alias("moved_at"),
-        F.col("from_last_seen").alias("last_seen_before"),
-        "from_latitude",
-        "from_longitude",
+        F.col("event_time").alias("moved_at"),
+        F.col("_from.event_time").alias("last_seen_before"),
+        F.col("_from.latitude").alias("from_latitude"),
+        F.col("_from.longitude").alias("from_longitude"),
         F.col("latitude").alias("to_latitude"),
         F.col("longitude").alias("to_longitude"),
-        haversine_km(F.col("from_latitude"), F.col("from_longitude"), F.col("latitude"), F.col("longitude")).alias(
+        haversine_km(F.col("_from.latitude"), F.col("_from.longitude"), F.col("latitude"), F.col("longitude")).alias(
             "distance_km"
         ),
         F.col("readings").alias("readings_at_new_place"),
@@ -138,28 +130,23 @@ def silent_periods(readings: DataFrame, min_gap_seconds: int = 1800) -> DataFram
     """Gaps longer than ``min_gap_seconds`` between a sensor's consecutive
     readings, by event time.
 
-    Gaps inside an hour come from a window over (sensor, hour) groups; gaps
-    across hours from a window over the sensor's hourly first and last
-    readings (one row per sensor and hour with readings). No group holds
-    more than one hour of one sensor's readings, however busy the sensor.
+    A reportable gap always crosses a boundary between time slots of
+    ``min_gap_seconds``, so each slot's first and last reading are enough,
+    however busy the sensor.
     ``readings`` needs ``topic, sensor_id, event_time``; rows without an id
     (null or empty) or without an event time are left out.
     """
     timed = readings.where(
         F.col("sensor_id").isNotNull() & (F.col("sensor_id") != F.lit("")) & F.col("event_time").isNotNull()
-    ).select("topic", "sensor_id", "event_time", F.date_trunc("hour", "event_time").alias("hour"))
-    inside = Window.partitionBy("topic", "sensor_id", "hour").orderBy("event_time")
-    within = timed.select(
-        "topic", "sensor_id", F.lag("event_time").over(inside).alias("gap_start"), F.col("event_time").alias("gap_end")
     )
-    hours = timed.groupBy("topic", "sensor_id", "hour").agg(
+    slot = F.floor(F.unix_micros("event_time") / F.lit(max(1, min_gap_seconds * 1_000_000)))
+    slots = timed.groupBy("topic", "sensor_id", slot.alias("slot")).agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last")
     )
-    across_w = Window.partitionBy("topic", "sensor_id").orderBy("hour")
-    across = hours.select(
-        "topic", "sensor_id", F.lag("last").over(across_w).alias("gap_start"), F.col("first").alias("gap_end")
-    )
-    gaps = within.unionByName(across).where(F.col("gap_start").isNotNull())
+    in_order = Window.partitionBy("topic", "sensor_id").orderBy("slot")
+    gaps = slots.select(
+        "topic", "sensor_id", F.lag("last").over(in_order).alias("gap_start"), F.col("first").alias("gap_end")
+    ).where(F.col("gap_start").isNotNull())
     seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1_000_000.0)
     return gaps.select("topic", "sensor_id", "gap_start", "gap_end", seconds.alias("gap_seconds")).where(
         F.col("gap_seconds") > F.lit(float(min_gap_seconds))

@@ -5,18 +5,16 @@ then matched with the newest observation of its location cell that is at
 most ``max_age`` old (default 600 s, exclusive) and not in its future; a
 matched reading takes the four observed metrics, others keep their own.
 
-The as-of match is a union of readings and observations ordered by time in
-each (cell, time bucket) group, taking the last observation seen with
-``last(..., ignorenulls=True)``. Buckets are ``max_age`` wide and every
-observation is copied into its own and the next bucket, so every
-observation young enough for a reading is in the reading's group. Groups are
-bounded by a cell's volume over two buckets, never by a whole busy cell, and
-the cost is linear (no pairwise join inside a cell).
+For the as-of match, observations are gathered by cell and time slot, one row
+for each. Slots are ``max_age`` wide and every observation is put into its own
+and the next one, so a reading finds all that are young enough in the row of
+its slot. That is a plain equi-join, which adaptive execution splits where one
+cell has very many readings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetlens import schemas
@@ -91,39 +89,29 @@ def weather_overlay(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("event_time").isNotNull(),
         F.lit(False),
     )
-    obs_struct = F.struct("fetch_id", "fetched_at", *WEATHER_METRICS)
-    # Readings without a cell or time can match nothing. They stay in the
-    # same pass (no second read of the readings) under negative buckets that
-    # no observation uses, spread by position so they never share one task.
-    no_cell_bucket = -1 - F.pmod(F.xxhash64("partition", "offset"), F.lit(_SPREAD))
-    reading_side = readings.select(
+    # Readings without a cell or time match nothing. Their slots are negative
+    # numbers that no observation has, many of them, so they share no one task.
+    no_slot = -1 - F.pmod(F.xxhash64("partition", "offset"), F.lit(_SPREAD))
+    placed = readings.select(
         F.when(locatable, cell_coordinate("latitude")).alias("cell_latitude"),
         F.when(locatable, cell_coordinate("longitude")).alias("cell_longitude"),
-        F.when(locatable, _bucket("event_time", max_age_seconds)).otherwise(no_cell_bucket).alias("bucket"),
-        F.col("event_time").alias("t"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("bigint").alias("tie"),
+        F.when(locatable, _bucket("event_time", max_age_seconds)).otherwise(no_slot).alias("slot"),
         F.struct(*out_cols).alias("reading"),
-        F.lit(None).cast(obs_struct_type(observations)).alias("obs"),
     )
-    obs_bucket = _bucket("fetched_at", max_age_seconds)
-    obs_side = observations.select(
-        "cell_latitude",
-        "cell_longitude",
-        F.explode(F.array(obs_bucket, obs_bucket + 1)).alias("bucket"),
-        F.col("fetched_at").alias("t"),
-        F.lit(0).alias("kind"),
-        F.col("fetch_id").alias("tie"),
-        F.lit(None).cast(reading_side.schema["reading"].dataType).alias("reading"),
-        obs_struct.alias("obs"),
+    # Of observations made at the same moment the one with the largest id counts.
+    moments = observations.groupBy("cell_latitude", "cell_longitude", "fetched_at").agg(
+        F.max(F.struct("fetched_at", "fetch_id", *WEATHER_METRICS)).alias("obs")
     )
-    both = reading_side.unionByName(obs_side)
-    w = (
-        Window.partitionBy("cell_latitude", "cell_longitude", "bucket")
-        .orderBy("t", "kind", "tie")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slot = _bucket("fetched_at", max_age_seconds)
+    slots = (
+        moments.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        .groupBy("cell_latitude", "cell_longitude", "slot")
+        .agg(F.collect_list("obs").alias("observed"))
+    )
+    past = F.filter("observed", lambda o: o["fetched_at"] <= F.col("reading.event_time"))
+    matched = placed.join(slots, ["cell_latitude", "cell_longitude", "slot"], "left").select(
+        "reading", F.array_max(past).alias("latest")
     )
-    matched = both.withColumn("latest", F.last("obs", ignorenulls=True).over(w)).where(F.col("kind") == 1)
     age_ok = F.col("latest").isNotNull() & (
         F.unix_micros("reading.event_time") - F.unix_micros("latest.fetched_at") < F.lit(max_age_seconds * 1_000_000)
     )
@@ -136,10 +124,6 @@ def weather_overlay(
     return enriched
 
 
-def obs_struct_type(observations: DataFrame):
-    return observations.select(F.struct("fetch_id", "fetched_at", *WEATHER_METRICS).alias("o")).schema["o"].dataType
-
-
 def source_mix(enriched: DataFrame) -> DataFrame:
     """Observed versus simulated rows, with percentages; no row for no input."""
     agg = enriched.agg(

@@ -3,8 +3,8 @@
 * ``traffic_batch_archive`` decodes the whole traffic log, replaces the
   Parquet snapshot and summarizes per sensor.
 * ``traffic_local_archive`` keeps log positions as lineage, keeps valid
-  readings (count and speed both present), writes a one-file snapshot and
-  summarizes the valid rows.
+  readings (count and speed both present), writes a snapshot of as many files
+  as the data needs and summarizes the valid rows.
 * ``daily_load`` loads decoded traffic into a date-partitioned archive,
   replacing only the dates it loads, and verifies the stored counts.
 * ``archive_upsert`` merges new readings into the archive by log position.
@@ -26,10 +26,11 @@ from streetlens import schemas
 from streetlens.functions.timeparse import event_time
 from streetlens.operators.decode import when_columns
 from streetlens.operators.summaries import sensor_summary
-from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, mixed_positions, table, traffic_positions
+from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, log_positions, mixed_positions, table, traffic_positions
 from streetlens.plans.lookups import lineage_positions
 from streetlens.session import checkpointed, new_work_path, table_path, use_utc
 from streetlens.sources import fs, snapshots, tables
+from streetlens.sources.logs import read_log_table
 
 
 @dataclass
@@ -49,13 +50,21 @@ def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_batch_archive_job(spark: SparkSession, tables_dir: str, snapshot_path: str | None = None) -> ArchiveReport:
-    """Decode the whole traffic log, replace the snapshot, summarize per sensor.
+    """``archive_log`` of the stored traffic log."""
+    use_utc(spark)
+    return archive_log(read_log_table(spark, tables_dir, schemas.TRAFFIC_TOPIC), snapshot_path)
+
+
+def archive_log(log: DataFrame, snapshot_path: str | None = None) -> ArchiveReport:
+    """Decode a whole traffic log (from a folder or from Kafka), replace the
+    snapshot, summarize per sensor.
 
     The summary and the record count are read back from the snapshot just
     written, so the log is decoded once.
     """
+    spark = log.sparkSession
     root = snapshot_path or new_work_path(spark, "traffic-snapshot")
-    rows = snapshot_rows(spark, tables_dir)
+    rows = log_positions(log, schemas.TRAFFIC_TOPIC).select(*schemas.SNAPSHOT_COLUMNS)
     path = snapshots.write_snapshot(rows, root, sort_within=["sensor_id"])
     written = snapshots.read_written(spark, path, rows.schema)
     return ArchiveReport(path, written.count(), None, sensor_summary(written))
@@ -73,20 +82,21 @@ def local_summary(readings: DataFrame) -> DataFrame:
 
 
 def traffic_local_archive_job(
-    spark: SparkSession, tables_dir: str, snapshot_path: str | None = None, files: int = 1
+    spark: SparkSession, tables_dir: str, snapshot_path: str | None = None
 ) -> ArchiveReport:
-    """Decode with lineage, keep valid rows, write a one-file snapshot, summarize.
+    """Decode with lineage, keep valid rows, write a snapshot, summarize.
 
-    Total and valid counts come from one aggregate. When no row is valid
+    The log is decoded once. Files are sorted by sensor, so a lookup of one
+    sensor (``lookups.stored_sensor_history``) skips most of the snapshot. When no row is valid
     the snapshot keeps every row and the summary is empty.
     """
-    rows = lineage_positions(spark, tables_dir)
+    rows = checkpointed(lineage_positions(spark, tables_dir))
     is_valid = F.col("vehicle_count").isNotNull() & F.col("average_speed").isNotNull()
     counts = rows.agg(F.count(F.lit(1)).alias("total"), F.count_if(is_valid).alias("valid")).first()
     total, valid = int(counts["total"]), int(counts["valid"])
     kept = rows.where(is_valid) if valid > 0 else rows
     root = snapshot_path or new_work_path(spark, "traffic-local-snapshot")
-    path = snapshots.write_files(kept, root, files)
+    path = snapshots.write_snapshot(kept, root, sort_within=["sensor_id"])
     return ArchiveReport(path, total, valid, local_summary(snapshots.read_written(spark, path, kept.schema)))
 
 
@@ -140,7 +150,7 @@ def merge_snapshots(spark: SparkSession, tables_dir: str, snapshot_path: str | N
     if snapshot_path is None:
         snapshot_path = traffic_batch_archive_job(spark, tables_dir).path
     archive_path = table_path(tables_dir, "traffic_archive")
-    merged = snapshots.read_snapshot(spark, archive_path, snapshot_path, merge_schema=True)
+    merged = snapshots.read_snapshot(spark, archive_path, snapshot_path)
     # A snapshot of no rows adds no location column; the layout stays fixed.
     merged = when_columns(
         merged, ["location"], lambda df: df, lambda df: df.withColumn("location", F.lit(None).cast(schemas.LOCATION))
@@ -161,7 +171,7 @@ def archive_upsert_job(spark: SparkSession, tables_dir: str, table_root: str | N
     archive = table(spark, tables_dir, "traffic_archive")
     if table_root is not None and tables.current_version(spark, table_root):
         archive = tables.read_current(spark, table_root)
-    merged = upsert_by_position(archive, lineage_positions(spark, tables_dir))
+    merged = upsert_by_position(archive, checkpointed(lineage_positions(spark, tables_dir)))
     root = table_root or new_work_path(spark, "traffic-archive")
     tables.write_version(merged, root)
     return root
@@ -194,7 +204,7 @@ def daily_load(spark: SparkSession, tables_dir: str, table_root: str | None = No
         snapshots.write_partitioned(initial, root, ["event_date"], replace_touched_only=False)
     stored = snapshots.read_written(spark, root, _daily_schema(spark, tables_dir))
     before = checkpointed(stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("archive_rows")))
-    loaded = _with_event_date(lineage_positions(spark, tables_dir))
+    loaded = checkpointed(_with_event_date(lineage_positions(spark, tables_dir)))
     new = checkpointed(loaded.groupBy("event_date").agg(F.count(F.lit(1)).alias("loaded_rows")))
     snapshots.write_partitioned(loaded, root, ["event_date"], replace_touched_only=True)
     stored = (
@@ -272,6 +282,6 @@ def json_lines(readings: DataFrame) -> DataFrame:
 
 def jsonl_export(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Append decoded traffic readings to a JSON-lines folder; returns the lines."""
-    lines = json_lines(traffic_positions(spark, tables_dir))
+    lines = checkpointed(json_lines(traffic_positions(spark, tables_dir)))
     snapshots.append_json_lines(lines, folder or new_work_path(spark, "traffic-jsonl"))
     return lines

@@ -39,14 +39,19 @@ UNION_COLUMNS = [
 
 
 def topic_positions(spark: SparkSession, tables_dir: str, topic: str, fields: list[str] | None = None) -> DataFrame:
-    """Decoded readings of one topic log, one row per position.
+    """``log_positions`` of a topic's stored log."""
+    use_utc(spark)
+    return log_positions(read_log_table(spark, tables_dir, topic), topic, fields)
+
+
+def log_positions(envelope: DataFrame, topic: str, fields: list[str] | None = None) -> DataFrame:
+    """Decoded readings of one topic log, one row per position. ``envelope``
+    is the log as ``read_log`` or ``read_kafka`` gives it.
 
     Output: ``topic, partition, offset, log_time``, the record ``fields``
     (all when None), ``is_object``, and ``event_time`` when ``timestamp`` is
     among the fields. An empty ``fields`` skips decoding: positions only.
     """
-    use_utc(spark)
-    envelope = read_log_table(spark, tables_dir, topic)
     if fields is not None and not fields:
         positions = envelope.select("topic", "partition", "offset", F.col("timestamp").alias("log_time"))
         return distinct_positions(positions)

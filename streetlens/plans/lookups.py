@@ -64,6 +64,12 @@ def sensor_history(spark: SparkSession, tables_dir: str, sensor_id: str = "TRAFF
     return lookups.sensor_history(lineage_positions(spark, tables_dir), sensor_id, limit)
 
 
+def stored_sensor_history(spark: SparkSession, snapshot_path: str, sensor_id: str, limit: int = 100) -> DataFrame:
+    """``sensor_history`` from a stored snapshot with lineage columns. The
+    sensor is a filter on the scan; nothing is decoded."""
+    return lookups.sensor_history(spark.read.parquet(snapshot_path), sensor_id, limit)
+
+
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A few decoded traffic rows (distinct positions), in no set order.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetlens.operators import routing
 from streetlens.plans.inputs import table
@@ -19,6 +20,7 @@ def routed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 class PublishReport:
     records: DataFrame
     rejects: DataFrame
+    reject_reasons: DataFrame
     stats: DataFrame
     destination: str
 
@@ -53,13 +55,17 @@ def publish(
 def record_publish_job(
     spark: SparkSession, tables_dir: str, destination: str | None = None, kafka_servers: str | None = None
 ) -> PublishReport:
-    """Route and publish every generator line; report sent, rejected, failed."""
+    """Route and publish every generator line; report sent, rejected, failed.
+
+    A delivery that fails for good fails the job, so a report always has 0 failed.
+    """
     routed = routed_lines(spark, tables_dir)
     destination = destination or new_work_path(spark, "published")
     publish(routed, destination, kafka_servers)
     return PublishReport(
         records=routing.routed_records(routed),
         rejects=routing.rejected_lines(routed),
+        reject_reasons=routing.rejected_lines(routed).groupBy("reason").agg(F.count(F.lit(1)).alias("lines")),
         stats=routing.publish_stats(routed, failed=0),
         destination=destination,
     )
@@ -76,5 +82,6 @@ def route_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records sent per topic, and the sent, rejected and failed totals."""
-    return routing.publish_stats(routed_lines(spark, tables_dir), failed=0)
+    """Publish the generator lines; returns the records sent per topic, and
+    the sent, rejected and failed totals."""
+    return record_publish_job(spark, tables_dir).stats

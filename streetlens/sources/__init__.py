@@ -4,7 +4,6 @@ from streetlens.sources.logs import read_kafka, read_log, read_log_table, stream
 from streetlens.sources.snapshots import (
     append_json_lines,
     read_snapshot,
-    write_files,
     write_partitioned,
     write_snapshot,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "read_snapshot",
     "stream_kafka",
     "stream_log",
-    "write_files",
     "write_partitioned",
     "write_snapshot",
 ]

@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from streetlens.sources import fs, tables
 
 
-def read_snapshot(spark: SparkSession, *paths: str, merge_schema: bool = False) -> DataFrame:
-    """Read one or more Parquet snapshots as one table.
-
-    With ``merge_schema`` the columns of all layouts are matched by name and
-    a column one layout lacks reads as null there.
-    """
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    return reader.parquet(*paths)
+def read_snapshot(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    """Read Parquet snapshots as one table, columns matched by name; a column
+    that one layout lacks is null there."""
+    merged = spark.read.parquet(path)
+    for other in more:
+        merged = merged.unionByName(spark.read.parquet(other), allowMissingColumns=True)
+    return merged
 
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -44,17 +41,6 @@ def write_snapshot(df: DataFrame, root: str, sort_within: list[str] | None = Non
     return tables.write_version(df, root)
 
 
-def write_files(df: DataFrame, root: str, files: int = 1) -> str:
-    """Replace the snapshot at ``root`` with exactly ``files`` Parquet files.
-
-    The rows are shuffled into ``files`` partitions only at the end, so the
-    scan and the work before it stay parallel; only the write itself is
-    narrowed. One file is a convenience for small snapshots, not for
-    large ones. Versioned like ``write_snapshot``; returns the version path.
-    """
-    return tables.write_version(df.repartition(files), root)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace_touched_only: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_by`` columns.
 

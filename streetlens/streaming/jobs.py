@@ -30,6 +30,7 @@ state, the state folders hold the ``foreachBatch`` state.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -230,14 +231,15 @@ def start_live_summary(
     """Per-sensor traffic summary, republished after every micro-batch.
 
     The aggregate's state lives in the checkpoint (one entry per sensor).
-    Each batch writes the complete summary as version ``batch-<id>`` of the
-    table at ``table_root`` and then switches the table's pointer to it.
+    Each batch writes the complete summary as a new version of the table at
+    ``table_root`` and then switches the table's pointer to it. A batch that
+    runs again writes another version, as readers may still use the first.
     """
     summary = sensor_summary(decoded_stream(envelopes, schemas.TRAFFIC, SUMMARY_FIELDS))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        batch.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/{name}")
+        name = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(f"{table_root.rstrip('/')}/{name}")
         tables.publish(batch.sparkSession, table_root, name)
 
     return _writer(summary, checkpoint, trigger).outputMode("complete").foreachBatch(publish).start()

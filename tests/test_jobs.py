@@ -13,7 +13,7 @@ from streetlens import schemas
 from streetlens.operators import forecast, lookups
 from streetlens.operators.decode import decode_log, distinct_positions, with_event_time
 from streetlens.plans import archives, lookups as lookup_jobs, topics
-from streetlens.sources import snapshots, tables
+from streetlens.sources import tables
 from tests.builders import envelopes, traffic_record
 
 
@@ -65,17 +65,32 @@ def test_upsert_publishes_versions(spark, tiny_tables):
     assert tables.read_current(spark, root).count() == merged.count()
 
 
+def _folder_with_log(spark, values):
+    folder = _new_dir("log")
+    envelopes(spark, values).write.parquet(os.path.join(folder, "traffic_log.parquet"))
+    return folder
+
+
 def test_local_archive_keeps_all_rows_when_none_is_valid(spark):
-    df = decode_log(envelopes(spark, [traffic_record(count=..., speed=...)] * 3), schemas.TRAFFIC)
-    rows = distinct_positions(df).select(*schemas.LINEAGE_COLUMNS)
-    root = os.path.join(_new_dir("local"), "snap")
-    kept = rows.where(F.col("vehicle_count").isNotNull() & F.col("average_speed").isNotNull())
-    assert kept.count() == 0
-    path = snapshots.write_files(rows, root, files=1)
-    assert tables.current_version(spark, root) == path
-    assert spark.read.parquet(path).count() == 3
-    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
-    assert archives.local_summary(spark.read.parquet(path)).count() == 0
+    folder = _folder_with_log(spark, [traffic_record(count=..., speed=...)] * 3)
+    report = archives.traffic_local_archive_job(spark, folder)
+    assert (report.total_records, report.valid_records) == (3, 0)
+    assert spark.read.parquet(report.path).count() == 3
+    assert report.summary.count() == 0
+
+
+def test_local_archive_keeps_valid_rows_and_serves_one_sensor(spark):
+    values = [traffic_record(sensor="S1"), traffic_record(sensor="S2"), traffic_record(sensor="S1", speed=...), traffic_record(sensor="S1")]
+    report = archives.traffic_local_archive_job(spark, _folder_with_log(spark, values))
+    assert (report.total_records, report.valid_records) == (4, 3)
+    rows = lookup_jobs.stored_sensor_history(spark, report.path, "S1").orderBy("offset").collect()
+    assert [(r["offset"], r["record_count"]) for r in rows] == [(0, 2), (3, 2)]
+
+
+def test_a_log_of_any_origin_can_be_archived(spark):
+    report = archives.archive_log(envelopes(spark, [traffic_record(), traffic_record(speed=50.5), None]))
+    assert report.total_records == 3
+    assert {r["sensor_id"]: r["total_records"] for r in report.summary.collect()} == {"S1": 2, None: 1}
 
 
 def test_quarantine_holds_undecodable_positions(spark, tiny_tables):
