@@ -7,7 +7,9 @@ So the suffix order is built in parts. Every window of the minimum length has
 an anchor, the least-hashed short string in it; equal windows have equal
 anchors, so each part holds the windows of one anchor string. Where anchors'
 whole surroundings are equal, the later one is settled without its text. The
-rest, mostly the ends of repeated passages, is sorted.
+rest, mostly the ends of repeated passages, is sorted. A phrase may be in very
+many documents, each time among other words; its windows are too many to sort
+in one place and are compared by hash.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from streetlens.session import checkpointed, table_path
 
 MIN_BYTES = 100
 _ANCHOR_SHARE = 0.32
+#: Anchors with more different surroundings than this are not sorted in one task.
+COMMON_SPANS = 1_000
 _SPANS = "key long, around long, doc_id long, version int, start int, stop int, settled boolean"
 
 
@@ -111,16 +115,30 @@ def _spans_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of all spans with one anchor: later copies as settled, and those left to sort."""
-    for groups in whole_groups(batches, "key"):
-        rows = {name: groups[name].to_numpy() for name in groups.column_names}
-        again = np.flatnonzero(~rows["settled"])
-        rows["settled"] = rows["settled"].copy()
-        wanted = rows["settled"].copy()
-        later, unclear = _later_copies({k: v[again] for k, v in rows.items()})
-        rows["settled"][again[later]] = True
-        wanted[again[later | unclear]] = True
+    """Of all spans with one anchor: later copies as settled, and those left to sort.
+
+    Spans come sorted by anchor, surroundings and place. Of those before a
+    batch only ``head`` matters, the first with the last surroundings, so a
+    common anchor takes no more memory than a rare one.
+    """
+    head: dict[str, np.ndarray] = {}
+    passed_on = False
+    for batch in batches:
+        rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        before = rows["settled"]
+        if before.any():
+            yield pa.RecordBatch.from_pydict({k: pa.array(v[before]) for k, v in rows.items()})
+        if before.all():
+            continue
+        rows = {k: np.concatenate([head.get(k, v[:0]), v[~before]]) for k, v in rows.items()}
+        later, unclear = _later_copies(rows)
+        rows["settled"] = later
+        wanted = later | unclear
+        wanted[0] &= not passed_on
         yield pa.RecordBatch.from_pydict({k: pa.array(v[wanted]) for k, v in rows.items()})
+        at = int(np.argmax((rows["key"] == rows["key"][-1]) & (rows["around"] == rows["around"][-1])))
+        passed_on = bool(wanted[at]) or (at == 0 and passed_on)
+        head = {k: v[at : at + 1] for k, v in rows.items()}
 
 
 def previous_factors(suffixes: np.ndarray) -> np.ndarray:
@@ -173,16 +191,23 @@ def _sort_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         })
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each wanted span of a text."""
+def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of each wanted span of a text. Spans of common anchors come
+    as single windows, with their hash as key and no bytes."""
     for batch in batches:
         for row in batch.select(["doc_id", "version", "packed", "spans"]).to_pylist():
             text = _unpacked(row["packed"])
-            spans = row["spans"]
+            spans = [s for s in row["spans"] if not s["common"]]
+            windows = [np.arange(s["start"], s["stop"] - length + 1) for s in row["spans"] if s["common"]]
+            key, start = np.array([s["key"] for s in spans], np.int64), np.array([s["start"] for s in spans], np.int64)
+            if windows:
+                at = np.concatenate(windows)
+                hashes = TextBlock(np.frombuffer(text, np.uint8), np.array([0, len(text)])).span_hash(at, at + length)
+                key, start = np.append(key, hashes.view(np.int64)), np.append(start, at)
             yield pa.RecordBatch.from_pydict({
-                "key": pa.array([s["key"] for s in spans], pa.int64()), "doc_id": pa.array([row["doc_id"]] * len(spans), pa.int64()),
-                "version": pa.array([row["version"]] * len(spans), pa.int32()), "start": pa.array([s["start"] for s in spans], pa.int32()),
-                "bytes": pa.array([text[s["start"] : s["stop"]] for s in spans], pa.binary()),
+                "key": pa.array(key), "doc_id": pa.array(np.full(len(key), row["doc_id"], np.int64)),
+                "version": pa.array(np.full(len(key), row["version"], np.int32)), "start": pa.array(start.astype(np.int32)),
+                "bytes": pa.array([text[s["start"] : s["stop"]] for s in spans] + [None] * (len(key) - len(spans)), pa.binary()),
             })
 
 
@@ -196,7 +221,7 @@ def _unpacked(packed: bytes) -> bytes:
     return pa.Codec("zstd").decompress(packed[4:], size, asbytes=True) if size else b""
 
 
-def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text", common_spans: int = COMMON_SPANS) -> DataFrame:
     """One row per input row: ``doc_id, n_bytes, removed, kept``.
 
     Removes each byte covered by a string of ``length`` bytes that also starts
@@ -210,13 +235,19 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, id_col: str = "doc_
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.pmod(F.xxhash64(text_col), F.lit(1 << 15)).cast("int").alias("version"), F.col(text_col).alias("text"))
     spans = rows.where("doc_id IS NOT NULL").mapInArrow(partial(_spans_of, length=length), _SPANS)
-    found = checkpointed(spans.repartition("key").sortWithinPartitions("key").mapInArrow(_settle, _SPANS))
+    found = checkpointed(spans.repartition("key").sortWithinPartitions("key", "around", "doc_id", "version", "start").mapInArrow(_settle, _SPANS))
+    left = found.where("NOT settled")
+    common = checkpointed(left.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > common_spans).select("key", F.lit(True).alias("common")))
     pack = F.arrow_udf(_packed, "binary")
     packed = rows.select("doc_id", "version", pack("text").alias("packed"))
-    unclear = found.where("NOT settled").groupBy("doc_id", "version").agg(F.collect_list(F.struct("key", "start", "stop")).alias("spans"))
-    texts = packed.join(unclear, ["doc_id", "version"]).mapInArrow(_cut_out, "key long, doc_id long, version int, start int, bytes binary")
-    sorted_out = texts.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_sort_out, length=length), "doc_id long, version int, start int, stop int")
-    every = found.where("settled").select("doc_id", "version", "start", "stop").union(sorted_out)
+    unclear = left.join(common, "key", "left").groupBy("doc_id", "version").agg(F.collect_list(F.struct("key", "start", "stop", "common")).alias("spans"))
+    texts = checkpointed(packed.join(unclear, ["doc_id", "version"]).mapInArrow(partial(_cut_out, length=length), "key long, doc_id long, version int, start int, bytes binary"))
+    place = F.struct("doc_id", "version", "start")
+    windows = texts.where("bytes IS NULL")
+    first = checkpointed(windows.groupBy("key").agg(F.min(place).alias("first")))
+    again = windows.join(first, "key").where(place > F.col("first")).select("doc_id", "version", "start", (F.col("start") + length).alias("stop"))
+    sorted_out = texts.where("bytes IS NOT NULL").repartition("key").sortWithinPartitions("key").mapInArrow(partial(_sort_out, length=length), "doc_id long, version int, start int, stop int")
+    every = found.where("settled").select("doc_id", "version", "start", "stop").union(sorted_out).union(again)
     removed = every.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     @F.arrow_udf("n_bytes long, removed array<struct<start:int,stop:int>>, kept binary")

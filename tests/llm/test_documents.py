@@ -103,9 +103,10 @@ def test_patience_alignment():
     assert lines.common_blocks([0, 1, 3, None, 4], [10, 10, 5, 1, 30], 20) == [0, 1, 4]
 
 
-def test_repeated_passages_to_the_byte(docs):
+@pytest.mark.parametrize("common_spans", [1, substrings.COMMON_SPANS])
+def test_repeated_passages_to_the_byte(docs, common_spans):
     rows = sorted((i, t) for i, t, *_ in documents() if i is not None and t is not None)
-    seen, found = set(), by_id(substrings.remove_repeats(docs))
+    seen, found = set(), by_id(substrings.remove_repeats(docs, common_spans=common_spans))
     for id_, text in rows:
         data = text.encode()
         cover = bytearray(len(data))
