@@ -94,10 +94,17 @@ def _later_copies(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def _settled_here(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Spans with the later copies among them settled, and then spread out, so
+    a passage held by very many documents does not meet in one task."""
+    later, _ = _later_copies(rows)
+    spread = mix(rows["doc_id"].astype(np.uint64) + rows["start"].astype(np.uint64)).view(np.int64)
+    rows = rows | {"key": np.where(later, spread, rows["key"]), "settled": later}
+    return pa.RecordBatch.from_pydict({k: pa.array(rows[k]) for k in ("key", "around", "doc_id", "version", "start", "stop", "settled")})
+
+
 def _spans_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Anchored spans of a batch of documents. Copies inside a block are
-    settled at once, and then spread out, so a passage held by very many
-    documents does not meet in one task."""
+    """Anchored spans of a batch of documents."""
     for batch in batches:
         start = 0
         for block in text_blocks(batch.column("text"), 1 << 20):
@@ -107,10 +114,7 @@ def _spans_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
                 rows[name] = (rows[name] - block.offsets[text]).astype(np.int32)
             rows["doc_id"] = batch.column("doc_id").to_numpy()[start + text]
             rows["version"] = batch.column("version").to_numpy()[start + text]
-            later, _ = _later_copies(rows)
-            spread = mix(rows["doc_id"].astype(np.uint64) + rows["start"].astype(np.uint64)).view(np.int64)
-            rows["key"], rows["settled"] = np.where(later, spread, rows["key"]), later
-            yield pa.RecordBatch.from_pydict({k: pa.array(rows[k]) for k in ("key", "around", "doc_id", "version", "start", "stop", "settled")})
+            yield _settled_here(rows)
             start += block.n_texts
 
 
@@ -191,26 +195,35 @@ def _sort_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         })
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of each wanted span of a text. Spans of common anchors come
-    as single windows, with their hash as key and no bytes."""
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each wanted span of a text."""
     for batch in batches:
         for row in batch.select(["doc_id", "version", "packed", "spans"]).to_pylist():
             text = _unpacked(row["packed"])
-            spans = [s for s in row["spans"] if not s["common"]]
-            windows = [np.arange(s["start"], s["stop"] - length + 1) for s in row["spans"] if s["common"]]
-            key, start = np.array([s["key"] for s in spans], np.int64), np.array([s["start"] for s in spans], np.int64)
-            if windows:
-                at = np.concatenate(windows)
-                hashes = TextBlock(np.frombuffer(text, np.uint8), np.array([0, len(text)])).span_hash(at, at + length)
-                key, start = np.append(key, hashes.view(np.int64)), np.append(start, at)
+            spans = row["spans"]
             yield pa.RecordBatch.from_pydict({
-                "key": pa.array(key), "doc_id": pa.array(np.full(len(key), row["doc_id"], np.int64)),
-                "version": pa.array(np.full(len(key), row["version"], np.int32)), "start": pa.array(start.astype(np.int32)),
-                "bytes": pa.array([text[s["start"] : s["stop"]] for s in spans] + [None] * (len(key) - len(spans)), pa.binary()),
+                "key": pa.array([s["key"] for s in spans], pa.int64()), "doc_id": pa.array([row["doc_id"]] * len(spans), pa.int64()),
+                "version": pa.array([row["version"]] * len(spans), pa.int32()), "start": pa.array([s["start"] for s in spans], pa.int32()),
+                "bytes": pa.array([text[s["start"] : s["stop"]] for s in spans], pa.binary()),
             })
 
 
+def _single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each window of the wanted spans as a span of its own, with its hash as key."""
+    for batch in batches:
+        found: dict[str, list[np.ndarray]] = {k: [] for k in ("key", "doc_id", "version", "start")}
+        for row in batch.select(["doc_id", "version", "packed", "spans"]).to_pylist():
+            text = np.frombuffer(_unpacked(row["packed"]), np.uint8)
+            at = np.concatenate([np.arange(s["start"], s["stop"] - length + 1) for s in row["spans"]])
+            found["key"].append(TextBlock(text, np.array([0, len(text)])).span_hash(at, at + length).view(np.int64))
+            found["doc_id"].append(np.full(len(at), row["doc_id"], np.int64))
+            found["version"].append(np.full(len(at), row["version"], np.int32))
+            found["start"].append(at.astype(np.int32))
+        if found["key"]:
+            rows = {k: np.concatenate(v) for k, v in found.items()}
+            yield _settled_here(rows | {"around": rows["key"], "stop": rows["start"] + np.int32(length)})
+
+
 def _packed(texts: pa.Array) -> pa.Array:
     codec = pa.Codec("zstd", 1)
     return pa.array([len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in (s.as_buffer().to_pybytes() if s.is_valid else b"" for s in texts)], pa.binary())
@@ -235,19 +248,23 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, id_col: str = "doc_
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.pmod(F.xxhash64(text_col), F.lit(1 << 15)).cast("int").alias("version"), F.col(text_col).alias("text"))
     spans = rows.where("doc_id IS NOT NULL").mapInArrow(partial(_spans_of, length=length), _SPANS)
-    found = checkpointed(spans.repartition("key").sortWithinPartitions("key", "around", "doc_id", "version", "start").mapInArrow(_settle, _SPANS))
-    left = found.where("NOT settled")
-    common = checkpointed(left.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > common_spans).select("key", F.lit(True).alias("common")))
+
+    def settled(spans: DataFrame) -> DataFrame:
+        return spans.repartition("key").sortWithinPartitions("key", "around", "doc_id", "version", "start").mapInArrow(_settle, _SPANS)
+
+    found = checkpointed(settled(spans))
+    unclear = found.where("NOT settled").select("key", "doc_id", "version", "start", "stop")
+    common = checkpointed(unclear.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > common_spans).select("key"))
     pack = F.arrow_udf(_packed, "binary")
     packed = rows.select("doc_id", "version", pack("text").alias("packed"))
-    unclear = left.join(common, "key", "left").groupBy("doc_id", "version").agg(F.collect_list(F.struct("key", "start", "stop", "common")).alias("spans"))
-    texts = checkpointed(packed.join(unclear, ["doc_id", "version"]).mapInArrow(partial(_cut_out, length=length), "key long, doc_id long, version int, start int, bytes binary"))
-    place = F.struct("doc_id", "version", "start")
-    windows = texts.where("bytes IS NULL")
-    first = checkpointed(windows.groupBy("key").agg(F.min(place).alias("first")))
-    again = windows.join(first, "key").where(place > F.col("first")).select("doc_id", "version", "start", (F.col("start") + length).alias("stop"))
-    sorted_out = texts.where("bytes IS NOT NULL").repartition("key").sortWithinPartitions("key").mapInArrow(partial(_sort_out, length=length), "doc_id long, version int, start int, stop int")
-    every = found.where("settled").select("doc_id", "version", "start", "stop").union(sorted_out).union(again)
+
+    def with_texts(spans: DataFrame) -> DataFrame:
+        return packed.join(spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("key", "start", "stop")).alias("spans")), ["doc_id", "version"])
+
+    again = settled(with_texts(unclear.join(common, "key")).mapInArrow(partial(_single_windows, length=length), _SPANS)).where("settled")
+    texts = with_texts(unclear.join(common, "key", "left_anti")).mapInArrow(_cut_out, "key long, doc_id long, version int, start int, bytes binary")
+    sorted_out = texts.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_sort_out, length=length), "doc_id long, version int, start int, stop int")
+    every = found.where("settled").select("doc_id", "version", "start", "stop").union(sorted_out).union(again.select("doc_id", "version", "start", "stop"))
     removed = every.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     @F.arrow_udf("n_bytes long, removed array<struct<start:int,stop:int>>, kept binary")
