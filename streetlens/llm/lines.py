@@ -1,8 +1,8 @@
 """Remove passages that a document shares with an earlier one, line by line.
 
-Each line leads to the first document that holds it. Documents that share a
-rare line are aligned by patience diff, and the common blocks go from the
-later one. The first document with a line therefore always keeps it.
+Each short run of lines leads to the first document that holds it. The two are
+aligned by patience diff, and the common blocks go from the later one. The
+first document with a passage therefore always keeps it.
 """
 
 from __future__ import annotations
@@ -15,27 +15,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm.texthash import text_blocks, text_udf
+from streetlens.llm.texthash import run_hash, text_blocks, text_udf
 from streetlens.session import checkpointed, table_path
 
 MIN_BLOCK_WORDS = 20
-RARE_DOCS = 50
 
 
-def _lines_of(text: Column) -> Column:
-    """Hash and number of words of each line of a text; none for a null or empty one."""
+def short_runs(words: np.ndarray, text: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and one-past-last line of the shortest runs of ``min_words`` words
+    that start or end at each line, inside one text.
 
-    @text_udf("hashes array<long>, words array<int>")
+    Every line of a longer run lies in a short one that is part of it.
+    """
+    n, total = len(words), np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    line = np.arange(n)
+    first = np.concatenate([line, np.searchsorted(total, total[1:] - min_words, "right") - 1])
+    after = np.concatenate([np.searchsorted(total, total[:-1] + min_words), line + 1])
+    inside = (first >= 0) & (after <= n)
+    first, after = np.divmod(np.unique(first[inside] * (n + 1) + after[inside]), n + 1)
+    whole = text[first] == text[after - 1]
+    return first[whole], after[whole]
+
+
+def _lines_of(text: Column, min_words: int) -> Column:
+    """Hash and number of words of each line of a text, and the hashes of its
+    short runs of lines; none for a null or empty one."""
+
+    @text_udf("hashes array<long>, words array<int>, runs array<long>")
     def lines(texts: pa.Array) -> pa.Array:
-        hashes, words, sizes = [], [], []
+        hashes, words, runs, sizes, n_runs = [], [], [], [], []
         for block in text_blocks(texts):
             first, after = block.lines
-            hashes.append(block.span_hash(first, after).view(np.int64))
+            text, line = block.text_of(first), block.span_hash(first, after)
+            hashes.append(line.view(np.int64))
             words.append(np.bincount(np.searchsorted(first, block.words[0], "right") - 1, minlength=len(first)).astype(np.int32))
-            sizes.append(np.bincount(block.text_of(first), minlength=block.n_texts))
-        ends = pa.array(np.cumsum(np.concatenate([[0], *sizes])), pa.int32())
-        values = [pa.array(np.concatenate([np.zeros(0, kind), *parts])) for kind, parts in ((np.int64, hashes), (np.int32, words))]
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, v) for v in values], ["hashes", "words"])
+            sizes.append(np.bincount(text, minlength=block.n_texts))
+            start, stop = short_runs(words[-1], text, min_words)
+            runs.append(run_hash(line, start, stop).view(np.int64))
+            n_runs.append(np.bincount(text[start], minlength=block.n_texts))
+        columns = ((np.int64, hashes, sizes), (np.int32, words, sizes), (np.int64, runs, n_runs))
+        lists = [pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], *n])), pa.int32()), pa.array(np.concatenate([np.zeros(0, kind), *parts]))) for kind, parts, n in columns]
+        return pa.StructArray.from_arrays(lists, ["hashes", "words", "runs"])
 
     return lines(text)
 
@@ -103,32 +123,21 @@ def common_blocks(place: list[int | None], words: list[int], min_words: int) ->
 def repeated_lines(
     docs: DataFrame,
     min_words: int = MIN_BLOCK_WORDS,
-    rare_docs: int = RARE_DOCS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """``doc_id, text_hash, removed``: per document with blocks to remove, the
     numbers of their lines, from 0.
 
-    A line leads to its first document if it is rare (held by at most
-    ``rare_docs`` documents), or long enough to be removed by itself, or the
-    rarest shared line of its document; so also copies in their thousands are
-    found, each through one earlier document. Every document meets only first
-    holders of its lines, never all others that share one.
+    A document is aligned with the first holder of each of its short runs of
+    lines, never with all others that share one. Every repeated block is made
+    of such runs, so none is missed, however common its lines are.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _lines_of(F.col(text_col)).alias("l"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _lines_of(F.col(text_col), min_words).alias("l"))
     lined = checkpointed(rows.where("doc_id IS NOT NULL AND size(l.hashes) > 0").select(F.struct("doc_id", "text_hash").alias("doc"), "l.*").dropDuplicates(["doc"]))
-    lines = lined.select("doc", F.explode(F.array_distinct(F.arrays_zip("hashes", "words"))).alias("l")).select("doc", F.col("l.hashes").alias("line"), F.col("l.words").alias("words")).where("words > 0")
-    first = checkpointed(lines.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("docs")).where("docs > 1"))
-    shared = lines.join(first, "line").where("earlier < doc")
-    pairs = (
-        shared.groupBy("doc")
-        .agg(
-            F.collect_set(F.when((F.col("docs") <= rare_docs) | (F.col("words") >= min_words), F.col("earlier"))).alias("rare"),
-            F.min(F.struct("docs", "earlier")).alias("rarest"),
-        )
-        .select("doc", F.explode(F.array_union("rare", F.array("rarest.earlier"))).alias("earlier"))
-    )
+    runs = lined.select("doc", F.explode(F.array_distinct("runs")).alias("run"))
+    first = checkpointed(runs.groupBy("run").agg(F.min("doc").alias("earlier"), F.count("*").alias("docs")).where("docs > 1"))
+    pairs = runs.join(first, "run").where("earlier < doc").select("doc", "earlier").distinct()
 
     @text_udf("array<int>")
     def align(later: pa.Array, words: pa.Array, earlier: pa.Array) -> pa.Array:

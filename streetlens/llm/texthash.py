@@ -56,6 +56,14 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def run_hash(values: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of 64-bit values; equal runs give equal hashes, wherever they start."""
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers_of(_BASE, len(values)), out=prefix[1:])
+    value = (prefix[after] - prefix[first]) * _powers_of(_BASE_INVERSE, len(values) + 1)[first]
+    return mix(value + (after - first).astype(np.uint64))
+
+
 class TextBlock:
     """Some consecutive texts: their bytes, and where each one starts."""
 

@@ -96,6 +96,15 @@ def test_repeated_lines_go_from_the_later_document(docs):
             first.setdefault(line, id_)
 
 
+def test_common_passages_of_short_lines_go(spark):
+    passage = [" ".join(f"p{i}w{j}" for j in range(9)) for i in range(7)]
+    alone = [(i, line, "en", "a", 0, "", "", 0) for i, line in enumerate(passage)]
+    rows = [(10 + i, "\n".join([f"rare {i // 2}", *passage, f"own {i}"]), "en", "a", 0, "", "", 0) for i in range(60)]
+    found = by_id(lines.line_dedup(frame(spark, alone + rows)).selectExpr("doc.doc_id", "removed"))
+    assert sorted(i for i, r in found.items() if r.removed is None) == [*range(7), 10]
+    assert all(set(found[i].removed) >= set(range(1, 8)) for i in range(11, 70))
+
+
 def test_patience_alignment():
     assert lines.common_lines([1, 2, 3, 9, 4], [1, 2, 7, 3, 4]) == [0, 1, 3, None, 4]
     assert lines.common_lines([5, 5, 1, 5], [5, 1]) == [0, None, 1, None]
