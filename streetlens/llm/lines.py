@@ -120,6 +120,25 @@ def common_blocks(place: list[int | None], words: list[int], min_words: int) ->
     return out
 
 
+def shared_lines(later: list[int], words: list[int], earlier: list[int], earlier_runs: list[int], min_words: int) -> list[int]:
+    """The lines of ``later`` in blocks of at least ``min_words`` words that ``earlier`` holds too.
+
+    Patience diff settles most pairs. It keeps the order of both sides, so a
+    block that is moved, or held more often than before, can be left; such
+    blocks are found by their short runs.
+    """
+    gone = common_blocks(common_lines(later, earlier), words, min_words)
+    aligned, held = set(gone), set(earlier)
+    if all(i in aligned or line not in held for i, line in enumerate(later)):
+        return gone
+    first, after = short_runs(np.array(words), np.zeros(len(words), np.int64), min_words)
+    again = np.isin(run_hash(np.array(later, np.int64).view(np.uint64), first, after), np.array(earlier_runs, np.int64).view(np.uint64))
+    edges = np.zeros(len(later) + 1, np.int64)
+    np.add.at(edges, first[again], 1)
+    np.add.at(edges, after[again], -1)
+    return sorted(aligned.union(np.flatnonzero(np.cumsum(edges)).tolist()))
+
+
 def repeated_lines(
     docs: DataFrame,
     min_words: int = MIN_BLOCK_WORDS,
@@ -140,12 +159,12 @@ def repeated_lines(
     pairs = runs.join(first, "run").where("earlier < doc").select("doc", "earlier").distinct()
 
     @text_udf("array<int>")
-    def align(later: pa.Array, words: pa.Array, earlier: pa.Array) -> pa.Array:
-        each = zip(later.to_pylist(), words.to_pylist(), earlier.to_pylist())
-        return pa.array([common_blocks(common_lines(a, b), w, min_words) for a, w, b in each], pa.list_(pa.int32()))
+    def align(later: pa.Array, words: pa.Array, earlier: pa.Array, earlier_runs: pa.Array) -> pa.Array:
+        each = zip(later.to_pylist(), words.to_pylist(), earlier.to_pylist(), earlier_runs.to_pylist())
+        return pa.array([shared_lines(*pair, min_words) for pair in each], pa.list_(pa.int32()))
 
-    met = checkpointed(pairs).join(lined, "doc").join(lined.select(F.col("doc").alias("earlier"), F.col("hashes").alias("earlier_hashes")), "earlier")
-    found = met.select("doc", align("hashes", "words", "earlier_hashes").alias("lines")).where("size(lines) > 0")
+    met = checkpointed(pairs).join(lined.drop("runs"), "doc").join(lined.select(F.col("doc").alias("earlier"), F.col("hashes").alias("earlier_hashes"), F.col("runs").alias("earlier_runs")), "earlier")
+    found = met.select("doc", align("hashes", "words", "earlier_hashes", "earlier_runs").alias("lines")).where("size(lines) > 0")
     return found.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("removed")).select("doc.*", "removed")
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -112,6 +113,19 @@ def test_patience_alignment():
     assert lines.common_blocks([0, 1, 3, None, 4], [10, 10, 5, 1, 30], 20) == [0, 1, 4]
 
 
+def test_moved_and_repeated_passages_go(spark):
+    rng = random.Random(2)
+    line = {name: " ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 9), ("b", 12), ("c", 3), ("d", 25), ("", 0))}
+    texts = [["c", "d", "a"], ["a", "d", "b", "d", "c"]] + [rng.choices(list(line), k=rng.randrange(1, 9)) for _ in range(60)]
+    rows = [(i, "\n".join([f"own {i}", *(line[x] for x in t), f"end {i}"]), "en", "a", 0, "", "", 0) for i, t in enumerate(texts)]
+    found, seen = by_id(lines.line_dedup(frame(spark, rows)).selectExpr("doc.doc_id", "removed")), set()
+    for i, text, *_ in rows:
+        split = text.split("\n")
+        runs = {(a, b): tuple(split[a:b]) for b in range(len(split) + 1) for a in range(b) if len(" ".join(split[a:b]).split()) >= 20}
+        assert set(found[i].removed or []) == {x for (a, b), run in runs.items() if run in seen for x in range(a, b)}
+        seen |= set(runs.values())
+
+
 @pytest.mark.parametrize("common_spans", [1, substrings.COMMON_SPANS])
 def test_repeated_passages_to_the_byte(docs, common_spans):
     rows = sorted((i, t) for i, t, *_ in documents() if i is not None and t is not None)
