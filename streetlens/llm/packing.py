@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens.llm.mixing import word_count
+from streetlens.llm.ngrams import link_documents
 from streetlens.llm.texthash import text_blocks, text_udf
 from streetlens.session import checkpointed, table_path
 
@@ -78,8 +79,12 @@ class Bins:
 
 
 def duplicate_group(text: Column) -> Column:
-    """A key that copies share, and near copies mostly: the least hash of the
-    text's five-word windows (of its words if it has fewer). Null without words."""
+    """A key that copies share: the least hash of the text's five-word windows
+    (of its words if it has fewer). Null without words.
+
+    Near copies can differ in it, so it serves documents that are already freed
+    of them; ``near_duplicate_groups`` finds the groups of any others.
+    """
 
     @text_udf("long")
     def least(texts: pa.Array) -> pa.Array:
@@ -96,9 +101,16 @@ def duplicate_group(text: Column) -> Column:
     return least(text)
 
 
+def near_duplicate_groups(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``text_hash, dup_group`` of every text that has copies or near copies among ``docs``."""
+    texts = docs.select(F.xxhash64(text_col).alias("doc_id"), F.col(text_col).alias("text"))
+    linked = link_documents(texts, **options).where("n_links > 0")
+    return checkpointed(linked.select(F.col("doc_id").alias("text_hash"), F.col("class_id").alias("dup_group")).distinct())
+
+
 def pack(
     docs: DataFrame,
-    group: Column | None = None,
+    group: Column | DataFrame | None = None,
     capacity: int = SEQUENCE_WORDS,
     pieces_per_shard: int = PIECES_PER_SHARD,
     id_col: str = "doc_id",
@@ -114,15 +126,23 @@ def pack(
     into shards of about ``pieces_per_shard`` that are packed side by side, so
     the work of one task is bounded. Repeated rows are packed each on its own,
     told apart by ``row_id``.
+
+    ``group`` tells which documents are duplicates: a column of ``docs``, or a
+    table as ``near_duplicate_groups`` gives it. Without it, ``duplicate_group``
+    does, which is enough where near duplicates are gone.
     """
+    grouped = isinstance(group, DataFrame)
+    own_group = F.lit(None) if grouped else duplicate_group(F.col(text_col)) if group is None else group
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
         F.xxhash64(text_col).alias("text_hash"),
         F.col(source_col).cast("string").alias("source"),
         word_count(F.col(text_col)).alias("size"),
-        (duplicate_group(F.col(text_col)) if group is None else group).alias("dup_group"),
-    ).where("size > 0")
-    rows = checkpointed(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        own_group.alias("dup_group"),
+    ).where("size > 0").withColumn("row_id", F.monotonically_increasing_id())
+    if grouped:
+        rows = rows.drop("dup_group").join(group, "text_hash", "left").withColumn("dup_group", F.coalesce("dup_group", "text_hash"))
+    rows = checkpointed(rows)
     pieces = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), ((F.col("size") - 1) / capacity).cast("int")))).select(
         "row_id", "doc_id", "text_hash", "source", "dup_group", "piece",
         (F.col("piece").cast("long") * capacity).alias("first_word"),
@@ -178,4 +198,5 @@ def sequences(docs: DataFrame, packed: DataFrame, id_col: str = "doc_id", text_c
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 words."""
-    return pack(spark.read.parquet(table_path(tables_dir, "documents")))
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    return pack(docs, near_duplicate_groups(docs))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from streetlens.llm import langid, lines, mixing, ngrams, packing, quality, substrings
-from tests.llm.corpus import WORD, documents, frame
+from tests.llm.corpus import WORD, documents, frame, words
 
 
 @pytest.fixture(scope="module")
@@ -190,6 +190,20 @@ def test_sequences_hold_every_word_once_without_conflicts(docs):
     assert texts == {i: t for i, t, *_ in documents() if i is not None and want[i]}
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng, rows = random.Random(4), []
+    for i in range(40):
+        tokens = words(rng, 1024)
+        changed = [f"changed{j}" if j % 50 == 25 else token for j, token in enumerate(tokens)]
+        rows += [(2 * i + j, " ".join(t), "en", None, 0, "", "", 0) for j, t in enumerate((tokens, changed))]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents"))
+    held = defaultdict(list)
+    for p in packing.packed_documents(spark, str(tmp_path)).collect():
+        held[p.bin].append(p.doc_id // 2)
+    assert sorted(x for pair in held.values() for x in pair) == sorted([*range(40)] * 2)
+    assert all(len(pair) == len(set(pair)) for pair in held.values())
+
+
 def test_best_fit_takes_the_tightest_bin_without_a_conflict():
     bins = packing.Bins(10)
     assert [bins.place(*x) for x in ((6, "a", 1), (7, "b", 2), (3, "b", 3), (3, "c", 2), (1, None, None))] == [(0, 0), (1, 0), (0, 6), (2, 0), (0, 9)]
