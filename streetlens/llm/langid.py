@@ -134,7 +134,7 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     best = int(scores.sum(0).argmax())
     gain = np.cumsum(scores - scores[:, [best]], axis=0)
     low = np.minimum(np.minimum.accumulate(np.vstack([gain[:1] * 0, gain[:-1]]), axis=0), 0)
-    if (gain - low).max() <= penalty:  # no run of words gains enough to pay for a switch
+    if (gain - low).max() <= penalty / 2:  # k runs pay for k - 1 switches, so two that gain half each can pay for one
         return np.full(len(scores), best)
     totals = [[0.0] * scores.shape[1]]
     for word in scores.tolist():

@@ -236,6 +236,7 @@ def test_span_search_equals_trying_every_path():
         value = lambda path: sum(scores[i, p] for i, p in enumerate(path)) - 4 * sum(a != b for a, b in zip(path[:-1], path[1:]))
         best = max(value(p) for p in itertools.product(range(3), repeat=7))
         assert math.isclose(value(langid.best_path(scores, 4.0)), best)
+    assert langid.best_path(np.array([[0.0, 9.0, -20.0], [0.0, -20.0, 9.0]]), 12.0).tolist() == [1, 2]
 
 
 def test_empty_tables(spark):
