@@ -46,7 +46,10 @@ def whole_record(parsed: Column, text: Column) -> Column:
     The parser also flags objects with a field of another type, and keeps what
     it read of some that are cut short. Only flagged texts are parsed again.
     """
-    return F.when(parsed["unparsed"].isNull() | F.try_parse_json(_as_field(text)).isNotNull(), parsed["record"])
+    # A case of its own, as Spark would evaluate both sides of an "or" for every text.
+    return F.when(parsed["unparsed"].isNull(), parsed["record"]).when(
+        F.try_parse_json(_as_field(text)).isNotNull(), parsed["record"]
+    )
 
 
 def record_field(record: Column, text: Column, field: T.StructField) -> Column:
@@ -59,7 +62,8 @@ def record_field(record: Column, text: Column, field: T.StructField) -> Column:
     if not isinstance(field.dataType, T.StringType):
         return value
     typed = F.try_variant_get(F.try_parse_json(text), f"$.{field.name}", "variant")
-    return F.when(~value.rlike(_NOT_QUOTED) | (F.schema_of_variant(typed) == "STRING"), value)
+    quoted = ~F.coalesce(value.rlike(_NOT_QUOTED), F.lit(False))
+    return F.when(quoted, value).when(F.schema_of_variant(typed) == "STRING", value)
 
 
 def select_fields(schema: T.StructType, fields: list[str] | None) -> T.StructType:

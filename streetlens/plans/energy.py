@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetlens.functions.numbers import round_hundredths
 from streetlens.functions.periods import is_daytime
 from streetlens.plans.inputs import energy_positions
 
@@ -29,10 +30,10 @@ def energy_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def energy_current(spark: SparkSession, tables_dir: str, nominal_voltage: float = NOMINAL_VOLTAGE) -> DataFrame:
     """Current derived as power over the nominal voltage, compared with the
-    reported one. Rounded to 2 decimals, halves to even; voltage is unused."""
+    reported one. Rounded to 2 decimals by its exact value; voltage is unused."""
     fields = ["sensor_id", "power_consumption", "current"]
     readings = energy_positions(spark, tables_dir, fields).where(F.col("power_consumption").isNotNull())
-    derived = F.bround(F.col("power_consumption") / F.lit(nominal_voltage), 2)
+    derived = round_hundredths(F.col("power_consumption") / F.lit(nominal_voltage))
     return readings.select(
         "partition",
         "offset",

@@ -58,15 +58,24 @@ def rule_hits_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alerts_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule hits in rush hours versus other hours, with the rate per reading.
 
-    Every rule has a row for either period; one without readings has no rate.
+    Every rule has a row for either period, if there are readings at all; a
+    period without readings has no rate. One pass: the counts of both periods
+    form a single row, which is then taken apart.
     """
     readings = traffic_positions(spark, tables_dir, [*TRAFFIC_METRICS, "timestamp"]).where(F.col("event_time").isNotNull())
     tagged = readings.withColumn("rush_hour", is_rush_hour("event_time"))
-    hits = anomalies.rule_hits_by_group(tagged, ["rush_hour"])
-    rules = F.array(*[F.lit(rule.type) for rule in anomalies.traffic_rules()])
-    every = spark.range(1).select(F.explode(rules).alias("rule")).select("rule", F.explode(F.array(F.lit(True), F.lit(False))).alias("rush_hour"))
-    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("readings", "hits")]
-    return every.join(hits, ["rule", "rush_hour"], "left").select("rule", "rush_hour", *counts, "hit_rate")
+    rules = anomalies.traffic_rules()
+    rush = F.col("rush_hour")
+    counts = [F.count("*").alias("total"), F.count_if(rush).alias("rush")]
+    for rule in rules:
+        counts += [F.count_if(rule.fired()).alias(rule.type), F.count_if(rule.fired() & rush).alias(f"rush_{rule.type}")]
+    totals = tagged.agg(*counts).where("total > 0")
+    rows = []
+    for rule in rules:
+        inside = F.col(f"rush_{rule.type}")
+        for flag, n, hits in ((True, F.col("rush"), inside), (False, F.col("total") - F.col("rush"), F.col(rule.type) - inside)):
+            rows.append(F.struct(F.lit(rule.type).alias("rule"), F.lit(flag).alias("rush_hour"), n.alias("readings"), hits.alias("hits")))
+    return totals.select(F.inline(F.array(*rows))).withColumn("hit_rate", F.try_divide("hits", "readings"))
 
 
 def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Periods, cells and number text."""
+"""Periods, cells, rounding and number text."""
 
 import datetime as dt
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
 
-from streetlens.functions import cell_coordinate, decimal_text, is_daytime, is_rush_hour
+from streetlens.functions import cell_coordinate, decimal_text, is_daytime, is_rush_hour, round_hundredths
 
 
 def test_rush_hour_and_daytime_edges(spark):
@@ -39,3 +40,18 @@ def test_decimal_text(spark):
     df = spark.createDataFrame([(24.5,), (130.0,), (10.0,), (0.1 + 0.2,), (47.7,)], "x double")
     assert [r[0] for r in df.select(decimal_text("x")).collect()] == ["24.5", "130.0", "10.0", "0.30000000000000004", "47.7"]
     assert df.select(F.lit(1)).count() == 5
+
+
+def test_decimal_text_never_has_an_exponent(spark):
+    cases = {10_000_000.0: "10000000.0", 12_345_678.25: "12345678.25", 1.5e20: "150000000000000000000.0", 0.0005: "0.0005", -0.000125: "-0.000125", 123456789.0: "123456789.0"}
+    df = spark.createDataFrame([(x,) for x in cases], "x double")
+    assert [r[0] for r in df.select(decimal_text("x")).collect()] == list(cases.values())
+
+
+def test_hundredths_are_rounded_by_the_exact_value(spark):
+    values = [2317.25 / 230, 3883.55 / 230, 0.125, 0.375, -0.125, 1.005, 0.0, 1e15 + 0.3, 9e300] + [w / 100 / 230 for w in range(50_000, 500_000, 37)]
+    df = spark.createDataFrame([(x,) for x in values], "x double")
+    exact = [float(Decimal(x).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) if abs(x) < 1e14 else x for x in values]
+    found = [r[0] for r in df.select(round_hundredths(df.x)).collect()]
+    assert found[:4] == [10.07, 16.89, 0.12, 0.38]
+    assert found == exact
