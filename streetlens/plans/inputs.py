@@ -61,6 +61,11 @@ def log_positions(envelope: DataFrame, topic: str, fields: list[str] | None = No
     return with_event_time(kept) if "timestamp" in names else kept
 
 
+def located(readings: DataFrame) -> DataFrame:
+    """``readings`` with ``location`` as two columns, ``latitude`` and ``longitude``."""
+    return readings.withColumns({c: F.col(f"location.{c}") for c in ("latitude", "longitude")}).drop("location")
+
+
 def traffic_positions(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> DataFrame:
     return topic_positions(spark, tables_dir, schemas.TRAFFIC_TOPIC, fields)
 

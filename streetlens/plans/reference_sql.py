@@ -39,8 +39,9 @@ def reference_sql(query: str) -> str | None:
     if not inputs:
         return head + body
     ctes = ",\n".join(_fragment(name) for name in inputs)
-    if body[:4].upper() == "WITH":
-        return f"{head}WITH {ctes},\n{body[4:].lstrip()}"
+    for start in ("WITH RECURSIVE", "WITH"):
+        if body.upper().startswith(start):
+            return f"{head}{start} {ctes},\n{body[len(start):].lstrip()}"
     return f"{head}WITH {ctes}\n{body}"
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from streetlens.functions.cells import cell_coordinate
 from streetlens.functions.periods import is_rush_hour
-from streetlens.operators import anomalies, forecast, windows
-from streetlens.plans.inputs import TRAFFIC_METRICS, traffic_positions
+from streetlens.operators import anomalies, forecast, incidents, windows
+from streetlens.plans.inputs import TRAFFIC_METRICS, located, traffic_positions
 from streetlens.session import checkpointed
 
 # Fields of the window, analytics and forecast jobs.
@@ -161,3 +161,13 @@ def congestion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     hourly = forecast.hourly_congestion(traffic_positions(spark, tables_dir, WINDOW_FIELDS))
     # One row per sensor and hour, read by two branches: materialize it once.
     return forecast.forecast_next_hour(checkpointed(hourly))
+
+
+def congestion_incidents(
+    spark: SparkSession, tables_dir: str, max_km: float = incidents.MAX_KM, max_seconds: int = incidents.MAX_SECONDS
+) -> DataFrame:
+    """Severe congestion readings grouped into incidents: one row per jam, with
+    its start, end, readings, sensors and lowest speed."""
+    fields = ["sensor_id", "average_speed", "congestion_level", "timestamp", "location"]
+    jams = incidents.jam_readings(located(traffic_positions(spark, tables_dir, fields)))
+    return incidents.congestion_incidents(jams, max_km, max_seconds)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.operators import weather
-from streetlens.plans.inputs import table, weather_positions
+from streetlens.operators import nearest_weather, weather
+from streetlens.plans.inputs import TRAFFIC_METRICS, located, table, traffic_positions, weather_positions
 
 
 def normalize_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +51,22 @@ def weather_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     for m in weather.WEATHER_METRICS:
         aggs += [F.min(m).alias(f"min_{m}"), F.avg(m).alias(f"avg_{m}"), F.max(m).alias(f"max_{m}")]
     return readings.groupBy("sensor_id", F.to_date("event_time").alias("event_date")).agg(*aggs)
+
+
+def traffic_with_weather(spark: SparkSession, tables_dir: str, max_age_seconds: int = nearest_weather.MAX_AGE_SECONDS) -> DataFrame:
+    """Every traffic reading with the weather at its place and time: that of the
+    nearest weather sensor with a complete reading less than an hour old."""
+    traffic = located(traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS, "timestamp", "location"]))
+    readings = located(weather_positions(spark, tables_dir, ["sensor_id", *weather.WEATHER_METRICS, "timestamp", "location"]))
+    return nearest_weather.with_nearest_weather(traffic, readings, max_age_seconds).select(
+        "partition",
+        "offset",
+        "sensor_id",
+        "event_time",
+        *TRAFFIC_METRICS,
+        "weather_partition",
+        "weather_offset",
+        "weather_sensor_id",
+        "distance_km",
+        *weather.WEATHER_METRICS,
+    )
