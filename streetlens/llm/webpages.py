@@ -242,7 +242,7 @@ def _host_templates(pages: DataFrame) -> DataFrame:
     classes = usual.groupBy("host", "pages", "low", "high").agg(
         F.count_if(F.col("kind") != TEXT).alias("elements"), F.collect_list(F.struct("token", "parent", "kind", "chars")).alias("template")
     )
-    sizes = counted.where("token = 0").select("host", F.col("pages").alias("all_pages"))
+    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
     templates = classes.where(F.col("elements") >= MIN_ELEMENTS).join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
     found = templates.select("host", "pages", slots("template").alias("s"))
     return found.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("pages", "s")), asc=False).alias("slots"))
