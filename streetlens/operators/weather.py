@@ -14,6 +14,8 @@ cell has very many readings.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,3 +140,47 @@ def source_mix(enriched: DataFrame) -> DataFrame:
         (F.col("observed") * F.lit(100.0) / total).alias("observed_pct"),
         (F.col("simulated") * F.lit(100.0) / total).alias("simulated_pct"),
     )
+
+
+def fetch_coverage(readings: DataFrame, feeds: dict[str, DataFrame], max_age_seconds: int = MAX_AGE_SECONDS) -> DataFrame:
+    """How well stored provider responses cover the weather readings of each cell and hour.
+
+    ``readings`` has ``event_time, latitude, longitude``; ``feeds`` maps a name to
+    observations (``normalize_fetches``). Output, for each feed, cell and hour with
+    readings: ``feed, cell_latitude, cell_longitude, hour_start, readings``, those
+    ``observed`` (an observation was at hand), ``covered_seconds`` of the hour
+    with one at hand, and ``available`` (any). ``max_age_seconds`` divides an hour.
+
+    In a slot as long as the maximum age, observations of the slot before serve
+    from its start, and its own to its end. So the latest of the former and the
+    earliest of the latter tell what is covered, however many there are.
+    """
+    width = max_age_seconds * 1_000_000
+    cell = ["cell_latitude", "cell_longitude"]
+    seen = reduce(DataFrame.unionByName, [o.select(F.lit(name).alias("feed"), *cell, F.unix_micros("fetched_at").alias("at")) for name, o in feeds.items()])
+    slots = seen.groupBy("feed", *cell, F.floor(F.col("at") / width).alias("slot")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    own = slots.select("feed", *cell, "slot", F.col("first").alias("since"), F.lit(None).cast("long").alias("until"))
+    carried = slots.select("feed", *cell, F.col("slot") + 1, F.lit(None).cast("long"), F.col("last") + width)
+    served = own.union(carried).groupBy("feed", *cell, "slot").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    start, end = F.col("slot") * width, (F.col("slot") + 1) * width
+    open_time = F.greatest(F.coalesce("since", end) - F.coalesce("until", start), F.lit(0))
+    hour = F.floor(F.col("slot") * max_age_seconds / 3600)
+    covered = served.groupBy("feed", *cell, hour.alias("hour")).agg((F.sum(width - open_time) / 1e6).alias("covered_seconds"))
+
+    placed = readings.dropna(subset=["event_time", "latitude", "longitude"]).select(
+        cell_coordinate("latitude").alias("cell_latitude"),
+        cell_coordinate("longitude").alias("cell_longitude"),
+        F.unix_micros("event_time").alias("at"),
+        F.explode(F.array(*[F.lit(name) for name in feeds])).alias("feed"),
+    )
+    placed = placed.withColumns({"slot": F.floor(F.col("at") / width), "hour": F.floor(F.col("at") / 3.6e9)})
+    observed = F.coalesce(F.col("at") >= F.col("since"), F.lit(False)) | F.coalesce(F.col("at") < F.col("until"), F.lit(False))
+    counted = (
+        placed.join(served, ["feed", *cell, "slot"], "left")
+        .groupBy("feed", *cell, "hour")
+        .agg(F.count("*").alias("readings"), F.count_if(observed).alias("observed"))
+    )
+    seconds = F.coalesce("covered_seconds", F.lit(0.0))
+    return counted.join(covered, ["feed", *cell, "hour"], "left").select(
+        "feed", *cell, F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "readings", "observed", seconds.alias("covered_seconds"), (seconds > 0).alias("available")
+    )

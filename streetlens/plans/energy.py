@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streetlens.functions.numbers import round_hundredths
 from streetlens.functions.periods import is_daytime
+from streetlens.operators import usage
 from streetlens.plans.inputs import energy_positions
 
 # Nominal mains voltage used to derive current from power.
@@ -45,3 +46,8 @@ def energy_current(spark: SparkSession, tables_dir: str, nominal_voltage: float
         "consistent",
         F.when(F.col("current").isNotNull(), F.abs(F.col("current") - F.col("derived_current")) < F.lit(CURRENT_TOLERANCE)),
     )
+
+
+def energy_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy used per sensor and date in kilowatt-hours, with the hours metered."""
+    return usage.energy_usage(energy_positions(spark, tables_dir, ["sensor_id", "power_consumption", "timestamp"]))

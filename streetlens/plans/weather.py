@@ -70,3 +70,11 @@ def traffic_with_weather(spark: SparkSession, tables_dir: str, max_age_seconds:
         "distance_km",
         *weather.WEATHER_METRICS,
     )
+
+
+def weather_fetch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather sensor cell and hour, how far either store of provider
+    responses had an observation at hand; explains the observed share in ``source_mix``."""
+    readings = located(weather_positions(spark, tables_dir, ["timestamp", "location"]))
+    feeds = {name: weather.normalize_fetches(table(spark, tables_dir, f"weather_{name}")) for name in ("fetches", "polls")}
+    return weather.fetch_coverage(readings, feeds)

@@ -14,6 +14,7 @@ TABLES = [
     "weather_log",
     "energy_log",
     "weather_fetches",
+    "weather_polls",
     "record_lines",
     "traffic_archive",
 ]

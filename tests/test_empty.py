@@ -13,6 +13,7 @@ EMPTY_SCHEMAS = {
     "weather_log": schemas.ENVELOPE,
     "energy_log": schemas.ENVELOPE,
     "weather_fetches": "fetch_id bigint, fetched_at timestamp, latitude double, longitude double, payload string",
+    "weather_polls": "fetch_id bigint, fetched_at timestamp, latitude double, longitude double, payload string",
     "record_lines": "line_no bigint, line string",
     "traffic_archive": "sensor_id string, sensor_type string, vehicle_count int, average_speed double, "
     "congestion_level string, timestamp string, partition int, offset bigint",
