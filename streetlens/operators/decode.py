@@ -52,6 +52,12 @@ def whole_record(parsed: Column, text: Column) -> Column:
     )
 
 
+def record_variant(text: Column) -> Column:
+    """The record as a variant, with whatever fields it has; null unless the text is one JSON object."""
+    record = F.try_variant_get(F.try_parse_json(_as_field(text)), "$.record", "variant")
+    return F.when(F.schema_of_variant(record).startswith("OBJECT"), record)
+
+
 def record_field(record: Column, text: Column, field: T.StructField) -> Column:
     """A field of a parsed record, null if it has another JSON type than declared.
 

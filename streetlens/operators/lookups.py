@@ -36,6 +36,12 @@ def at_or_after(starts: dict[int, int]) -> Column:
     return cond
 
 
+def after(ends: dict[int, int]) -> Column:
+    """Filter for rows beyond the last offset of their partition; all rows of partitions without one."""
+    new = ~F.col("partition").isin(list(ends)) if ends else F.lit(True)
+    return new | at_or_after({partition: offset + 1 for partition, offset in ends.items()})
+
+
 def sensor_history(readings: DataFrame, sensor_id: str, limit: int = 100) -> DataFrame:
     """One sensor's first ``limit`` rows by partition and offset, each with
     ``record_count``: the number of all its rows. Exact id match; no rows

@@ -54,8 +54,13 @@ def next_readings(
 def lineage_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic positions in the lineage layout: no location, with position."""
     use_utc(spark)
+    return lineage_rows(read_log_table(spark, tables_dir, schemas.TRAFFIC_TOPIC))
+
+
+def lineage_rows(log: DataFrame) -> DataFrame:
+    """``lineage_positions`` of a traffic log from anywhere."""
     fields = [c for c in schemas.LINEAGE_COLUMNS if c in schemas.TRAFFIC.names]
-    decoded = decode_log(read_log_table(spark, tables_dir, schemas.TRAFFIC_TOPIC), schemas.TRAFFIC, fields)
+    decoded = decode_log(log, schemas.TRAFFIC, fields)
     return distinct_positions(decoded.select("topic", *schemas.LINEAGE_COLUMNS)).select(*schemas.LINEAGE_COLUMNS)
 
 

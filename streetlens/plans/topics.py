@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens import schemas
-from streetlens.operators import quality, sensors, summaries
+from streetlens.operators import drift, quality, sensors, summaries
 from streetlens.operators.decode import decode_log, with_event_time
 from streetlens.functions.periods import is_daytime, is_rush_hour
 from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, log_envelopes, mixed_positions
@@ -149,3 +149,10 @@ def sensor_downtime(spark: SparkSession, tables_dir: str, min_gap_seconds: int =
     consecutive readings, by event time, for every topic."""
     readings = mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp"])
     return sensors.silent_periods(readings, min_gap_seconds)
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types each topic really carries, and whether its declared
+    schema has them; the others are dropped or read as null when decoding."""
+    use_utc(spark)
+    return drift.schema_drift(log_envelopes(spark, tables_dir), schemas.SCHEMA_OF_TOPIC)

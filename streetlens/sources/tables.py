@@ -7,6 +7,9 @@ under the table root. Publishing a version adds a small pointer file under
 later); the live version is the one the newest pointer names. Writing and
 publishing never overwrite or delete anything, so earlier versions stay
 readable until their owner removes them.
+
+A pointer may name several folders, one a line: the table is then all of them.
+That is how rows are added without writing the rest again.
 """
 
 from __future__ import annotations
@@ -27,22 +30,33 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     fs.write_new_text(spark, f"{root.rstrip('/')}/{_PUBLISHED}/{name}", version)
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the live version of the table at ``root`` (None if none)."""
+def current_parts(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the folders that make up the table at ``root`` (none if nothing is published)."""
     pointers = sorted(n for n in fs.list_names(spark, f"{root.rstrip('/')}/{_PUBLISHED}") if not n.startswith("."))
     if not pointers:
-        return None
-    name = fs.read_text(spark, f"{root.rstrip('/')}/{_PUBLISHED}/{pointers[-1]}")
-    return f"{root.rstrip('/')}/{name.strip()}" if name else None
+        return []
+    names = fs.read_text(spark, f"{root.rstrip('/')}/{_PUBLISHED}/{pointers[-1]}") or ""
+    return [name if "/" in name else f"{root.rstrip('/')}/{name}" for name in names.split("\n") if name]
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the live version of the table at ``root``, or of its last part (None if none)."""
+    return next(reversed(current_parts(spark, root)), None)
+
+
+def add_part(spark: SparkSession, root: str, part: str) -> None:
+    """Make ``part`` (a folder name under ``root``, or the path of a table kept
+    elsewhere) part of the table, in one step. Nothing else is written again."""
+    publish(spark, root, "\n".join([*current_parts(spark, root), part]))
 
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """The live version; ``schema`` reads a version of no rows as empty."""
-    path = current_version(spark, root)
-    if path is None:
+    parts = current_parts(spark, root)
+    if not parts:
         raise FileNotFoundError(f"no published version under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.parquet(*parts)
 
 
 def write_version(df: DataFrame, root: str) -> str:
