@@ -42,8 +42,8 @@ def after(ends: dict[int, int]) -> Column:
     return new | at_or_after({partition: offset + 1 for partition, offset in ends.items()})
 
 
-def sensor_history(readings: DataFrame, sensor_id: str, limit: int = 100) -> DataFrame:
-    """One sensor's first ``limit`` rows by partition and offset, each with
+def sensor_history(readings: DataFrame, sensor_id: str, limit: int | None = 100) -> DataFrame:
+    """One sensor's first ``limit`` rows by partition and offset (all when None), each with
     ``record_count``: the number of all its rows. Exact id match; no rows
     for an unknown sensor.
 
@@ -54,5 +54,5 @@ def sensor_history(readings: DataFrame, sensor_id: str, limit: int = 100) -> Dat
     """
     matches = checkpointed(readings.where(F.col("sensor_id") == F.lit(sensor_id)))
     count = matches.count()
-    first = matches.orderBy("partition", "offset").limit(limit)
+    first = matches if limit is None else matches.orderBy("partition", "offset").limit(limit)
     return first.withColumn("record_count", F.lit(count).cast("bigint"))

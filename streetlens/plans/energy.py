@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens.functions.numbers import round_hundredths
 from streetlens.functions.periods import is_daytime
-from streetlens.operators import usage
+from streetlens import schemas
+from streetlens.operators import baselines, usage
 from streetlens.plans.inputs import energy_positions
+from streetlens.session import checkpointed, use_utc
+from streetlens.sources.logs import read_log_table
 
 # Nominal mains voltage used to derive current from power.
 NOMINAL_VOLTAGE = 230.0
@@ -51,3 +56,13 @@ def energy_current(spark: SparkSession, tables_dir: str, nominal_voltage: float
 def energy_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy used per sensor and date in kilowatt-hours, with the hours metered."""
     return usage.energy_usage(energy_positions(spark, tables_dir, ["sensor_id", "power_consumption", "timestamp"]))
+
+
+def energy_forecast(spark: SparkSession, tables_dir: str, forecast_date: dt.date | None = None) -> DataFrame:
+    """Power per energy sensor and hour of ``forecast_date``, predicted from the
+    days before, next to what was measured. The default is the log's last date."""
+    use_utc(spark)
+    if forecast_date is None:
+        forecast_date = read_log_table(spark, tables_dir, schemas.ENERGY_TOPIC).agg(F.to_date(F.max("timestamp"))).first()[0] or dt.date.today()
+    readings = energy_positions(spark, tables_dir, ["sensor_id", "power_consumption", "timestamp"])
+    return baselines.hourly_forecast(checkpointed(readings), forecast_date)

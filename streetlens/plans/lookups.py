@@ -10,7 +10,7 @@ from streetlens import schemas
 from streetlens.operators import lookups
 from streetlens.operators.decode import decode_log, distinct_positions
 from streetlens.plans.inputs import TRAFFIC_METRICS, traffic_positions
-from streetlens.session import checkpointed, use_utc
+from streetlens.session import checkpointed, table_path, use_utc
 from streetlens.sources.logs import read_log_table
 
 
@@ -69,12 +69,18 @@ def sensor_history(spark: SparkSession, tables_dir: str, sensor_id: str = "TRAFF
     return lookups.sensor_history(lineage_positions(spark, tables_dir), sensor_id, limit)
 
 
-def stored_sensor_history(spark: SparkSession, snapshot_path: str, sensor_id: str, limit: int = 100) -> DataFrame:
+def stored_sensor_history(spark: SparkSession, snapshot_path: str, sensor_id: str, limit: int | None = 100) -> DataFrame:
     """``sensor_history`` from a stored snapshot with lineage columns. The
     sensor is a filter on the scan; nothing is decoded."""
     return lookups.sensor_history(spark.read.parquet(snapshot_path), sensor_id, limit)
 
 
+def stored_sensor_readings(spark: SparkSession, tables_dir: str, sensor_id: str = "TRAFFIC_0042") -> DataFrame:
+    """Every reading of one sensor in the stored archive, with their number.
+    An unknown sensor gives no rows, any other at least one."""
+    return stored_sensor_history(spark, table_path(tables_dir, "traffic_archive"), sensor_id, limit=None)
+
+
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A few decoded traffic rows (distinct positions), in no set order.
 

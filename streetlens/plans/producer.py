@@ -102,7 +102,7 @@ def deliver(records: DataFrame, write: Callable[[DataFrame], None], retries: int
     A topic goes out in ``batches`` writes. One that fails is tried again up to
     ``retries`` times; then its records count as failed and the others go on.
     More batches keep a fault that sticks to some records from failing a whole
-    topic. Sent records are counted by the write itself. With a sink that keeps
+    topic. ``write`` does its work in one action, which counts the sent records. With a sink that keeps
     parts of a failed write, as Kafka does, a record may arrive more than once.
     """
     outcomes = []

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlens import schemas
-from streetlens.operators import drift, quality, sensors, summaries
+from streetlens.operators import baselines, drift, quality, sensors, summaries
 from streetlens.operators.decode import decode_log, with_event_time
 from streetlens.functions.periods import is_daytime, is_rush_hour
 from streetlens.plans.inputs import ALL_TOPICS, UNION_COLUMNS, log_envelopes, mixed_positions
@@ -156,3 +156,15 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema has them; the others are dropped or read as null when decoding."""
     use_utc(spark)
     return drift.schema_drift(log_envelopes(spark, tables_dir), schemas.SCHEMA_OF_TOPIC)
+
+
+def unusual_readings(spark: SparkSession, tables_dir: str, max_deviations: float = 3.0) -> DataFrame:
+    """Metric values that are unusual for their own sensor at that hour of the
+    day, with the baseline they depart from."""
+    numeric = {t: [m for m in metrics if schemas.SCHEMA_OF_TOPIC[t][m].dataType.typeName() != "string"] for t, metrics in schemas.METRICS_OF_TOPIC.items()}
+    metrics = [m for names in numeric.values() for m in names]
+    readings = mixed_positions(spark, tables_dir, fields=["sensor_id", "timestamp", *metrics])
+    key = ["topic", "partition", "offset", "sensor_id", "event_time"]
+    values = readings.select(*key, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(key, metrics, "metric", "value")
+    found = baselines.unusual_readings(checkpointed(values.where("value IS NOT NULL")), max_deviations)
+    return found.select("topic", "partition", "offset", "metric", "sensor_id", "event_time", "value", "baseline_mean", "baseline_stddev", "deviations")
