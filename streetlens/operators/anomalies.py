@@ -103,12 +103,6 @@ def anomalies_column(rules: list[Rule] | None = None) -> Column:
     return F.array_compact(F.array(*[rule.anomaly() for rule in rules]))
 
 
-def with_rule_flags(df: DataFrame, rules: list[Rule] | None = None, prefix: str = "hit_") -> DataFrame:
-    """Add one boolean column per rule: ``hit_<type>``."""
-    rules = rules or traffic_rules()
-    return df.select("*", *[rule.fired().alias(prefix + rule.type) for rule in rules])
-
-
 def alerts(readings: DataFrame, rules: list[Rule] | None = None, keep: list[str] | None = None) -> DataFrame:
     """One nested alert per reading that breaks at least one rule.
 

@@ -50,12 +50,6 @@ def running_anomaly_totals(spark: SparkSession, tables_dir: str, size: int = WIN
     return sequence.window_rule_totals(full_window_messages(spark, tables_dir, size), size)
 
 
-def stream_monitor_report(spark: SparkSession, tables_dir: str, size: int = WINDOW_SIZE, top: int = 5) -> DataFrame:
-    """Batch form of the stream monitor: each full window's five busiest
-    sensors with the running rule totals at the window's end."""
-    return sequence.count_window_report(full_window_messages(spark, tables_dir, size), size, top)
-
-
 def late_rows(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Rows a streaming event-time window job drops as late.
 

@@ -14,19 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetlens import schemas
 from streetlens.session import new_work_path, table_path, use_utc
-from streetlens.sources import fs, tables
+from streetlens.sources import tables
 from streetlens.sources.logs import stream_log
 from streetlens.streaming import jobs
 from streetlens.streaming.state import read_sink
 
 
-def _sink_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of a file sink; empty when the stream never wrote a batch."""
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def _log_stream(spark: SparkSession, tables_dir: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
     return stream_log(spark, table_path(tables_dir, schemas.LOG_TABLE_OF_TOPIC[topic]), max_files_per_trigger)
@@ -38,7 +31,7 @@ def replay_safe_ingest(spark: SparkSession, tables_dir: str, root: str | None =
     envelopes = _log_stream(spark, tables_dir, schemas.TRAFFIC_TOPIC)
     query = jobs.start_replay_safe_ingest(envelopes, f"{root}/data", f"{root}/checkpoint")
     query.awaitTermination()
-    return _sink_rows(spark, f"{root}/data", jobs.INGEST_SCHEMA)
+    return read_sink(spark, f"{root}/data", jobs.INGEST_SCHEMA)
 
 
 def traffic_alert_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -47,7 +40,7 @@ def traffic_alert_stream(spark: SparkSession, tables_dir: str, root: str | None
     envelopes = _log_stream(spark, tables_dir, schemas.TRAFFIC_TOPIC)
     query = jobs.start_alert_stream(envelopes, f"{root}/data", f"{root}/checkpoint")
     query.awaitTermination()
-    return _sink_rows(spark, f"{root}/data", jobs.ALERT_SCHEMA)
+    return read_sink(spark, f"{root}/data", jobs.ALERT_SCHEMA)
 
 
 def live_sensor_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -85,8 +78,9 @@ def weather_enrich_stream(spark: SparkSession, tables_dir: str, root: str | None
     root = root or new_work_path(spark, "weather-stream")
     envelopes = _log_stream(spark, tables_dir, schemas.WEATHER_TOPIC)
     sink = f"{root}/data"
-    query = jobs.start_weather_enrich_stream(
+    query, step = jobs.start_weather_enrich_stream(
         envelopes, table_path(tables_dir, "weather_fetches"), sink, f"{root}/checkpoint"
     )
     query.awaitTermination()
+    step.revise()
     return read_sink(spark, sink, jobs.ENRICH_SCHEMA)

@@ -26,14 +26,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder), from metadata only."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getLength())
-
-
 def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     _, p = _fs_and_path(spark, path)
     return p.getParent().toString(), p.getName()

@@ -6,10 +6,9 @@ copies of a log position and decode the rest. Which positions have been seen
 is kept for good, one bit each, so a copy never counts twice and a message
 is never lost, however far its partition lags behind the others.
 
-* ``start_replay_safe_ingest``: decoded positions to a checkpointed Parquet
-  file sink; each position lands exactly once across replays and restarts.
+* ``start_replay_safe_ingest``: decoded positions to a Parquet sink; each position lands exactly once across replays and restarts.
 * ``start_alert_stream``: one nested alert per offending reading, appended
-  to a checkpointed Parquet sink.
+  to a Parquet sink.
 * ``start_live_summary``: per-sensor summary, republished as a new table
   version after every micro-batch.
 * ``start_congestion_window_stream``: 1-minute congestion windows with a
@@ -21,7 +20,7 @@ is never lost, however far its partition lags behind the others.
   the five busiest sensors of each full window with running rule totals,
   plus an alert per offending message.
 * ``start_weather_enrich_stream``: weather readings overlaid with the newest
-  same-cell observation under 10 minutes old.
+  same-cell observation under 10 minutes old, also one stored later.
 
 Restarting a job with the same checkpoint and state folders resumes where
 it stopped: the checkpoint holds the source position and Spark's operator
@@ -31,24 +30,19 @@ state, the state folders hold the ``foreachBatch`` state.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streetlens import schemas
 from streetlens.operators import anomalies, sequence, weather, windows
 from streetlens.operators.decode import decode_log, with_event_time
-from streetlens.operators.summaries import sensor_summary
 from streetlens.sources import tables
-from streetlens.streaming.state import BatchStore, append_batch, read_sink
+from streetlens.streaming.state import BatchStore, SeenPositions, append_batch, read_sink
 
-BLOCK_POSITIONS = 1 << 16
 AVAILABLE_NOW = {"availableNow": True}
 
 ALERT_SCHEMA = (
@@ -75,6 +69,10 @@ ENRICH_SCHEMA = (
     "partition INT, offset BIGINT, sensor_id STRING, event_time TIMESTAMP, temperature DOUBLE, humidity DOUBLE, "
     "pressure DOUBLE, wind_speed DOUBLE, source STRING, fetch_id BIGINT"
 )
+_READINGS = (
+    "partition INT, offset BIGINT, sensor_id STRING, event_time TIMESTAMP, latitude DOUBLE, longitude DOUBLE, "
+    "temperature DOUBLE, humidity DOUBLE, pressure DOUBLE, wind_speed DOUBLE"
+)
 # Column names of the alert and enrichment sinks, in schema order.
 ALERT_COLUMNS = ["partition", "offset", "sensor_id", "timestamp", "location", "metrics", "anomalies"]
 ENRICH_COLUMNS = [
@@ -96,37 +94,12 @@ WINDOW_FIELDS = ["sensor_id", "vehicle_count", "average_speed", "congestion_leve
 SUMMARY_FIELDS = ["sensor_id", "vehicle_count", "average_speed"]
 
 
-def first_copies(envelopes: DataFrame) -> DataFrame:
-    """The stream with each log position once, over all micro-batches.
-
-    State is a bitmap for each block of ``BLOCK_POSITIONS`` offsets of a
-    partition; a micro-batch reads and writes only the blocks it touches.
-    """
-
-    columns = envelopes.columns
-
-    def unseen(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bits = np.frombuffer(state.get[0], np.uint8) if state.exists else np.zeros(BLOCK_POSITIONS // 8, np.uint8)
-        seen = np.unpackbits(bits).astype(bool)
-        for frame in frames:
-            at = frame["offset"].to_numpy() % BLOCK_POSITIONS
-            new = ~seen[at] & ~frame["offset"].duplicated().to_numpy()
-            seen[at] = True
-            yield frame.loc[new, columns]
-        state.update((np.packbits(seen).tobytes(),))
-
-    blocks = envelopes.withColumn("block", F.floor(F.col("offset") / BLOCK_POSITIONS))
-    return blocks.groupBy("topic", "partition", "block").applyInPandasWithState(
-        unseen, envelopes.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def decoded_stream(envelopes: DataFrame, schema: T.StructType, fields: list[str] | None = None) -> DataFrame:
-    """Decode a log stream (only ``fields`` when given), each position once."""
-    decoded = decode_log(first_copies(envelopes), schema, fields)
+    """Decode a log stream (only ``fields`` when given), copies included."""
+    decoded = decode_log(envelopes, schema, fields)
     names = [n for n in schema.names if fields is None or n in fields]
-    once = decoded.select("topic", "partition", "offset", "log_time", *names)
-    return with_event_time(once) if "timestamp" in names else once
+    rows = decoded.select("topic", "partition", "offset", "log_time", *names)
+    return with_event_time(rows) if "timestamp" in names else rows
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
@@ -134,13 +107,28 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
     return w.trigger(**(trigger or AVAILABLE_NOW))
 
 
+def start_steps(readings: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Hand each micro-batch of a decoded stream to ``step``, with every log position once over the whole stream.
+
+    The positions seen are kept beside the checkpoint, in ``<checkpoint>-positions``.
+    """
+    seen = SeenPositions(BatchStore(readings.sparkSession, f"{checkpoint.rstrip('/')}-positions"))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        step(seen.first_copies(batch, batch_id), batch_id)
+        batch.unpersist()
+
+    return _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(run).start()
+
+
 def start_replay_safe_ingest(
     envelopes: DataFrame,
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Decoded traffic positions, location flattened, to a Parquet file sink."""
+    """Decoded traffic positions, location flattened, to a Parquet sink partitioned by batch id."""
     rows = decoded_stream(envelopes, schemas.TRAFFIC).select(
         "topic",
         "partition",
@@ -154,7 +142,7 @@ def start_replay_safe_ingest(
         F.col("location.latitude").alias("latitude"),
         F.col("location.longitude").alias("longitude"),
     )
-    return _writer(rows, checkpoint, trigger).format("parquet").option("path", sink).outputMode("append").start()
+    return start_steps(rows, lambda batch, batch_id: append_batch(batch, sink, batch_id), checkpoint, trigger)
 
 
 def start_alert_stream(
@@ -166,15 +154,19 @@ def start_alert_stream(
 ) -> StreamingQuery:
     """Nested alerts of offending traffic readings, appended to a sink.
 
-    ``sink_format`` is ``parquet`` (a durable, exactly-once file sink at
-    ``sink``) or ``console`` (prints each micro-batch's alerts; for
-    watching a stream, not for keeping it).
+    ``sink_format`` is ``parquet`` (a durable sink at ``sink``, partitioned by
+    batch id, in which each alert lands once) or ``console`` (prints each
+    micro-batch's first alerts; for watching a stream, not for keeping it).
     """
-    alerts = anomalies.alerts(decoded_stream(envelopes, schemas.TRAFFIC, ALERT_FIELDS))
-    writer = _writer(alerts, checkpoint, trigger).outputMode("append")
-    if sink_format == "console":
-        return writer.format("console").option("truncate", "false").start()
-    return writer.format("parquet").option("path", sink).start()
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        alerts = anomalies.alerts(batch)
+        if sink_format == "console":
+            alerts.show(truncate=False)
+        else:
+            append_batch(alerts, sink, batch_id)
+
+    return start_steps(decoded_stream(envelopes, schemas.TRAFFIC, ALERT_FIELDS), step, checkpoint, trigger)
 
 
 def start_congestion_windows_watermarked(
@@ -230,19 +222,41 @@ def start_live_summary(
 ) -> StreamingQuery:
     """Per-sensor traffic summary, republished after every micro-batch.
 
-    The aggregate's state lives in the checkpoint (one entry per sensor).
-    Each batch writes the complete summary as a new version of the table at
-    ``table_root`` and then switches the table's pointer to it. A batch that
-    runs again writes another version, as readers may still use the first.
+    Counts and sums per sensor are carried from batch to batch in
+    ``<checkpoint>-totals``. Each batch writes the complete summary as a new
+    version of the table at ``table_root`` and then switches the table's pointer to it. A
+    batch that runs again writes another version, as readers may still use the first.
     """
-    summary = sensor_summary(decoded_stream(envelopes, schemas.TRAFFIC, SUMMARY_FIELDS))
+    store = BatchStore(envelopes.sparkSession, f"{checkpoint.rstrip('/')}-totals")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy("sensor_id").agg(
+            F.count("*").alias("records"),
+            F.count("vehicle_count").alias("n_vehicles"),
+            F.sum("vehicle_count").alias("vehicles"),
+            F.count("average_speed").alias("n_speeds"),
+            F.sum("average_speed").alias("speeds"),
+            F.max("vehicle_count").alias("max_vehicles"),
+        )
+        before = store.latest_before("totals", batch_id)
+        if before is not None:
+            both = new.unionByName(store.read("totals", before, new.schema))
+            sums = [F.sum(c).alias(c) for c in ("records", "n_vehicles", "vehicles", "n_speeds", "speeds")]
+            new = both.groupBy("sensor_id").agg(*sums, F.max("max_vehicles").alias("max_vehicles"))
+        store.write(new, "totals", batch_id)
+        totals = store.read("totals", batch_id, new.schema)
+        summary = totals.select(
+            "sensor_id",
+            F.col("records").alias("total_records"),
+            F.try_divide("vehicles", "n_vehicles").alias("avg_vehicles"),
+            F.try_divide("speeds", "n_speeds").alias("avg_speed"),
+            "max_vehicles",
+        )
         name = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-        batch.write.parquet(f"{table_root.rstrip('/')}/{name}")
+        summary.write.parquet(f"{table_root.rstrip('/')}/{name}")
         tables.publish(batch.sparkSession, table_root, name)
 
-    return _writer(summary, checkpoint, trigger).outputMode("complete").foreachBatch(publish).start()
+    return start_steps(decoded_stream(envelopes, schemas.TRAFFIC, SUMMARY_FIELDS), step, checkpoint, trigger)
 
 
 _OPEN_WINDOWS = T.StructType(
@@ -355,9 +369,7 @@ def start_congestion_window_stream(
 ) -> tuple[StreamingQuery, CongestionWindowStep]:
     """Start the window stream; windows land in ``<root>/windows``."""
     step = CongestionWindowStep(envelopes.sparkSession, root)
-    readings = decoded_stream(envelopes, schemas.TRAFFIC, WINDOW_FIELDS)
-    query = _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
-    return query, step
+    return start_steps(decoded_stream(envelopes, schemas.TRAFFIC, WINDOW_FIELDS), step, checkpoint, trigger), step
 
 
 _MONITOR_META = T.StructType(
@@ -454,42 +466,55 @@ def start_stream_monitor(
     """Start the count-window monitor; reports land in ``<root>/windows`` and
     alerts in ``<root>/alerts``."""
     step = StreamMonitorStep(envelopes.sparkSession, root, size)
-    readings = decoded_stream(envelopes, schemas.TRAFFIC, ALERT_FIELDS)
-    query = _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
-    return query, step
+    return start_steps(decoded_stream(envelopes, schemas.TRAFFIC, ALERT_FIELDS), step, checkpoint, trigger), step
 
 
 class WeatherEnrichStep:
     """``foreachBatch`` step: overlay each batch of weather readings with the
     stored observations. Only observations from the batch's time range (less
-    the maximum age) are read, and the filter reaches the Parquet scan."""
+    the maximum age) are read, and the filter reaches the Parquet scan.
+
+    A provider response may be stored after the readings it serves. So each batch
+    keeps its readings and how many responses it saw for its hours, and
+    ``revise`` overlays those batches again for which there are more by now.
+    """
 
-    def __init__(self, fetches_path: str, sink: str, max_age_seconds: int = weather.MAX_AGE_SECONDS):
+    def __init__(self, spark: SparkSession, fetches_path: str, sink: str, root: str, max_age_seconds: int = weather.MAX_AGE_SECONDS):
+        self.store = BatchStore(spark, root)
         self.fetches_path = fetches_path
         self.sink = sink
         self.max_age = max_age_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        readings = batch.select(
-            "partition",
-            "offset",
-            "sensor_id",
-            "event_time",
-            F.col("location.latitude").alias("latitude"),
-            F.col("location.longitude").alias("longitude"),
-            *weather.WEATHER_METRICS,
-        ).persist()
-        lo, hi = readings.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("event_time"))).first()
-        fetches = spark.read.parquet(self.fetches_path)
-        if lo is not None:
-            fetches = fetches.where(
-                (F.col("fetched_at") >= F.timestamp_micros(F.lit(lo - self.max_age * 1_000_000)))
-                & (F.col("fetched_at") <= F.timestamp_micros(F.lit(hi)))
-            )
+        location = [F.col(f"location.{c}").alias(c) for c in ("latitude", "longitude")]
+        self.store.write(batch.select("partition", "offset", "sensor_id", "event_time", *location, *weather.WEATHER_METRICS), "readings", batch_id)
+        self._enrich(batch_id)
+
+    def _enrich(self, batch_id: int) -> None:
+        readings = self.store.read("readings", batch_id, _READINGS)
+        oldest = F.min("event_time") - F.expr(f"INTERVAL {self.max_age} SECONDS")
+        since, until = readings.agg(F.date_trunc("hour", oldest), F.date_trunc("hour", F.max("event_time")) + F.expr("INTERVAL 1 HOUR")).first()
+        fetches = self.store.spark.read.parquet(self.fetches_path).where((F.col("fetched_at") >= F.lit(since)) & (F.col("fetched_at") < F.lit(until)))
+        # Counted before they are used: what arrives in between is found by the next revision.
+        span = F.lit(since).cast("timestamp").alias("since"), F.lit(until).cast("timestamp").alias("until")
+        self.store.write(fetches.agg(F.count("*").alias("n")).select("n", *span), "responses", batch_id)
         enriched = weather.weather_overlay(readings, weather.normalize_fetches(fetches), self.max_age)
         append_batch(enriched.select(*ENRICH_COLUMNS), self.sink, batch_id)
-        readings.unpersist()
+
+    def revise(self) -> list[int]:
+        """Overlay again the batches that responses stored since can reach; returns their ids.
+
+        One number for each hour with responses, and one row for each batch, come to the driver.
+        """
+        fetches = self.store.spark.read.parquet(self.fetches_path)
+        hourly = fetches.groupBy(F.date_trunc("hour", "fetched_at").alias("hour")).count().collect()
+        late = []
+        for batch_id in self.store.batches("responses"):
+            seen = self.store.read("responses", batch_id, "n LONG, since TIMESTAMP, until TIMESTAMP").first()
+            if seen.since and sum(r["count"] for r in hourly if seen.since <= r.hour < seen.until) != seen.n:
+                self._enrich(batch_id)
+                late.append(batch_id)
+        return late
 
 
 def start_weather_enrich_stream(
@@ -498,10 +523,10 @@ def start_weather_enrich_stream(
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, WeatherEnrichStep]:
     """Start the weather enrichment stream; enriched rows land in ``sink``,
-    partitioned by batch id."""
-    step = WeatherEnrichStep(fetches_path, sink)
+    partitioned by batch id. Call the step's ``revise`` when the stream ends, or
+    from time to time, to take in provider responses that were stored late."""
+    step = WeatherEnrichStep(envelopes.sparkSession, fetches_path, sink, f"{checkpoint.rstrip('/')}-readings")
     fields = ["sensor_id", *weather.WEATHER_METRICS, "timestamp", "location"]
-    readings = decoded_stream(envelopes, schemas.WEATHER, fields)
-    return _writer(readings, checkpoint, trigger).outputMode("append").foreachBatch(step).start()
+    return start_steps(decoded_stream(envelopes, schemas.WEATHER, fields), step, checkpoint, trigger), step

@@ -15,6 +15,7 @@ outputs, so each result lands exactly once.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,51 @@ class BatchStore:
     def latest(self, name: str) -> int | None:
         return self.latest_before(name, None)
 
+    def batches(self, name: str) -> list[int]:
+        """Ids of all complete batches of table ``name``."""
+        matches = (_BATCH_DIR.match(entry) for entry in fs.list_names(self.spark, f"{self.root}/{name}"))
+        return sorted(i for i in (int(m.group(1)) for m in matches if m) if self._is_written(name, i))
+
+
+class SeenPositions:
+    """Which log positions a stream has met, one bit each, kept for good.
+
+    Each batch stores the bits of its own positions, as bitmaps of 32,768
+    offsets of a partition. Every ``merge_every`` batches all of them are merged
+    into one table, so a batch reads that and the few stored since. Runs of
+    seen positions are runs of ones, which Parquet keeps in next to no space.
+    """
+
+    _POSITION = ["topic", "partition"]
+    _SCHEMA = "topic string, partition int, block long, bits binary"
+
+    def __init__(self, store: BatchStore, merge_every: int = 20):
+        self.store = store
+        self.merge_every = merge_every
+
+    def _before(self, batch_id: int) -> DataFrame:
+        merged = self.store.latest_before("merged", batch_id)
+        names = [("merged", merged)] if merged is not None else []
+        names += [("met", i) for i in range(0 if merged is None else merged + 1, batch_id)]
+        frames = [self.store.read(name, i, self._SCHEMA) for name, i in names]
+        return reduce(DataFrame.union, frames, self.store.spark.createDataFrame([], self._SCHEMA))
+
+    def first_copies(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of ``batch`` whose position no earlier batch had, each position
+        once. ``batch`` is read more than once; copies are exact copies."""
+        key = [*self._POSITION, "block"]
+        placed = batch.withColumns({"block": F.bitmap_bucket_number("offset"), "bit": F.bitmap_bit_position("offset")})
+        self.store.write(placed.groupBy(*key).agg(F.bitmap_construct_agg("bit").alias("bits")), "met", batch_id)
+        met = self.store.read("met", batch_id, self._SCHEMA)
+        before = self._before(batch_id)
+        known = before.join(met.select(*key), key, "left_semi").groupBy(*key).agg(F.bitmap_or_agg("bits").alias("bits"))
+        if batch_id % self.merge_every == self.merge_every - 1:
+            self.store.write(before.union(met).groupBy(*key).agg(F.bitmap_or_agg("bits").alias("bits")), "merged", batch_id)
+        byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        is_set = F.call_function("getbit", byte, (F.col("bit") % 8).cast("int")) == 1
+        new = placed.join(known, key, "left").where(F.col("bits").isNull() | ~is_set)
+        return new.select(*batch.columns).distinct()
+
 
 def append_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of a sink partitioned by batch id.

@@ -10,6 +10,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from streetlens.plans import lookups, traffic
 from streetlens.plans.reference_sql import available
@@ -42,6 +43,20 @@ def test_plan_shape(spark, tiny_tables, name):
             assert "Aggregate" in child, f"{name}: single-partition exchange over {child.strip()[:80]}"
 
 
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_streams_run_no_python(spark, tiny_tables, name, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(self, path, *args, **options):
+        plans.append(_plan(self._df))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    plan_function(name)(spark, tiny_tables)
+    assert len(plans) >= 2
+    assert not re.search(r"Python|Pandas|Arrow|CartesianProduct|BroadcastNestedLoopJoin", "".join(plans))
+
+
 def _formatted(df) -> str:
     mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     return df._jdf.queryExecution().explainString(mode)

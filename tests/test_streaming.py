@@ -6,10 +6,11 @@ streamed, the job stops, the other two land, and the job resumes from its
 checkpoint. The final output must equal the reference result over the log.
 """
 
+import json
 import os
 import tempfile
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -20,7 +21,8 @@ from streetlens.plans.reference_sql import reference_sql
 from streetlens.sources.logs import read_log, stream_log
 from streetlens.sources import tables
 from streetlens.streaming import jobs
-from streetlens.streaming.state import read_sink
+from streetlens.streaming.state import BatchStore, SeenPositions, read_sink
+from tests.builders import envelopes
 from tests.compare import duckdb_rows, mismatch, spark_rows
 
 CHUNKS = 4
@@ -91,8 +93,8 @@ def test_jobs_resume_and_match_the_batch_result(spark, landing, tiny_tables):
 
     batches = [p for p in os.listdir(f"{monitor_root}/windows") if p.startswith("batch_id=")]
     assert len(batches) >= 3, batches
-    _expect(spark, "replay_safe_ingest", spark.read.parquet(f"{root}/ingest"), tiny_tables)
-    _expect(spark, "traffic_alert_stream", spark.read.schema(jobs.ALERT_SCHEMA).parquet(f"{root}/alerts"), tiny_tables)
+    _expect(spark, "replay_safe_ingest", read_sink(spark, f"{root}/ingest", jobs.INGEST_SCHEMA), tiny_tables)
+    _expect(spark, "traffic_alert_stream", read_sink(spark, f"{root}/alerts", jobs.ALERT_SCHEMA), tiny_tables)
     _expect(spark, "live_sensor_summary", tables.read_current(spark, f"{root}/live"), tiny_tables)
     _expect(spark, "traffic_stream_monitor", steps["monitor"].report(spark), tiny_tables)
     _expect(spark, "congestion_window_stream", steps["windows"].final_windows(spark), tiny_tables)
@@ -104,7 +106,7 @@ def test_builtin_watermark_closes_windows_between_batches(spark):
     """Spark's own watermark: one file per micro-batch, 5 s delay."""
     import datetime as dt
 
-    from tests.builders import envelopes, traffic_record
+    from tests.builders import traffic_record
 
     folder = tempfile.mkdtemp(prefix="streetlens-watermark-")
     base = dt.datetime(2026, 3, 4, 10, 0, 0)
@@ -154,3 +156,50 @@ def test_lagging_partitions_land_in_full_and_replays_once(spark, tmp_path):
     run()
     found = sorted((r.partition, r.offset) for r in spark.read.parquet(str(tmp_path / "sink")).collect())
     assert found == [(p, o) for p in (0, 1) for o in range(8)] + [(1, 70_000)]
+
+
+def test_positions_are_remembered_over_merges_and_repeated_batches(spark, tmp_path):
+    seen = SeenPositions(BatchStore(spark, str(tmp_path)), merge_every=3)
+    met = set()
+    for batch_id in range(8):
+        rows = [("t", p, o) for p in range(2) for o in (*range(batch_id * 5, batch_id * 5 + 9), 0, 32_768 * batch_id, 32_768 * batch_id + 1)]
+        batch = spark.createDataFrame(rows * 2, "topic string, partition int, offset long")
+        for _ in range(1 + batch_id % 2):  # a batch that is run again finds the same
+            found = [tuple(r) for r in seen.first_copies(batch, batch_id).collect()]
+            assert sorted(found) == sorted(set(rows) - met)
+        met |= set(rows)
+    assert seen.store.batches("merged") == [2, 5]
+
+
+def _weather(second):
+    """A weather reading made up for the test, some seconds after eight."""
+    value = json.dumps({"sensor_id": "W", "temperature": 1.0, "timestamp": f"2026-03-04T08:{second // 60:02}:{second % 60:02}", "location": {"latitude": 40.5, "longitude": 28.5}})
+    return 0, second, datetime(2026, 3, 4, 8) + timedelta(seconds=second), value
+
+
+def test_a_provider_response_stored_late_still_counts(spark, tmp_path):
+    log, fetches = str(tmp_path / "log"), str(tmp_path / "fetches")
+    payload = '{"main": {"temp": %s, "humidity": 2, "pressure": 3}, "wind": {"speed": 4}}'
+
+    def store(fetch_id, minute):
+        row = (fetch_id, datetime(2026, 3, 4, 8, minute), 40.5, 28.5, payload % fetch_id)
+        spark.createDataFrame([row], "fetch_id long, fetched_at timestamp, latitude double, longitude double, payload string").write.mode("append").parquet(fetches)
+
+    def run(*seconds):
+        envelopes(spark, [_weather(s) for s in seconds], schemas.WEATHER_TOPIC).coalesce(1).write.mode("append").parquet(log)
+        query, step = jobs.start_weather_enrich_stream(stream_log(spark, log), fetches, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        return step
+
+    def found():
+        return {r.offset: r.fetch_id for r in read_sink(spark, str(tmp_path / "sink"), jobs.ENRICH_SCHEMA).collect()}
+
+    store(10, 0)
+    run(30, 1200)
+    store(11, 19)  # serves the second reading, but is stored after its batch
+    time.sleep(1.1)
+    step = run(1230)
+    assert found() == {30: 10, 1200: None, 1230: 11}
+    assert step.revise() == [0]
+    assert found() == {30: 10, 1200: 11, 1230: 11}
+    assert step.revise() == []
