@@ -20,10 +20,10 @@ from streetlens.llm.texthash import mix
 from streetlens.session import checkpointed, table_path
 
 MIN_COSINE = 0.93
-#: Tables, neighbouring cells probed in each, and cells per standard deviation
-#: of a projected coordinate. Two vectors of cosine 0.93 then share a cell with
-#: a probability over 0.99.
-TABLES, PROBES, SCALE = 6, 3, 0.53
+#: Tables, neighbouring points probed for each projection, and lattice steps per
+#: standard deviation of a projected coordinate. Two vectors of cosine 0.93 then share a
+#: cell with a probability over 0.999, and two random ones with less than 0.01.
+TABLES, PROBES, SCALE = 20, 1, 0.5
 
 
 @cache
@@ -53,22 +53,32 @@ def nearest_lattice_point(x: np.ndarray) -> np.ndarray:
     return np.where((((x - whole) ** 2).sum(1) <= ((x - half) ** 2).sum(1))[:, None], whole, half)
 
 
+def _near_points(vectors: np.ndarray, seed: list[int], probes: int, scale: float) -> np.ndarray:
+    """Hashes of the lattice point nearest to a random projection of each vector, and of the next ones around it."""
+    rng = np.random.default_rng(seed)
+    x = vectors @ rng.normal(size=(vectors.shape[1], 8)) * scale + rng.random(8)
+    home = nearest_lattice_point(x)
+    closest = np.argsort(-(x - home) @ _neighbours().T, axis=1)[:, :probes]
+    points = np.concatenate([home[:, None], home[:, None] + _neighbours()[closest]], axis=1)
+    doubled = np.round(points * 2).astype(np.int64).astype(np.uint64)
+    key = np.zeros(doubled.shape[:2], np.uint64)
+    for i in range(8):
+        key = mix(key + doubled[:, :, i])
+    return key
+
+
 def lattice_cells(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES, scale: float = SCALE) -> np.ndarray:
-    """For unit vectors, the hashes of the cells they fall in or lie close to: ``tables * (1 + probes)`` each."""
+    """For unit vectors, the hashes of the cells they fall in or lie close to: ``tables * (1 + probes) ** 2`` each.
+
+    A cell is a pair of lattice points from two projections, which keeps apart
+    far more vectors than a finer lattice would.
+    """
     n, dim = vectors.shape
     out = []
     for table in range(tables):
-        rng = np.random.default_rng([dim, table])
-        x = vectors @ rng.normal(size=(dim, 8)) * scale + rng.random(8)
-        home = nearest_lattice_point(x)
-        closest = np.argsort(-(x - home) @ _neighbours().T, axis=1)[:, :probes]
-        cells = np.concatenate([home[:, None], home[:, None] + _neighbours()[closest]], axis=1)
-        doubled = np.round(cells * 2).astype(np.int64).astype(np.uint64)
-        key = np.full(doubled.shape[:2], table, np.uint64)
-        for i in range(8):
-            key = mix(key + doubled[:, :, i])
-        out.append(key)
-    return np.concatenate(out, axis=1).view(np.int64) if n else np.zeros((0, tables * (1 + probes)), np.int64)
+        first, second = (_near_points(vectors, [dim, table, part], probes, scale) for part in (0, 1))
+        out.append(mix(mix(first + np.uint64(table))[:, :, None] + second[:, None, :]).reshape(n, -1))
+    return np.concatenate(out, axis=1).view(np.int64) if n else np.zeros((0, tables * (1 + probes) ** 2), np.int64)
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -137,9 +147,11 @@ def link_embeddings(
     def count(task: pa.Table) -> dict[str, np.ndarray]:
         return {"node": task["node"].to_numpy(), "n": linked(task) @ task["copies"].to_numpy()}
 
-    near = classes.select("node", "vector", "label", F.explode(_cells_of(F.col("vector"))).alias("near"))
-    near = near.select("node", "vector", F.xxhash64("label", F.size("vector"), "near").alias("cell"))
-    groups = checkpointed(least_ids(classes, by_task(meeting(near, "cell", "node"), link, "a long, b long")))
+    near = classes.select("node", "label", F.size("vector").alias("size"), F.explode(_cells_of(F.col("vector"))).alias("near"))
+    near = checkpointed(near.select("node", F.xxhash64("label", "size", "near").alias("cell")))
+    # Vectors go only where two of them meet.
+    met = meeting(near, "cell", "node").select("node", "task", "side").join(classes.select("node", "vector"), "node")
+    groups = checkpointed(least_ids(classes, by_task(met, link, "a long, b long")))
     members = classes.join(groups, "node").select("node", "copies", "vector", "component")
     links = by_task(meeting(members, "component", "node"), count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
     found = classes.select("content", "node", "first", "copies").join(groups, "node", "left").join(links, "node", "left")
