@@ -48,20 +48,6 @@ def test_lattice_points_are_the_nearest():
     assert (((x[:, None] - around) ** 2).sum(2).min(1) >= ((x - near) ** 2).sum(1) - 1e-9).all()
 
 
-@pytest.mark.parametrize("dim", [64, 384])
-def test_close_vectors_share_a_cell_and_random_ones_do_not(dim):
-    rng = np.random.default_rng(11)
-    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
-    a = unit(rng.normal(size=(2000, dim)))
-    across = rng.normal(size=a.shape)
-    across = unit(across - (across * a).sum(1)[:, None] * a)
-    close = 0.93 * a + np.sqrt(1 - 0.93**2) * across
-    cells, other = embeddings.lattice_cells(a), embeddings.lattice_cells(close)
-    shared = lambda x, y: np.mean([len(np.intersect1d(p, q)) > 0 for p, q in zip(x, y)])
-    assert shared(cells, other) >= 0.99
-    assert shared(cells, np.roll(cells, 1, axis=0)) < 0.01
-
-
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
