@@ -72,3 +72,38 @@ def congestion_counts(readings: DataFrame, time_column: str = "event_time") -> D
         .agg(F.count(F.lit(1)).alias("readings"), F.count_if(high_congestion()).alias("high_congestion_count"))
         .where(F.col("high_congestion_count") > 0)
     )
+
+
+def window_corrections(complete: DataFrame, streamed: DataFrame, late: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """Windows of ``complete`` that ``streamed`` lacks or reports with other values.
+
+    Both are as ``congestion_windows`` returns them; ``late`` has the readings
+    that the stream left out (``sensor_id, window_end``), and only their windows
+    can differ. ``status`` is ``missed`` or ``changed``. Means within a relative
+    1e-9 are equal, so another order of summing makes no row.
+    """
+    measures = ["avg_vehicle_count", "avg_speed", "high_congestion_count"]
+    start = F.timestamp_micros(F.unix_micros("window_end") - window_seconds * 1_000_000)
+    left_out = late.groupBy(F.col("sensor_id").alias("late_id"), start.alias("late_start")).agg(F.count("*").alias("late_readings"))
+    seen = streamed.select(
+        F.col("sensor_id").alias("seen_id"), F.col("window_start").alias("seen_start"), *[F.col(m).alias(f"streamed_{m}") for m in measures]
+    )
+
+    def same_window(name: str) -> Column:
+        return F.col("sensor_id").eqNullSafe(F.col(f"{name}_id")) & (F.col("window_start") == F.col(f"{name}_start"))
+
+    def same_mean(name: str) -> Column:
+        ours, theirs = F.col(name), F.col(f"streamed_{name}")
+        close = F.abs(ours - theirs) <= 1e-9 * F.greatest(F.abs(ours), F.abs(theirs))
+        return F.coalesce(close, ours.isNull() & theirs.isNull())
+
+    same = same_mean("avg_vehicle_count") & same_mean("avg_speed") & (F.col("high_congestion_count") == F.col("streamed_high_congestion_count"))
+    missed = F.col("seen_start").isNull()
+    both = complete.join(left_out, same_window("late")).join(seen, same_window("seen"), "left").where(missed | ~same)
+    return both.select(
+        "sensor_id",
+        "window_start",
+        F.when(missed, "missed").otherwise("changed").alias("status"),
+        "late_readings",
+        *[c for m in measures for c in (m, f"streamed_{m}")],
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streetlens.functions.numbers import round_hundredths
 from streetlens.functions.periods import is_daytime
 from streetlens import schemas
-from streetlens.operators import baselines, usage
+from streetlens.operators import baselines, peaks, usage
 from streetlens.plans.inputs import energy_positions
 from streetlens.session import checkpointed, use_utc
 from streetlens.sources.logs import read_log_table
@@ -58,6 +58,11 @@ def energy_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.energy_usage(energy_positions(spark, tables_dir, ["sensor_id", "power_consumption", "timestamp"]))
 
 
+def peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date the highest power drawn by all sensors together, and when."""
+    return peaks.peak_load(energy_positions(spark, tables_dir, ["sensor_id", "power_consumption", "timestamp"]))
+
+
 def energy_forecast(spark: SparkSession, tables_dir: str, forecast_date: dt.date | None = None) -> DataFrame:
     """Power per energy sensor and hour of ``forecast_date``, predicted from the
     days before, next to what was measured. The default is the log's last date."""

@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streetlens import schemas
+from streetlens.operators import windows
+from streetlens.plans.sequence import late_dropped_rows
+from streetlens.plans.traffic import congestion_windows
 from streetlens.session import new_work_path, table_path, use_utc
 from streetlens.sources import tables
 from streetlens.sources.logs import stream_log
-from streetlens.streaming import jobs
+from streetlens.streaming import dashboard, jobs
 from streetlens.streaming.state import read_sink
 
 
@@ -63,6 +66,13 @@ def congestion_window_stream(spark: SparkSession, tables_dir: str, root: str | N
     return step.final_windows(spark)
 
 
+def window_corrections(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Congestion windows that the stream missed or reported wrongly because of
+    late readings, from what the stream wrote and the whole log."""
+    streamed = congestion_window_stream(spark, tables_dir, root)
+    return windows.window_corrections(congestion_windows(spark, tables_dir), streamed, late_dropped_rows(spark, tables_dir))
+
+
 def traffic_stream_monitor(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Streaming monitor: per full 100-message window, the five busiest sensors
     and the running rule totals."""
@@ -84,3 +94,13 @@ def weather_enrich_stream(spark: SparkSession, tables_dir: str, root: str | None
     query.awaitTermination()
     step.revise()
     return read_sink(spark, sink, jobs.ENRICH_SCHEMA)
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Streaming table of current traffic, weather and power use per district;
+    returns the last published version."""
+    root = root or new_work_path(spark, "dashboard")
+    logs = {topic: _log_stream(spark, tables_dir, topic) for topic in schemas.SCHEMA_OF_TOPIC}
+    query = dashboard.start_live_dashboard(logs, f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return dashboard.read_dashboard(spark, f"{root}/table")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streetlens.functions.cells import cell_coordinate
 from streetlens.functions.periods import is_rush_hour
-from streetlens.operators import anomalies, forecast, incidents, windows
+from streetlens.operators import anomalies, episodes, forecast, incidents, windows
 from streetlens.plans.inputs import TRAFFIC_METRICS, located, traffic_positions
 from streetlens.session import checkpointed
 
@@ -171,3 +171,9 @@ def congestion_incidents(
     fields = ["sensor_id", "average_speed", "congestion_level", "timestamp", "location"]
     jams = incidents.jam_readings(located(traffic_positions(spark, tables_dir, fields)))
     return incidents.congestion_incidents(jams, max_km, max_seconds)
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of readings that break a rule, per sensor and rule, with
+    their start and end. Active ones are the anomalies in ``current_state``."""
+    return episodes.alert_episodes(traffic_positions(spark, tables_dir, WINDOW_FIELDS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.operators import nearest_weather, weather
+from streetlens.operators import effects, nearest_weather, weather
 from streetlens.plans.inputs import TRAFFIC_METRICS, located, table, traffic_positions, weather_positions
 
 
@@ -72,6 +72,13 @@ def traffic_with_weather(spark: SparkSession, tables_dir: str, max_age_seconds:
     )
 
 
+def weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in traffic speed and volume per unit of each weather metric, with
+    the usual level of every hour of the day taken out."""
+    rows = traffic_with_weather(spark, tables_dir).where(F.col("weather_offset").isNotNull())
+    return effects.hourly_adjusted_effects(rows, ["average_speed", "vehicle_count"], weather.WEATHER_METRICS)
+
+
 def weather_fetch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per weather sensor cell and hour, how far either store of provider
     responses had an observation at hand; explains the observed share in ``source_mix``."""

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from streetlens.plans import archives, energy, loads, lookups, producer, sequence, streams, topics, traffic, weather
+from streetlens.plans import archives, energy, history, loads, lookups, producer, retention, sequence, streams, topics, traffic, weather
 
-PLAN_MODULES = [traffic, topics, weather, energy, loads, lookups, producer, sequence, archives, streams]
+PLAN_MODULES = [traffic, topics, weather, energy, loads, lookups, producer, sequence, archives, history, retention, streams]
 
 
 def plan_function(name: str):

@@ -37,7 +37,7 @@ def empty_tables(spark):
     return folder
 
 
-@pytest.mark.parametrize("name", QUERY_NAMES + ["congestion_forecast", "speed_quantiles", "preview_rows"])
+@pytest.mark.parametrize("name", QUERY_NAMES + ["congestion_forecast", "speed_quantiles", "preview_rows", "weather_impact"])
 def test_query_on_empty_tables(spark, empty_tables, name):
     df = plan_function(name)(spark, empty_tables)
     rows = df.collect()
@@ -45,5 +45,9 @@ def test_query_on_empty_tables(spark, empty_tables, name):
         assert len(rows) == 1 and rows[0]["total_records"] == 0 and rows[0]["top_sensors"] == []
     elif name == "publish_stats":
         assert [(r["topic"], r["sent"], r["rejected"], r["failed"]) for r in rows] == [(None, 0, 0, 0)]
+    elif name == "weather_impact":
+        assert len(rows) == 8 and {(r["readings"], r["effect"]) for r in rows} == {(0, None)}
+    elif name == "archive_time_travel":
+        assert [tuple(r) for r in rows] == [(0, None, 0, 0, 0, None)]
     else:
         assert rows == [], name
