@@ -9,7 +9,8 @@ the text's language.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
@@ -34,6 +35,7 @@ _SCRIPT_IDS = np.array([_SCRIPT_NAMES.index("other"), *(_SCRIPT_NAMES.index(name
 
 TRIGRAM_BITS = 16
 SAMPLE_PER_LANGUAGE = 2_000
+SLICE_CHARS = 1 << 18
 SWITCH_PENALTY = 12.0
 MIN_SCORE = 0.5
 _SCRIPT_SHARE = 0.01
@@ -76,11 +78,21 @@ def _lowered(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts.fill_null(""))
 
 
-def _strings(texts: pa.Array):
-    """Blocks of texts as strings, lower-cased."""
+def _strings(texts: pa.Array) -> Iterator[tuple[int, int, list[str]]]:
+    """Blocks of texts as strings, lower-cased, each with the number of its first text and where in that it starts.
+
+    A text longer than ``SLICE_CHARS`` comes as several blocks, cut at spaces
+    where it has any, so that memory does not follow its length.
+    """
     start, lowered = 0, _lowered(texts)
     for block in text_blocks(lowered):
-        yield lowered.slice(start, block.n_texts).to_pylist()
+        strings = lowered.slice(start, block.n_texts).to_pylist()
+        at = 0
+        while len(strings) == 1 and len(strings[0]) - at > SLICE_CHARS:
+            end = strings[0].rfind(" ", at, at + SLICE_CHARS) + 1 or at + SLICE_CHARS
+            yield start, at, [strings[0][at:end]]
+            at = end
+        yield start, at, [strings[0][at:]] if at else strings
         start += block.n_texts
 
 
@@ -105,14 +117,12 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         scripts = np.zeros((len(languages), len(_SCRIPT_NAMES)), np.int64)
         for batch in batches:
             langs = np.array([languages.index(x) for x in batch.column(1).to_pylist()], np.int64)
-            start = 0
-            for texts in _strings(batch.column(0)):
+            for start, _, texts in _strings(batch.column(0)):
                 first, after, text, script, trigrams = _letters(texts)
                 lang = langs[start + text]
                 at = np.repeat(first - np.cumsum(after - first) + (after - first), after - first) + np.arange((after - first).sum())
                 np.add.at(counts, (np.repeat(lang, after - first), trigrams[at]), 1)
                 np.add.at(scripts, (lang, script), after - first)
-                start += len(texts)
         for kind, table in (("trigram", counts), ("script", scripts)):
             lang, key = np.nonzero(table)
             if len(lang):
@@ -150,38 +160,72 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
-def _label(model: LanguageModel, texts: list[str], penalty: float) -> list[dict]:
+@dataclass
+class _Label:
+    """Letters of a text by the language of their span, those in a script of that language, and the spans."""
+
+    letters: np.ndarray
+    known: np.ndarray
+    spans: list[dict] = field(default_factory=list)
+
+    def add(self, other: _Label) -> None:
+        """Take in the slice of the text that follows."""
+        self.letters += other.letters
+        self.known += other.known
+        if self.spans and other.spans and self.spans[-1]["lang"] == other.spans[0]["lang"]:
+            self.spans[-1]["end"] = other.spans.pop(0)["end"]
+        self.spans += other.spans
+
+    def row(self, languages: list[str]) -> dict:
+        if not self.spans:
+            return {"lang": "und", "score": 0.0, "spans": []}
+        lang = int(self.letters.argmax())
+        return {"lang": languages[lang], "score": float(self.known[lang] / self.letters.sum()), "spans": self.spans}
+
+
+def _label(model: LanguageModel, texts: list[str], penalty: float, offset: int = 0) -> list[_Label]:
     first, after, text, script, trigrams = _letters(texts)
-    sums = np.zeros((len(trigrams) + 1, len(model.languages)))
+    n = len(model.languages)
+    sums = np.zeros((len(trigrams) + 1, n))
     np.cumsum(model.scores[trigrams], axis=0, dtype=np.float64, out=sums[1:])
     scores = sums[after] - sums[first]
     narrowed = model.uses[script]
     narrowed |= ~narrowed.any(1)[:, None]
     scores = np.where(narrowed, scores, scores.min(1, keepdims=True, initial=0.0) - penalty)
     bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-    starts = np.cumsum([1, *(len(t) + 1 for t in texts)])
+    starts = np.cumsum([1, *(len(t) + 1 for t in texts)]) - offset
     out = []
     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-        if a == b or not model.languages:
-            out.append({"lang": "und", "score": 0.0, "spans": []})
+        if a == b or not n:
+            out.append(_Label(np.zeros(n), np.zeros(n)))
             continue
         path, sizes = best_path(scores[a:b], penalty), after[a:b] - first[a:b]
-        letters = np.bincount(path, sizes, len(model.languages))
-        lang = int(letters.argmax())
         turns = [0, *(np.flatnonzero(np.diff(path)) + 1), b - a]
         spans = [{"start": int(first[a + x] - starts[i]), "end": int(after[a + y - 1] - starts[i]), "lang": model.languages[path[x]]} for x, y in zip(turns[:-1], turns[1:])]
-        known = narrowed[a:b][np.arange(b - a), lang] & model.uses[script[a:b], lang]
-        out.append({"lang": model.languages[lang], "score": float(sizes[(path == lang) & known].sum() / sizes.sum()), "spans": spans})
+        out.append(_Label(np.bincount(path, sizes, n), np.bincount(path, sizes * model.uses[script[a:b], path], n), spans))
     return out
 
 
+def label_texts(model: LanguageModel, texts: pa.Array, penalty: float = SWITCH_PENALTY) -> list[dict]:
+    """``lang, score, spans`` of each text; see ``language_of``."""
+    found: list[_Label] = []
+    for _, at, block in _strings(texts):
+        labels = _label(model, block, penalty, at)
+        if at:
+            found[-1].add(labels[0])
+        else:
+            found += labels
+    return [label.row(model.languages) for label in found]
+
+
 def language_of(spark: SparkSession, model: LanguageModel, text: Column, penalty: float = SWITCH_PENALTY) -> Column:
     """Struct ``lang, score, spans`` of a text.
 
     ``score`` is the share of its letters that lie in spans of ``lang`` and in
     a script of that language. ``spans`` holds start, end (in characters of the
     lower-cased text) and language of each run of words. Null texts and texts
-    without a letter are ``und`` with score 0.
+    without a letter are ``und`` with score 0. Very long texts are labelled slice
+    by slice.
     """
     shared = spark.sparkContext.broadcast(model)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
@@ -189,7 +233,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column, penalty
 
     @text_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")
     def label(texts: pa.Array) -> pa.Array:
-        return pa.array([row for block in _strings(texts) for row in _label(shared.value, block, penalty)], kind)
+        return pa.array(label_texts(shared.value, texts, penalty), kind)
 
     return label(text)
 

@@ -120,23 +120,37 @@ def common_blocks(place: list[int | None], words: list[int], min_words: int) ->
     return out
 
 
+def place_of(stretch: list[int], earlier: list[int], where: dict[int, list[int]]) -> int | None:
+    """Where ``earlier`` first holds a stretch of lines in a row, looked up by the rarest of them."""
+    i = min(range(len(stretch)), key=lambda i: len(where.get(stretch[i], ())))
+    starts = (at - i for at in where.get(stretch[i], ()) if at >= i)
+    return next((at for at in starts if earlier[at : at + len(stretch)] == stretch), None)
+
+
 def shared_lines(later: list[int], words: list[int], earlier: list[int], earlier_runs: list[int], min_words: int) -> list[int]:
     """The lines of ``later`` in blocks of at least ``min_words`` words that ``earlier`` holds too.
 
     Patience diff settles most pairs. It keeps the order of both sides, so a
-    block that is moved, or held more often than before, can be left; such
-    blocks are found by their short runs.
+    block that is moved, or held more often than before, can be left. What is
+    left and has a short run in common is aligned again, each such block by itself.
     """
-    gone = common_blocks(common_lines(later, earlier), words, min_words)
-    aligned, held = set(gone), set(earlier)
-    if all(i in aligned or line not in held for i, line in enumerate(later)):
-        return gone
-    first, after = short_runs(np.array(words), np.zeros(len(words), np.int64), min_words)
-    again = np.isin(run_hash(np.array(later, np.int64).view(np.uint64), first, after), np.array(earlier_runs, np.int64).view(np.uint64))
-    edges = np.zeros(len(later) + 1, np.int64)
-    np.add.at(edges, first[again], 1)
-    np.add.at(edges, after[again], -1)
-    return sorted(aligned.union(np.flatnonzero(np.cumsum(edges)).tolist()))
+    gone = np.zeros(len(later), bool)
+    gone[common_blocks(common_lines(later, earlier), words, min_words)] = True
+    held = set(earlier)
+    if any(line in held for line, removed in zip(later, gone) if not removed):
+        first, after = short_runs(np.array(words), np.zeros(len(words), np.int64), min_words)
+        again = np.isin(run_hash(np.array(later, np.int64).view(np.uint64), first, after), np.array(earlier_runs, np.int64).view(np.uint64))
+        where: dict[int, list[int]] = {}
+        for at, line in enumerate(earlier):
+            where.setdefault(line, []).append(at)
+        for a, b in zip(first[again].tolist(), after[again].tolist()):
+            at = None if gone[a:b].all() else place_of(later[a:b], earlier, where)
+            if at is not None:
+                end = at + b - a
+                while b < len(later) and end < len(earlier) and later[b] == earlier[end]:
+                    b, end = b + 1, end + 1
+                gone[a:b] = True
+    return np.flatnonzero(gone).tolist()
 
 
 def repeated_lines(
