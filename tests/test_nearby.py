@@ -7,7 +7,7 @@ from math import asin, cos, radians, sin, sqrt
 import pytest
 
 from streetlens.operators.incidents import congestion_incidents
-from streetlens.operators.nearest_weather import with_nearest_weather
+from streetlens.operators.nearest_weather import places_to_ask, served_slots, with_nearest_weather
 
 START = dt.datetime(2026, 3, 4, 8)
 PLACE = "partition int, offset long, sensor_id string, event_time timestamp, latitude double, longitude double"
@@ -48,6 +48,18 @@ def test_nearest_weather_equals_comparing_all_pairs(spark):
         assert row.distance_km == pytest.approx(best[0], abs=1e-5)
 
 
+def test_dense_weather_is_asked_at_the_nearest_place_only(spark):
+    # 49 stations, some 3 km apart, each with ten readings in every ten minutes.
+    stations = [(40 + i * 0.03, 28 + j * 0.03) for i in range(7) for j in range(7)]
+    weather = [(0, n * 180 + k, "W", at(60 * k), *place, 1.0, 2.0, 3.0, 4.0) for n, place in enumerate(stations) for k in range(180)]
+    spots = [(40.001 + i * 0.03, 28.002 + i * 0.03, slot) for i in range(7) for slot in range(3)]
+    first = int(START.replace(tzinfo=dt.timezone.utc).timestamp()) // 600 + 6
+    asked = places_to_ask(spark.createDataFrame([(a, b, first + s) for a, b, s in spots], "latitude double, longitude double, slot long"), served_slots(spark.createDataFrame(weather, WEATHER)))
+    found = asked.collect()
+    assert len(found) == len(spots)
+    assert all((r.at_latitude, r.at_longitude) == min(stations, key=lambda p: km((r.latitude, r.longitude), p)) for r in found)
+
+
 def _incidents(spark, rows):
     jams = spark.createDataFrame([(0, i, s, at(t), la, lo, v) for i, (s, t, la, lo, v) in enumerate(rows)], f"{PLACE}, average_speed double")
     return sorted((r.offset, r.readings, r.sensors, r.min_speed, r.started_at, r.ended_at) for r in congestion_incidents(jams).collect())
