@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streetlens.operators import effects, nearest_weather, weather
 from streetlens.plans.inputs import TRAFFIC_METRICS, located, table, traffic_positions, weather_positions
+from streetlens.session import stored
 
 
 def normalize_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +58,7 @@ def traffic_with_weather(spark: SparkSession, tables_dir: str, max_age_seconds:
     """Every traffic reading with the weather at its place and time: that of the
     nearest weather sensor with a complete reading less than an hour old."""
     traffic = located(traffic_positions(spark, tables_dir, ["sensor_id", *TRAFFIC_METRICS, "timestamp", "location"]))
+    traffic = stored(traffic.select("partition", "offset", "sensor_id", "event_time", *TRAFFIC_METRICS, "latitude", "longitude"), "traffic")
     readings = located(weather_positions(spark, tables_dir, ["sensor_id", *weather.WEATHER_METRICS, "timestamp", "location"]))
     return nearest_weather.with_nearest_weather(traffic, readings, max_age_seconds).select(
         "partition",
