@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streetlens.operators.decode import record_variant
-from streetlens.session import checkpointed
+from streetlens.session import checkpointed, task_sized
 
 #: JSON type of each declared type; any other is a number.
 _DECLARED = {"string": "string", "struct": "object", "boolean": "boolean", "array": "array"}
@@ -48,13 +48,15 @@ def schema_drift(envelope: DataFrame, schemas: dict[str, T.StructType]) -> DataF
     """
     position = ["topic", "partition", "offset"]
     text = F.col("value").cast("string")
-    found = envelope.select(*position, "timestamp", F.schema_of_variant(record_variant(text)).alias("shape")).where("shape IS NOT NULL").distinct()
+    # A digest tells shapes apart as well as the long text does, and every row carries it.
+    shape = F.unhex(F.sha2(F.schema_of_variant(record_variant(text)), 256)).alias("shape")
+    found = envelope.select(*position, "timestamp", shape).repartition(task_sized(envelope), *position).distinct()
     shapes = checkpointed(
         found.groupBy("topic", "shape").agg(
             F.count("*").alias("readings"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
             F.min(F.struct("partition", "offset")).alias("example"),
         )
-    )
+    ).where("shape IS NOT NULL")
     examples = envelope.join(shapes.select("topic", "shape", "example.*"), position).select("topic", "shape", record_variant(text).alias("value"))
     spark = envelope.sparkSession
     level = checkpointed(examples.dropDuplicates(["topic", "shape"]).withColumn("above", F.lit("")))

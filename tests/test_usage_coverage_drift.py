@@ -7,6 +7,7 @@ import random
 import pytest
 
 from streetlens import schemas
+from streetlens.operators import drift
 from streetlens.operators.drift import schema_drift
 from streetlens.operators.usage import energy_usage
 from streetlens.operators.weather import fetch_coverage
@@ -77,3 +78,13 @@ def test_undeclared_and_nested_fields_appear_with_their_types(spark):
     }
     new = next(r for r in rows if r.field == "new")
     assert (new.last_seen - new.first_seen).total_seconds() == 2
+
+
+def test_rows_carry_no_more_for_records_of_many_fields(spark, monkeypatch):
+    kept, keep = [], drift.checkpointed
+    monkeypatch.setattr(drift, "checkpointed", lambda df: kept.append(keep(df)) or kept[-1])
+    wide = {f"field_{i:03d}": i for i in range(200)}
+    log = envelopes(spark, [json.dumps(wide), json.dumps(wide), json.dumps(wide | {"field_199": "x"})])
+    found = {(r.field, r.json_type): r.readings for r in schema_drift(log, {schemas.TRAFFIC_TOPIC: schemas.TRAFFIC}).collect()}
+    assert len(found) == 201 and (found["field_198", "number"], found["field_199", "number"], found["field_199", "string"]) == (3, 2, 1)
+    assert {len(r.shape) for r in kept[0].select("shape").collect()} == {32}
