@@ -12,7 +12,10 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from streetlens import schemas
+from streetlens.plans.inputs import hourly_positions
 from streetlens.plans.reference_sql import reference_sql
 from tests.builders import envelopes, traffic_record
 from tests.catalog import plan_function
@@ -20,6 +23,7 @@ from tests.compare import duckdb_rows, mismatch, spark_rows
 
 QUERIES = [
     "congestion_windows",
+    "sliding_windows",
     "current_state",
     "traffic_batch_archive",
     "message_sequence",
@@ -57,8 +61,6 @@ def skewed_tables(spark):
     rows += [hot_copy] * 800
     folder = tempfile.mkdtemp(prefix="streetlens-skew-")
     envelopes(spark, rows).repartition(6).write.parquet(os.path.join(folder, "traffic_log.parquet"))
-    from streetlens import schemas
-
     for other in ["weather_log", "energy_log"]:
         spark.createDataFrame([], schemas.ENVELOPE).write.parquet(os.path.join(folder, f"{other}.parquet"))
     return folder
@@ -119,3 +121,12 @@ def test_crowded_cell_matches_reference(spark, crowded_weather, name):
     assert cols == dcols
     problem = mismatch(rows, drows)
     assert problem is None, f"{name}: {problem}"
+
+
+def test_an_hour_of_a_sensor_is_summed_up_where_it_is(spark, skewed_tables, monkeypatch):
+    monkeypatch.setattr("streetlens.plans.inputs.task_sized", lambda df: 16)
+    readings = hourly_positions(spark, skewed_tables, schemas.TRAFFIC_TOPIC, ["sensor_id", "timestamp"])
+    assert readings.count() == 3000
+    placed = readings.select("sensor_id", F.date_trunc("hour", "event_time").alias("hour"), F.spark_partition_id().alias("part"))
+    assert placed.groupBy("sensor_id", "hour").agg(F.count_distinct("part").alias("parts")).agg(F.max("parts")).first()[0] == 1
+    assert placed.select("part").distinct().count() > 8
