@@ -90,15 +90,21 @@ def archive_states(spark: SparkSession, root: str) -> DataFrame:
     rows = per_sensor.groupBy("version").agg(F.sum("rows").alias("rows"), F.max("newest").alias("newest"))
     first = per_sensor.where("sensor_id IS NOT NULL").groupBy("sensor_id").agg(F.min("version").alias("version"))
     sensors = first.groupBy("version").agg(F.count("*").alias("first_seen"))
+    each = versions.select("version", "log_date").unionByName(rows, allowMissingColumns=True).unionByName(sensors, allowMissingColumns=True)
     # One row per version from here on.
+    states = each.groupBy("version").agg(
+        F.max("log_date").alias("log_date"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("added"),
+        F.coalesce(F.sum("first_seen"), F.lit(0)).alias("first_seen"),
+        F.max("newest").alias("newest"),
+    )
     so_far = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = F.coalesce("rows", F.lit(0))
-    return versions.join(rows, "version", "left").join(sensors, "version", "left").select(
+    return states.select(
         "version",
         "log_date",
-        added.alias("added"),
-        F.sum(added).over(so_far).alias("records"),
-        F.sum(F.coalesce("first_seen", F.lit(0))).over(so_far).alias("sensors"),
+        "added",
+        F.sum("added").over(so_far).alias("records"),
+        F.sum("first_seen").over(so_far).alias("sensors"),
         F.max("newest").over(so_far).alias("newest_event"),
     )
 
