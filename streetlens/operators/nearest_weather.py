@@ -105,17 +105,17 @@ def with_nearest_weather(
     spots = checkpointed(timed.select("latitude", "longitude", "slot").distinct())
     places = places_to_ask(spots, checkpointed(served_slots(weather, max_age_seconds)), reaches_km)
     period = F.floor(F.col("micros") / age)
-    spot = ["latitude", "longitude", "slot"]
-    tasks = task_sized(readings)
-    asked = timed.repartition(tasks, *spot).join(places.repartition(tasks, *spot), spot).select(
+    asked = timed.join(places, ["latitude", "longitude", "slot"]).select(
         "at_latitude", "at_longitude", period.alias("period"), "micros", F.struct("partition", "offset", "km").alias("asks")
     )
     w = F.struct(micros.alias("micros"), "partition", "offset", "sensor_id", *WEATHER_METRICS).alias("w")
     told = weather.select(F.col("latitude").alias("at_latitude"), F.col("longitude").alias("at_longitude"), micros.alias("micros"), w)
     # A reading can serve in its own period and in the next.
     told = told.withColumn("period", F.explode(F.array(period, period + 1)))
-    in_time = Window.partitionBy("at_latitude", "at_longitude", "period").orderBy("micros", F.col("asks").isNotNull(), "w.partition", "w.offset")
-    lines = asked.unionByName(told, allowMissingColumns=True).repartition(tasks, "at_latitude", "at_longitude", "period")
+    in_time = Window.partitionBy("near", "at_latitude", "at_longitude", "period").orderBy("micros", F.col("asks").isNotNull(), "w.partition", "w.offset")
+    # Spark deals out no window by a plain column of doubles, so a hash of the place stands for it.
+    near = F.xxhash64("at_latitude", "at_longitude", "period")
+    lines = asked.unionByName(told, allowMissingColumns=True).withColumn("near", near).repartition(task_sized(readings), "near")
     newest = F.last("w", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     met = (
         lines.withColumn("w", newest)
